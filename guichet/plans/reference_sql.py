@@ -1,0 +1,3 @@
+"""DuckDB SQL stating what the table jobs return, for tests."""
+
+QUERIES: dict[str, str] = {}
