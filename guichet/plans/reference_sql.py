@@ -1,3 +1,235 @@
-"""DuckDB SQL stating what the table jobs return, for tests."""
+"""DuckDB SQL stating what the table jobs return.
 
-QUERIES: dict[str, str] = {}
+Each constant is a complete query over the tables registered as views under
+their own names (``ticket_topic``, ``ticket_archive``,
+``stream_start_offsets``). The SQL decodes payloads with DuckDB's JSON
+functions rather than Spark's, so comparing the two checks the decoding as
+well as the counting. Timestamps come out as UTC wall-clock values.
+
+Rules restated here:
+
+* a payload decodes only when it is a JSON object; ints must be JSON
+  integers within 32 bits; a non-text value in a text field keeps its JSON
+  text; names match exactly;
+* ``created_at`` parses when it is an ISO date or date-time with an optional
+  fraction of up to six digits and an optional ``Z`` or ``+hh:mm`` offset;
+  without an offset it is UTC;
+* teams follow the two routing rules by exact match, null taking the default.
+"""
+
+from __future__ import annotations
+
+# Ticket fields of every message of the topic, decoded from the payload.
+_DECODED = r"""
+  SELECT
+    m."topic", m."partition", m."offset", m.value,
+    CASE WHEN json_type(m.j -> '$.ticket_id') IN ('UBIGINT', 'BIGINT')
+         THEN TRY_CAST(m.j ->> '$.ticket_id' AS INTEGER) END AS ticket_id,
+    CASE WHEN json_type(m.j -> '$.client_id') IN ('UBIGINT', 'BIGINT')
+         THEN TRY_CAST(m.j ->> '$.client_id' AS INTEGER) END AS client_id,
+    m.j ->> '$.created_at' AS created_at,
+    m.j ->> '$.demande' AS demande,
+    m.j ->> '$.type_demande' AS type_demande,
+    m.j ->> '$.priorite' AS priorite
+  FROM (
+    SELECT t.*,
+      CASE WHEN json_valid(t.txt) AND json_type(CAST(t.txt AS JSON)) = 'OBJECT'
+           THEN CAST(t.txt AS JSON) END AS j
+    FROM (
+      SELECT "topic", "partition", "offset", value,
+             CASE WHEN value IS NOT NULL THEN decode(value) END AS txt
+      FROM ticket_topic
+    ) t
+  ) m
+"""
+
+# Parsed creation time as a UTC wall-clock timestamp.
+_CREATED_AT_TS = r"""
+  CASE WHEN regexp_full_match(created_at,
+         '\d{4}-\d{2}-\d{2}([T ]\d{2}:\d{2}(:\d{2}(\.\d{1,6})?)?)?(Z|[+-]\d{2}:\d{2})?')
+       THEN CASE WHEN regexp_matches(created_at, '(Z|[+-]\d{2}:\d{2})$')
+                 THEN timezone('UTC', TRY_CAST(created_at AS TIMESTAMPTZ))
+                 ELSE TRY_CAST(created_at AS TIMESTAMP) END
+  END
+"""
+
+_TEAM = r"""
+  CASE type_demande
+    WHEN 'technique' THEN 'Equipe Technique'
+    WHEN 'facturation' THEN 'Equipe Facturation'
+    WHEN 'compte' THEN 'Equipe Compte'
+    ELSE 'Equipe Generale' END
+"""
+
+_COMPACT_TEAM = r"""
+  CASE type_demande
+    WHEN 'technique' THEN 'Equipe Tech'
+    WHEN 'facturation' THEN 'Equipe Billing'
+    ELSE 'Equipe Support' END
+"""
+
+_TICKET_COLUMNS = "ticket_id, client_id, created_at, demande, type_demande, priorite"
+
+_ENRICHED = f"""
+  SELECT {_TICKET_COLUMNS}, {_CREATED_AT_TS} AS created_at_ts, {_TEAM} AS equipe_support
+  FROM ({_DECODED}) d
+"""
+
+# Messages at or after their partition's first-start position.
+_NEW_MESSAGES = """
+  SELECT m.*
+  FROM ticket_topic m
+  LEFT JOIN stream_start_offsets s ON s."topic" = m."topic" AND s."partition" = m."partition"
+  WHERE s.start_offset IS NULL OR m."offset" >= s.start_offset
+"""
+
+TOPIC_SNAPSHOT_SQL = """
+SELECT key, value, "topic", "partition", "offset", "timestamp", "timestampType" FROM ticket_topic
+"""
+
+PAYLOAD_TO_TEXT_SQL = """
+SELECT CASE WHEN value IS NOT NULL THEN decode(value) END AS json_value FROM ticket_topic
+"""
+
+FLATTEN_TICKET_SQL = f"""
+SELECT {_TICKET_COLUMNS} FROM ({_DECODED}) d
+"""
+
+PARSE_CREATED_AT_SQL = f"""
+SELECT {_TICKET_COLUMNS}, {_CREATED_AT_TS} AS created_at_ts FROM ({_DECODED}) d
+"""
+
+ROUTE_TEAM_SQL = f"""
+SELECT {_TICKET_COLUMNS}, {_TEAM} AS equipe_support FROM ({_DECODED}) d
+"""
+
+ROUTE_TEAM_COMPACT_SQL = f"""
+SELECT {_TICKET_COLUMNS}, {_COMPACT_TEAM} AS support_team FROM ({_DECODED}) d
+"""
+
+ENRICH_TICKETS_SQL = f"""
+SELECT {_TICKET_COLUMNS}, created_at_ts, equipe_support FROM ({_ENRICHED}) e
+"""
+
+ENRICH_TICKETS_COMPACT_SQL = f"""
+SELECT {_TICKET_COLUMNS}, {_CREATED_AT_TS} AS created_ts, {_COMPACT_TEAM} AS support_team
+FROM ({_DECODED}) d
+"""
+
+TICKET_DAY_SQL = f"""
+SELECT {_TICKET_COLUMNS}, created_at_ts, equipe_support, CAST(created_at_ts AS DATE) AS jour
+FROM ({_ENRICHED}) e
+"""
+
+TICKET_DAY_FALLBACK_SQL = f"""
+SELECT {_TICKET_COLUMNS}, equipe_support, CAST({_CREATED_AT_TS} AS DATE) AS jour
+FROM ticket_archive
+"""
+
+DECODE_QUALITY_REPORT_SQL = f"""
+WITH labelled AS (
+  SELECT CASE
+    WHEN value IS NULL THEN 'null_payload'
+    WHEN ticket_id IS NULL AND client_id IS NULL AND created_at IS NULL AND demande IS NULL
+         AND type_demande IS NULL AND priorite IS NULL THEN 'undecoded'
+    WHEN created_at IS NULL THEN 'no_created_at'
+    WHEN ({_CREATED_AT_TS}) IS NULL THEN 'bad_created_at'
+    ELSE 'ok' END AS category
+  FROM ({_DECODED}) d
+),
+categories(category) AS (
+  VALUES ('null_payload'), ('undecoded'), ('no_created_at'), ('bad_created_at'), ('ok')
+)
+SELECT c.category, CAST(count(l.category) AS BIGINT) AS nb_messages
+FROM categories c LEFT JOIN labelled l ON l.category = c.category
+GROUP BY c.category
+"""
+
+TICKETS_BY_TYPE_SQL = f"""
+SELECT type_demande, CAST(count(*) AS BIGINT) AS nb_tickets FROM ({_DECODED}) d GROUP BY type_demande
+"""
+
+TICKETS_BY_PRIORITY_SQL = f"""
+SELECT priorite, CAST(count(*) AS BIGINT) AS nb_tickets FROM ({_DECODED}) d GROUP BY priorite
+"""
+
+TICKETS_BY_TEAM_SQL = f"""
+SELECT equipe_support, CAST(count(*) AS BIGINT) AS nb_tickets FROM ({_ENRICHED}) e GROUP BY equipe_support
+"""
+
+TICKETS_BY_DAY_SQL = f"""
+SELECT CAST(created_at_ts AS DATE) AS jour, CAST(count(*) AS BIGINT) AS nb_tickets
+FROM ({_ENRICHED}) e GROUP BY 1
+"""
+
+TICKETS_BY_CLIENT_SQL = f"""
+SELECT client_id, CAST(count(*) AS BIGINT) AS nb_tickets FROM ({_DECODED}) d GROUP BY client_id
+"""
+
+TICKETS_BY_SUPPORT_TEAM_SQL = f"""
+SELECT {_COMPACT_TEAM} AS support_team, CAST(count(*) AS BIGINT) AS nb_tickets
+FROM ({_DECODED}) d GROUP BY 1
+"""
+
+TOP_CLIENTS_SQL = f"""
+SELECT client_id, nb_tickets FROM ({TICKETS_BY_CLIENT_SQL}) c
+ORDER BY nb_tickets DESC, client_id ASC NULLS LAST LIMIT 10
+"""
+
+
+def _stacked_reports(tickets: str) -> str:
+    """The five reports of ``tickets`` (with ``jour``) stacked as report, key, nb_tickets."""
+    return f"""
+WITH t AS ({tickets}),
+by_client AS (SELECT client_id, count(*) AS n FROM t GROUP BY client_id)
+SELECT 'tickets_by_type' AS report, type_demande AS key, CAST(count(*) AS BIGINT) AS nb_tickets FROM t GROUP BY 2
+UNION ALL
+SELECT 'tickets_by_priority', priorite, CAST(count(*) AS BIGINT) FROM t GROUP BY 2
+UNION ALL
+SELECT 'tickets_by_team', equipe_support, CAST(count(*) AS BIGINT) FROM t GROUP BY 2
+UNION ALL
+SELECT 'tickets_by_day', strftime(jour, '%Y-%m-%d'), CAST(count(*) AS BIGINT) FROM t GROUP BY jour
+UNION ALL
+SELECT 'top_clients', CAST(client_id AS VARCHAR), CAST(n AS BIGINT)
+FROM (SELECT * FROM by_client ORDER BY n DESC, client_id ASC NULLS LAST LIMIT 10) top
+"""
+
+
+BATCH_REPORT_SQL = _stacked_reports(
+    f"SELECT type_demande, priorite, equipe_support, client_id, CAST(created_at_ts AS DATE) AS jour FROM ({_ENRICHED}) e"
+)
+
+REPORT_FROM_PARQUET_SQL = _stacked_reports(
+    f"SELECT type_demande, priorite, equipe_support, client_id, CAST({_CREATED_AT_TS} AS DATE) AS jour FROM ticket_archive"
+)
+
+PARQUET_SCAN_SQL = f"""
+SELECT {_TICKET_COLUMNS}, equipe_support FROM ticket_archive
+"""
+
+# CSV does not tell empty text from null: both read back as null.
+ARCHIVE_TO_CSV_SQL = """
+SELECT ticket_id, client_id, NULLIF(created_at, '') AS created_at, NULLIF(demande, '') AS demande,
+       NULLIF(type_demande, '') AS type_demande, NULLIF(priorite, '') AS priorite,
+       NULLIF(equipe_support, '') AS equipe_support
+FROM ticket_archive
+"""
+
+TOPIC_STREAM_SQL = f"""
+SELECT key, value, "topic", "partition", "offset", "timestamp", "timestampType" FROM ({_NEW_MESSAGES}) n
+"""
+
+_NEW_DECODED = _DECODED.replace("FROM ticket_topic", f"FROM ({_NEW_MESSAGES}) n")
+
+STREAM_RAW_TEXT_SQL = f"""
+SELECT CASE WHEN value IS NOT NULL THEN decode(value) END AS value FROM ({_NEW_MESSAGES}) n
+"""
+
+STREAM_ENRICHED_SQL = f"""
+SELECT {_TICKET_COLUMNS}, {_CREATED_AT_TS} AS created_at_ts, {_TEAM} AS equipe_support
+FROM ({_NEW_DECODED}) d
+"""
+
+STREAM_COUNT_BY_TYPE_SQL = f"""
+SELECT type_demande, CAST(count(*) AS BIGINT) AS nb_tickets FROM ({_NEW_DECODED}) d GROUP BY type_demande
+"""
