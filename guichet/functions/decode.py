@@ -12,10 +12,6 @@ from pyspark.sql import functions as F
 
 from guichet.functions.schema import TICKET_FIELDS, TICKET_SCHEMA
 
-# PERMISSIVE mode: malformed input gives nulls, never an error. A field of the
-# wrong type becomes null while its siblings are kept.
-_JSON_OPTIONS = {"mode": "PERMISSIVE"}
-
 
 def payload_text(value: Column) -> Column:
     """The payload bytes read as UTF-8 text, unchanged; null stays null."""
@@ -28,8 +24,11 @@ def ticket_struct(text: Column) -> Column:
     Field names match exactly (case counts) and extra fields are ignored. A
     number or object in a text field keeps its JSON text. Input that is not a
     JSON object gives a struct of six nulls; null or blank text gives null.
+    The default PERMISSIVE mode never raises: a field of the wrong type
+    becomes null while its siblings are kept. No options are passed, so
+    Catalyst can narrow the parse to the fields a query actually uses.
     """
-    return F.from_json(text, TICKET_SCHEMA, _JSON_OPTIONS)
+    return F.from_json(text, TICKET_SCHEMA)
 
 
 def payload_to_text(df: DataFrame, value: str = "value") -> DataFrame:

@@ -12,25 +12,33 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Accepted shape of created_at, checked before any cast.
-ISO_DATE_TIME = r"^\d{4}-\d{2}-\d{2}([T ]\d{2}:\d{2}(:\d{2}(\.\d{1,6})?)?)?(Z|[+-]\d{2}:\d{2})?$"
-_ZONE_SUFFIX = r"(Z|[+-]\d{2}:\d{2})$"
-_DATE_ONLY_LENGTH = 10
+# Accepted shape of created_at, with groups: date, hours and minutes, seconds
+# with their fraction, zone. A zone may only follow a time.
+ISO_DATE_TIME = r"^(\d{4}-\d{2}-\d{2})(?:[T ](\d{2}:\d{2})(:\d{2}(?:\.\d{1,6})?)?(Z|[+-]\d{2}:\d{2})?)?$"
 _MICROS_PER_DAY = 86_400_000_000
 
 
 def created_at_timestamp(text: Column) -> Column:
     """Parse ISO-8601 text to a timestamp; text without an offset is UTC.
 
-    The cast sees an explicit zone in every branch, so the instant does not
-    depend on ``spark.sql.session.timeZone``.
+    Accepted text is rebuilt as ``yyyy-MM-ddTHH:mm:ss[.ffffff]`` followed by
+    its zone, ``Z`` when it has none, and then cast. The cast always sees an
+    explicit zone, so the instant does not depend on
+    ``spark.sql.session.timeZone``; impossible dates give null.
     """
-    with_zone = (
-        F.when(text.rlike(_ZONE_SUFFIX), text)
-        .when(F.length(text) == _DATE_ONLY_LENGTH, F.concat(text, F.lit("T00:00:00Z")))
-        .otherwise(F.concat(text, F.lit("Z")))
+
+    def group(index: int) -> Column:
+        return F.regexp_extract(text, ISO_DATE_TIME, index)
+
+    hours_minutes, seconds, zone = group(2), group(3), group(4)
+    canonical = F.concat(
+        group(1),
+        F.lit("T"),
+        F.when(hours_minutes == "", F.lit("00:00")).otherwise(hours_minutes),
+        F.when(seconds == "", F.lit(":00")).otherwise(seconds),
+        F.when(zone == "", F.lit("Z")).otherwise(zone),
     )
-    return F.when(text.rlike(ISO_DATE_TIME), with_zone.try_cast("timestamp"))
+    return F.when(text.rlike(ISO_DATE_TIME), canonical.try_cast("timestamp"))
 
 
 def utc_date(ts: Column) -> Column:

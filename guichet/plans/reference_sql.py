@@ -11,9 +11,9 @@ Rules restated here:
 * a payload decodes only when it is a JSON object; ints must be JSON
   integers within 32 bits; a non-text value in a text field keeps its JSON
   text; names match exactly;
-* ``created_at`` parses when it is an ISO date or date-time with an optional
-  fraction of up to six digits and an optional ``Z`` or ``+hh:mm`` offset;
-  without an offset it is UTC;
+* ``created_at`` parses when it is an ISO date, or a date-time with an
+  optional fraction of up to six digits and an optional ``Z`` or ``+hh:mm``
+  offset; without an offset it is UTC;
 * teams follow the two routing rules by exact match, null taking the default.
 """
 
@@ -46,7 +46,7 @@ _DECODED = r"""
 # Parsed creation time as a UTC wall-clock timestamp.
 _CREATED_AT_TS = r"""
   CASE WHEN regexp_full_match(created_at,
-         '\d{4}-\d{2}-\d{2}([T ]\d{2}:\d{2}(:\d{2}(\.\d{1,6})?)?)?(Z|[+-]\d{2}:\d{2})?')
+         '\d{4}-\d{2}-\d{2}([T ]\d{2}:\d{2}(:\d{2}(\.\d{1,6})?)?(Z|[+-]\d{2}:\d{2})?)?')
        THEN CASE WHEN regexp_matches(created_at, '(Z|[+-]\d{2}:\d{2})$')
                  THEN timezone('UTC', TRY_CAST(created_at AS TIMESTAMPTZ))
                  ELSE TRY_CAST(created_at AS TIMESTAMP) END
