@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 # Accepted shape of created_at, with groups: date, hours and minutes, seconds
 # with their fraction, zone. A zone may only follow a time.
 ISO_DATE_TIME = r"^(\d{4}-\d{2}-\d{2})(?:[T ](\d{2}:\d{2})(:\d{2}(?:\.\d{1,6})?)?(Z|[+-]\d{2}:\d{2})?)?$"
+# The producers' usual form: a full time with seconds and no zone.
+_ZONELESS_WITH_SECONDS = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,6})?$"
 _MICROS_PER_DAY = 86_400_000_000
 
 
@@ -24,7 +26,9 @@ def created_at_timestamp(text: Column) -> Column:
     Accepted text is rebuilt as ``yyyy-MM-ddTHH:mm:ss[.ffffff]`` followed by
     its zone, ``Z`` when it has none, and then cast. The cast always sees an
     explicit zone, so the instant does not depend on
-    ``spark.sql.session.timeZone``; impossible dates give null.
+    ``spark.sql.session.timeZone``; impossible dates give null. The usual
+    form only needs ``Z`` appended, which costs one pattern match per row;
+    the other forms are taken apart by their pattern groups.
     """
 
     def group(index: int) -> Column:
@@ -38,7 +42,10 @@ def created_at_timestamp(text: Column) -> Column:
         F.when(seconds == "", F.lit(":00")).otherwise(seconds),
         F.when(zone == "", F.lit("Z")).otherwise(zone),
     )
-    return F.when(text.rlike(ISO_DATE_TIME), canonical.try_cast("timestamp"))
+    return (
+        F.when(text.rlike(_ZONELESS_WITH_SECONDS), F.concat(text, F.lit("Z")).try_cast("timestamp"))
+        .when(text.rlike(ISO_DATE_TIME), canonical.try_cast("timestamp"))
+    )
 
 
 def utc_date(ts: Column) -> Column:

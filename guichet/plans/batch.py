@@ -4,7 +4,8 @@ The snapshot is decoded once: the main job writes the enriched tickets as
 Parquet first and computes every report from that export, so the topic is
 scanned a single time and all outputs describe the same messages. The five
 reports come from one scan of the export (``report_counts``), whose small
-result is checkpointed to the shared folder and then written out five times.
+result is checkpointed to the shared folder and then written out by five
+concurrent jobs.
 
 Output layout under the base folder ``out``::
 
@@ -21,6 +22,8 @@ Every output is replaced on rerun, and a failed write raises.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 
 from guichet.functions.enrich import enrich_tickets
@@ -60,12 +63,18 @@ _CSV_REPORTS = ("tickets_by_day", "top_clients")
 
 
 def _write_reports(reports: dict[str, DataFrame], out: str, outputs: dict[str, str]) -> None:
-    for name, report in reports.items():
+    """Write the reports as concurrent Spark jobs; the first failure is raised."""
+
+    def write(name: str) -> None:
         target = f"{out}/{outputs[name]}"
         if name in _CSV_REPORTS:
-            export_csv(report, target)
+            export_csv(reports[name], target)
         else:
-            export_jsonl(report, target)
+            export_jsonl(reports[name], target)
+
+    with ThreadPoolExecutor(max_workers=len(reports)) as pool:
+        for done in [pool.submit(write, name) for name in reports]:
+            done.result()
 
 
 def reports_from_export(stored: DataFrame, k: int = DEFAULT_TOP_K) -> dict[str, DataFrame]:

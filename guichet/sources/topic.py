@@ -75,7 +75,9 @@ def _this_topic(messages: DataFrame, topic: Topic) -> DataFrame:
     return messages.where(F.col("topic") == F.lit(topic.name)).select(*ENVELOPE_COLUMNS)
 
 
-def topic_snapshot(spark: SparkSession, topic: Topic, end_timestamp_ms: int | None = None) -> DataFrame:
+def topic_snapshot(
+    spark: SparkSession, topic: Topic, end_timestamp_ms: int | None = None, min_partitions: int | None = None
+) -> DataFrame:
     """Every retained message, earliest to latest, envelope unchanged.
 
     The end is fixed once, when this is called, so every action on the
@@ -83,12 +85,23 @@ def topic_snapshot(spark: SparkSession, topic: Topic, end_timestamp_ms: int | No
     the end is a send-time bound (``endingTimestamp``) resolved to the same
     offsets by every action; for files it is the listing Spark takes when
     the DataFrame is created.
+
+    Decoding is the costly step, so the snapshot is read in at least
+    ``min_partitions`` tasks (default: the cluster's default parallelism).
+    Kafka splits large partitions itself (``minPartitions``). A file-backed
+    topic whose scan yields fewer splits (few large files) is spread by a
+    hash of ``(partition, offset)``, which is deterministic when a task is
+    retried; a scan with enough splits is left as it is, with no shuffle.
     """
+    wanted = min_partitions if min_partitions is not None else spark.sparkContext.defaultParallelism
     if topic.is_kafka:
         end = end_timestamp_ms if end_timestamp_ms is not None else int(time.time() * 1000)
-        reader = _kafka_reader(spark.read, topic)
+        reader = _kafka_reader(spark.read, topic).option("minPartitions", str(wanted))
         return reader.option("startingOffsets", "earliest").option("endingTimestamp", str(end)).load()
-    return _this_topic(_file_reader(spark.read, topic).load(topic.path), topic)
+    messages = _this_topic(_file_reader(spark.read, topic).load(topic.path), topic)
+    if messages.rdd.getNumPartitions() < wanted:
+        messages = messages.repartition(wanted, "partition", "offset")
+    return messages
 
 
 def latest_offsets(messages: DataFrame) -> DataFrame:
