@@ -2,8 +2,10 @@
 
 from guichet.operators.reports import (
     REPORT_NAMES,
+    arrival_lag_report,
     count_by,
     decode_quality_report,
+    offset_gaps,
     report_counts,
     split_reports,
     stack_reports,
@@ -19,8 +21,10 @@ from guichet.operators.reports import (
 
 __all__ = [
     "REPORT_NAMES",
+    "arrival_lag_report",
     "count_by",
     "decode_quality_report",
+    "offset_gaps",
     "report_counts",
     "split_reports",
     "stack_reports",

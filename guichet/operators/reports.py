@@ -42,6 +42,17 @@ REPORT_NAMES: tuple[str, ...] = (
 )
 _KEY_TYPES = {"jour": "date", "client_id": "int"}
 
+# Classes of the delay between a ticket's creation and its send time, tested in
+# this order, with their upper bounds in seconds.
+ARRIVAL_LAG_CLASSES: tuple[tuple[str, int | None], ...] = (
+    ("unparsed", None),
+    ("sent_before_created", 0),
+    ("within_1h", 3_600),
+    ("within_1d", 86_400),
+    ("within_7d", 7 * 86_400),
+    ("later", None),
+)
+
 # Decode outcome of a message, tested in this order.
 DECODE_CATEGORIES: tuple[str, ...] = ("null_payload", "undecoded", "no_created_at", "bad_created_at", "ok")
 
@@ -126,12 +137,7 @@ def decode_quality_report(decoded: DataFrame) -> DataFrame:
         .when(F.col("created_at_ts").isNull(), F.lit("bad_created_at"))
         .otherwise(F.lit("ok"))
     )
-    labelled = decoded.select(category.alias("category"))
-    totals = labelled.agg(*[F.count(F.when(F.col("category") == name, 1)).alias(name) for name in DECODE_CATEGORIES])
-    stack_args = [F.lit(len(DECODE_CATEGORIES))]
-    for name in DECODE_CATEGORIES:
-        stack_args += [F.lit(name), F.col(name)]
-    return totals.select(F.stack(*stack_args).alias("category", "nb_messages"))
+    return _stacked_counts(decoded.select(category.alias("category")), "category", DECODE_CATEGORIES, "nb_messages")
 
 
 def report_counts(tickets: DataFrame) -> DataFrame:
@@ -177,3 +183,53 @@ def stack_reports(reports: Mapping[str, DataFrame], names: tuple[str, ...] = REP
     if stacked is None:
         raise ValueError("no report to stack")
     return stacked
+
+
+def _stacked_counts(labels: DataFrame, column: str, names: tuple[str, ...], out: str) -> DataFrame:
+    totals = labels.agg(*[F.count(F.when(F.col(column) == name, 1)).alias(name) for name in names])
+    stack_args = [F.lit(len(names))]
+    for name in names:
+        stack_args += [F.lit(name), F.col(name)]
+    return totals.select(F.stack(*stack_args).alias(column, out))
+
+
+def arrival_lag_report(tickets: DataFrame, sent: str = "timestamp", created: str = "created_at_ts") -> DataFrame:
+    """``lag_class, nb_messages``: how long after creation messages were sent.
+
+    Late tickets change the counts of days already reported, and producers
+    whose clock runs ahead show up as sent before created. Every class is
+    listed, zero when empty; one global aggregation.
+    """
+    lag = F.unix_micros(F.col(sent)) - F.unix_micros(F.col(created))
+    label = F.when(F.col(created).isNull(), F.lit("unparsed"))
+    for name, bound in ARRIVAL_LAG_CLASSES[1:-1]:
+        label = label.when(lag < F.lit(bound * 1_000_000), F.lit(name))
+    label = label.otherwise(F.lit(ARRIVAL_LAG_CLASSES[-1][0]))
+    names = tuple(name for name, _ in ARRIVAL_LAG_CLASSES)
+    return _stacked_counts(tickets.select(label.alias("lag_class")), "lag_class", names, "nb_messages")
+
+
+def offset_gaps(messages: DataFrame) -> DataFrame:
+    """Per topic partition: first and last offset, messages, and offsets missing between.
+
+    A partition whose log lost data has ``missing > 0``. One aggregation over
+    two columns of the envelope; messages without a partition are skipped.
+    """
+    return (
+        messages.where(F.col("partition").isNotNull() & F.col("offset").isNotNull())
+        .groupBy("topic", "partition")
+        .agg(
+            F.min("offset").alias("first_offset"),
+            F.max("offset").alias("last_offset"),
+            F.count(F.lit(1)).alias("nb_messages"),
+            F.count_distinct("offset").alias("distinct_offsets"),
+        )
+        .select(
+            "topic",
+            "partition",
+            "first_offset",
+            "last_offset",
+            "nb_messages",
+            (F.col("last_offset") - F.col("first_offset") + 1 - F.col("distinct_offsets")).alias("missing"),
+        )
+    )

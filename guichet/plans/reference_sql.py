@@ -233,3 +233,40 @@ FROM ({_NEW_DECODED}) d
 STREAM_COUNT_BY_TYPE_SQL = f"""
 SELECT type_demande, CAST(count(*) AS BIGINT) AS nb_tickets FROM ({_NEW_DECODED}) d GROUP BY type_demande
 """
+
+_LAG_US = 'epoch_us(d."timestamp") - epoch_us(d.created_at_ts)'
+
+ARRIVAL_LAG_REPORT_SQL = f"""
+WITH p AS (
+  SELECT "timestamp",
+    CASE WHEN json_valid(txt) AND json_type(CAST(txt AS JSON)) = 'OBJECT'
+         THEN CAST(txt AS JSON) ->> '$.created_at' END AS created_at
+  FROM (SELECT "timestamp", CASE WHEN value IS NOT NULL THEN decode(value) END AS txt FROM ticket_topic) r
+),
+d AS (SELECT "timestamp", {_CREATED_AT_TS} AS created_at_ts FROM p),
+labelled AS (
+  SELECT CASE
+    WHEN created_at_ts IS NULL THEN 'unparsed'
+    WHEN {_LAG_US} < 0 THEN 'sent_before_created'
+    WHEN {_LAG_US} < 3600000000 THEN 'within_1h'
+    WHEN {_LAG_US} < 86400000000 THEN 'within_1d'
+    WHEN {_LAG_US} < 604800000000 THEN 'within_7d'
+    ELSE 'later' END AS lag_class
+  FROM d
+),
+classes(lag_class) AS (
+  VALUES ('unparsed'), ('sent_before_created'), ('within_1h'), ('within_1d'), ('within_7d'), ('later')
+)
+SELECT c.lag_class, CAST(count(l.lag_class) AS BIGINT) AS nb_messages
+FROM classes c LEFT JOIN labelled l ON l.lag_class = c.lag_class
+GROUP BY c.lag_class
+"""
+
+TOPIC_OFFSET_GAPS_SQL = """
+SELECT "topic", "partition", min("offset") AS first_offset, max("offset") AS last_offset,
+       CAST(count(*) AS BIGINT) AS nb_messages,
+       max("offset") - min("offset") + 1 - count(DISTINCT "offset") AS missing
+FROM ticket_topic
+WHERE "partition" IS NOT NULL AND "offset" IS NOT NULL
+GROUP BY "topic", "partition"
+"""

@@ -158,6 +158,19 @@ def decode_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.decode_quality_report(decoded)
 
 
+def arrival_lag_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Messages by delay between creation and send time."""
+    snapshot = TicketTables(spark, tables_dir).snapshot()
+    data = decode.ticket_struct(decode.payload_text(F.col("value")))
+    created = timeparse.created_at_timestamp(data.getField("created_at")).alias("created_at_ts")
+    return reports.arrival_lag_report(snapshot.select("timestamp", created))
+
+
+def topic_offset_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Offset range, messages and missing offsets of every topic partition."""
+    return reports.offset_gaps(TicketTables(spark, tables_dir).snapshot())
+
+
 # Reports
 
 

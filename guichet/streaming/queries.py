@@ -111,21 +111,34 @@ def start_complete(
     """Start a complete-mode query: the whole result table every batch.
 
     With ``path``, batch ``n`` writes ``path/batch-<n>`` as Parquet, replaced
-    on replay; see ``read_complete_table``. Without it, the table goes to
-    the console.
+    on replay; see ``read_complete_table``. Once a batch is written, the
+    folder of the previous batch written by this same run is removed, so a
+    long-running query keeps few folders. Without ``path``, the table goes
+    to the console.
     """
     writer = df.writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
     if path is None:
         writer = writer.format("console").option("numRows", str(console_rows)).option("truncate", "false")
     else:
+        written: list[str] = []
 
         def write_table(batch: DataFrame, batch_id: int) -> None:
-            batch.write.mode("overwrite").parquet(f"{path}/batch-{batch_id:012d}")
+            target = f"{path}/batch-{batch_id:012d}"
+            batch.write.mode("overwrite").parquet(target)
+            for older in [folder for folder in written if folder != target]:
+                _remove_folder(batch.sparkSession, older)
+            written[:] = [target]
 
         writer = writer.foreachBatch(write_table)
     return _with_trigger(writer, trigger, name).start()
 
 
+def _remove_folder(spark: SparkSession, folder: str) -> None:
+    jvm = spark.sparkContext._jvm
+    target = jvm.org.apache.hadoop.fs.Path(folder)
+    target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(target, True)
+
+
 def read_complete_table(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
     """The newest finished table written by ``start_complete``; empty before the first."""
     jvm = spark.sparkContext._jvm

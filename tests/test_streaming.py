@@ -167,3 +167,16 @@ def test_late_ticket_counts_by_creation_day(spark, workdir):
     streams.await_queries([query])
     days = {r.created_at_ts.date() for r in spark.read.parquet(f"{workdir}/rows").collect()}
     assert days == {old}
+
+
+def test_complete_table_keeps_only_the_newest_folder_of_a_run(spark, workdir):
+    topic_dir = os.path.join(workdir, "topic")
+    for index in range(3):
+        write_topic_part(spark, _part(index * 4, 4, first_offset=index * 4), f"{topic_dir}/part-{index}")
+    topic = Topic.files(TOPIC, topic_dir)
+    query = streams.stream_count_by_type(topic_replay(spark, topic, max_files_per_trigger=1), f"{workdir}/cp", f"{workdir}/counts", trigger=AVAILABLE_NOW)
+    streams.await_queries([query])
+    folders = sorted(name for name in os.listdir(f"{workdir}/counts") if name.startswith("batch-"))
+    assert folders == ["batch-000000000002"]
+    counts = streams.read_complete_table(spark, f"{workdir}/counts", "type_demande string, nb_tickets bigint")
+    assert sum(r.nb_tickets for r in counts.collect()) == 12
