@@ -4,12 +4,14 @@ from guichet.streaming.queries import (
     await_queries,
     batch_log_schema,
     enriched_rows,
+    monitor_counts,
     raw_text,
     read_complete_table,
     running_count_by_type,
     start_append,
     start_batch_appender,
     start_complete,
+    start_ticket_monitor,
     stream_count_by_type,
     stream_enriched,
     stream_monitor,
@@ -21,12 +23,14 @@ __all__ = [
     "await_queries",
     "batch_log_schema",
     "enriched_rows",
+    "monitor_counts",
     "raw_text",
     "read_complete_table",
     "running_count_by_type",
     "start_append",
     "start_batch_appender",
     "start_complete",
+    "start_ticket_monitor",
     "stream_count_by_type",
     "stream_enriched",
     "stream_monitor",

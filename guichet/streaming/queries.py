@@ -34,6 +34,7 @@ from guichet.functions.decode import flatten_ticket
 from guichet.functions.enrich import enrich_tickets, enrich_tickets_compact
 from guichet.operators.reports import tickets_by_type
 from guichet.sinks.jdbc import JdbcConnection, jdbc_append
+from guichet.sources.topic import Topic, topic_stream
 
 CONSOLE_ROWS = 20
 _BATCH_FOLDER = re.compile(r"^batch-(\d+)$")
@@ -254,6 +255,39 @@ def stream_monitor(
     return [rows, counts]
 
 
+def start_ticket_monitor(
+    spark: SparkSession,
+    topic: Topic,
+    base: str,
+    start_offsets: DataFrame | None = None,
+    trigger: dict | None = None,
+    fail_on_data_loss: bool = True,
+    max_files_per_trigger: int | None = None,
+) -> list[StreamingQuery]:
+    """Start, or resume after a stop, the enriched-row and running-count streams.
+
+    Everything lives under ``base``: ``start_offsets/`` (first-start
+    positions of a file-backed topic), ``checkpoints/``, ``enriched/`` and
+    ``counts/``. Calling it again on the same ``base`` continues from the
+    saved offsets and counts: nothing before the first-start position is
+    read, and no message is lost or repeated in the enriched rows.
+    """
+    messages = topic_stream(
+        spark,
+        topic,
+        positions_dir=f"{base}/start_offsets",
+        start_offsets=start_offsets,
+        fail_on_data_loss=fail_on_data_loss,
+        max_files_per_trigger=max_files_per_trigger,
+    )
+    return stream_monitor(messages, f"{base}/enriched", f"{base}/counts", f"{base}/checkpoints", trigger)
+
+
+def monitor_counts(spark: SparkSession, base: str) -> DataFrame:
+    """The newest running count by type of the monitor under ``base``."""
+    return read_complete_table(spark, f"{base}/counts", "type_demande string, nb_tickets bigint")
+
+
 def stream_to_jdbc(
     messages: DataFrame,
     conn: JdbcConnection,

@@ -180,3 +180,17 @@ def test_complete_table_keeps_only_the_newest_folder_of_a_run(spark, workdir):
     assert folders == ["batch-000000000002"]
     counts = streams.read_complete_table(spark, f"{workdir}/counts", "type_demande string, nb_tickets bigint")
     assert sum(r.nb_tickets for r in counts.collect()) == 12
+
+
+def test_publish_stream_to_file_topic_repeats_nothing_on_restart(spark, workdir):
+    from guichet.sinks.topic import publish_stream
+
+    source_dir = os.path.join(workdir, "source")
+    write_topic_part(spark, _part(0, 6), f"{source_dir}/a")
+    tickets = decode.flatten_ticket(topic_replay(spark, Topic.files(TOPIC, source_dir)))
+    target = Topic.files(TOPIC, os.path.join(workdir, "published"))
+    for _ in range(2):
+        query = publish_stream(tickets, target, f"{workdir}/cp", trigger=AVAILABLE_NOW)
+        streams.await_queries([query])
+    published = decode.flatten_ticket(spark.read.option("recursiveFileLookup", "true").parquet(target.path))
+    assert sorted(r.ticket_id for r in published.collect()) == list(range(6))
