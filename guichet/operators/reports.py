@@ -212,8 +212,11 @@ def arrival_lag_report(tickets: DataFrame, sent: str = "timestamp", created: str
 def offset_gaps(messages: DataFrame) -> DataFrame:
     """Per topic partition: first and last offset, messages, and offsets missing between.
 
-    A partition whose log lost data has ``missing > 0``. One aggregation over
-    two columns of the envelope; messages without a partition are skipped.
+    A partition whose log lost data has ``missing > 0``. ``(topic, partition,
+    offset)`` identifies a message, so counting rows counts offsets, and the
+    query is one partial aggregation over two envelope columns: nothing but
+    four numbers per task and partition is shuffled. Messages without a
+    partition or offset are skipped.
     """
     return (
         messages.where(F.col("partition").isNotNull() & F.col("offset").isNotNull())
@@ -222,7 +225,6 @@ def offset_gaps(messages: DataFrame) -> DataFrame:
             F.min("offset").alias("first_offset"),
             F.max("offset").alias("last_offset"),
             F.count(F.lit(1)).alias("nb_messages"),
-            F.count_distinct("offset").alias("distinct_offsets"),
         )
         .select(
             "topic",
@@ -230,6 +232,6 @@ def offset_gaps(messages: DataFrame) -> DataFrame:
             "first_offset",
             "last_offset",
             "nb_messages",
-            (F.col("last_offset") - F.col("first_offset") + 1 - F.col("distinct_offsets")).alias("missing"),
+            (F.col("last_offset") - F.col("first_offset") + 1 - F.col("nb_messages")).alias("missing"),
         )
     )

@@ -265,7 +265,7 @@ GROUP BY c.lag_class
 TOPIC_OFFSET_GAPS_SQL = """
 SELECT "topic", "partition", min("offset") AS first_offset, max("offset") AS last_offset,
        CAST(count(*) AS BIGINT) AS nb_messages,
-       max("offset") - min("offset") + 1 - count(DISTINCT "offset") AS missing
+       max("offset") - min("offset") + 1 - count(*) AS missing
 FROM ticket_topic
 WHERE "partition" IS NOT NULL AND "offset" IS NOT NULL
 GROUP BY "topic", "partition"

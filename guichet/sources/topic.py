@@ -119,7 +119,7 @@ def saved_start_offsets(
     is written there first.
     """
     if not path_exists(spark, positions_dir):
-        positions = start_offsets if start_offsets is not None else latest_offsets(topic_snapshot(spark, topic))
+        positions = start_offsets if start_offsets is not None else latest_offsets(topic_snapshot(spark, topic, min_partitions=1))
         positions.select(
             F.col("topic").cast("string"), F.col("partition").cast("int"), F.col("start_offset").cast("bigint")
         ).write.mode("errorifexists").parquet(positions_dir)

@@ -117,3 +117,21 @@ def test_preview_returns_n_whole_rows(spark):
     assert len(rows) == 20
     assert len({r.ticket_id for r in rows}) == 20
     assert all(len(r.demande) == 5000 for r in rows)
+
+
+def test_offset_gaps_counts_missing_offsets(spark):
+    rows = envelope_rows(["{}"] * 3, partition=0, first_offset=10) + envelope_rows(["{}"] * 2, partition=1, first_offset=5)
+    rows += envelope_rows(["{}"], partition=0, first_offset=20)
+    got = {r.partition: (r.first_offset, r.last_offset, r.nb_messages, r.missing) for r in reports.offset_gaps(messages(spark, rows)).collect()}
+    assert got == {0: (10, 20, 4, 7), 1: (5, 6, 2, 0)}
+
+
+def test_arrival_lag_classes(spark):
+    import datetime as dt
+
+    sent = dt.datetime(2026, 3, 20, 12, 0, tzinfo=dt.timezone.utc)
+    created = [None, sent + dt.timedelta(hours=1), sent - dt.timedelta(minutes=5), sent - dt.timedelta(hours=3),
+               sent - dt.timedelta(days=2), sent - dt.timedelta(days=10)]
+    df = spark.createDataFrame([(sent, c) for c in created], "timestamp timestamp, created_at_ts timestamp")
+    got = {r.lag_class: r.nb_messages for r in reports.arrival_lag_report(df).collect()}
+    assert got == {"unparsed": 1, "sent_before_created": 1, "within_1h": 1, "within_1d": 1, "within_7d": 1, "later": 1}
