@@ -12,6 +12,7 @@ from guichet.operators.reports import (
     ticket_preview,
     tickets_by_client,
     tickets_by_day,
+    tickets_by_day_and_team,
     tickets_by_priority,
     tickets_by_support_team,
     tickets_by_team,
@@ -31,6 +32,7 @@ __all__ = [
     "ticket_preview",
     "tickets_by_client",
     "tickets_by_day",
+    "tickets_by_day_and_team",
     "tickets_by_priority",
     "tickets_by_support_team",
     "tickets_by_team",

@@ -92,6 +92,16 @@ def tickets_by_day(tickets: DataFrame) -> DataFrame:
     return count_by(with_day, "jour")
 
 
+def tickets_by_day_and_team(tickets: DataFrame) -> DataFrame:
+    """``jour, equipe_support, nb_tickets``: daily workload of every team.
+
+    Days without tickets for a team are absent; the null day holds tickets
+    without a usable creation time.
+    """
+    with_day = tickets if "jour" in tickets.columns else ticket_day_fallback(tickets)
+    return with_day.groupBy("jour", "equipe_support").agg(F.count(F.lit(1)).alias(COUNT))
+
+
 def tickets_by_client(tickets: DataFrame) -> DataFrame:
     """Volume per ``client_id``; ids outside the usual range are kept as they are."""
     return count_by(tickets, "client_id")

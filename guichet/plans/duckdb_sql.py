@@ -162,6 +162,11 @@ SELECT CAST(created_at_ts AS DATE) AS jour, CAST(count(*) AS BIGINT) AS nb_ticke
 FROM ({_ENRICHED}) e GROUP BY 1
 """
 
+TICKETS_BY_DAY_AND_TEAM_SQL = f"""
+SELECT CAST(created_at_ts AS DATE) AS jour, equipe_support, CAST(count(*) AS BIGINT) AS nb_tickets
+FROM ({_ENRICHED}) e GROUP BY 1, 2
+"""
+
 TICKETS_BY_CLIENT_SQL = f"""
 SELECT client_id, CAST(count(*) AS BIGINT) AS nb_tickets FROM ({_DECODED}) d GROUP BY client_id
 """

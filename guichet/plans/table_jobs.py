@@ -191,6 +191,12 @@ def tickets_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.tickets_by_day(timeparse.ticket_day(enriched))
 
 
+def tickets_by_day_and_team(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily workload of every support team."""
+    enriched = enrich.enrich_tickets(TicketTables(spark, tables_dir).snapshot())
+    return reports.tickets_by_day_and_team(timeparse.ticket_day(enriched))
+
+
 def tickets_by_client(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.tickets_by_client(decode.flatten_ticket(TicketTables(spark, tables_dir).snapshot()))
 

@@ -21,6 +21,11 @@ from guichet.functions.schema import ENVELOPE_SCHEMA
 from guichet.sources.topic import Topic
 
 
+def kafka_sink_options(topic: Topic) -> dict[str, str]:
+    """Options of Spark's Kafka sink: the caller's connection and the target topic."""
+    return {**topic.options, "topic": topic.name}
+
+
 def topic_records(tickets: DataFrame) -> DataFrame:
     """Producer records: no key, the ticket's JSON payload as UTF-8 bytes."""
     return tickets.select(F.lit(None).cast("binary").alias("key"), ticket_payload(tickets).cast("binary").alias("value"))
@@ -54,7 +59,7 @@ def publish_batch(spark: SparkSession, tickets: DataFrame, topic: Topic) -> Data
     """
     records = topic_records(tickets)
     if topic.is_kafka:
-        records.write.format("kafka").options(**topic.options).option("topic", topic.name).save()
+        records.write.format("kafka").options(**kafka_sink_options(topic)).save()
         return records.select("key", F.col("value").cast("string").alias("value"))
     folder = _new_folder(topic, "publish")
     _envelope(records, topic).write.mode("errorifexists").format(topic.format).save(folder)
@@ -71,7 +76,7 @@ def publish_stream(tickets: DataFrame, topic: Topic, checkpoint: str, trigger: d
     """
     records = topic_records(tickets)
     if topic.is_kafka:
-        writer = records.writeStream.format("kafka").options(**topic.options).option("topic", topic.name)
+        writer = records.writeStream.format("kafka").options(**kafka_sink_options(topic))
     else:
         run = hashlib.sha1(checkpoint.encode("utf-8")).hexdigest()[:12]
 

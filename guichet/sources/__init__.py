@@ -4,6 +4,9 @@ from guichet.sources.files import csv_scan, jsonl_scan, parquet_scan
 from guichet.sources.paths import path_exists, scratch_dir, shared_dir
 from guichet.sources.topic import (
     Topic,
+    kafka_snapshot_options,
+    kafka_start_json,
+    kafka_stream_options,
     latest_offsets,
     only_new_messages,
     saved_start_offsets,
@@ -16,6 +19,9 @@ __all__ = [
     "Topic",
     "csv_scan",
     "jsonl_scan",
+    "kafka_snapshot_options",
+    "kafka_start_json",
+    "kafka_stream_options",
     "latest_offsets",
     "only_new_messages",
     "parquet_scan",

@@ -60,8 +60,30 @@ class Topic:
         return self.format == "kafka"
 
 
-def _kafka_reader(reader, topic: Topic):
-    return reader.format("kafka").options(**topic.options).option("subscribe", topic.name)
+def kafka_snapshot_options(topic: Topic, end_timestamp_ms: int, min_partitions: int) -> dict[str, str]:
+    """Options of Spark's Kafka source for a bounded read, earliest to a fixed end."""
+    return {
+        **topic.options,
+        "subscribe": topic.name,
+        "startingOffsets": "earliest",
+        "endingTimestamp": str(end_timestamp_ms),
+        "minPartitions": str(min_partitions),
+    }
+
+
+def kafka_stream_options(
+    topic: Topic, starting_offsets: str, fail_on_data_loss: bool, max_offsets_per_trigger: int | None
+) -> dict[str, str]:
+    """Options of Spark's Kafka source for a stream; the checkpoint overrides the start."""
+    options = {
+        **topic.options,
+        "subscribe": topic.name,
+        "startingOffsets": starting_offsets,
+        "failOnDataLoss": str(fail_on_data_loss).lower(),
+    }
+    if max_offsets_per_trigger is not None:
+        options["maxOffsetsPerTrigger"] = str(max_offsets_per_trigger)
+    return options
 
 
 def _file_reader(reader, topic: Topic, **extra: str):
@@ -96,8 +118,7 @@ def topic_snapshot(
     wanted = min_partitions if min_partitions is not None else spark.sparkContext.defaultParallelism
     if topic.is_kafka:
         end = end_timestamp_ms if end_timestamp_ms is not None else int(time.time() * 1000)
-        reader = _kafka_reader(spark.read, topic).option("minPartitions", str(wanted))
-        return reader.option("startingOffsets", "earliest").option("endingTimestamp", str(end)).load()
+        return spark.read.format("kafka").options(**kafka_snapshot_options(topic, end, wanted)).load()
     messages = _this_topic(_file_reader(spark.read, topic).load(topic.path), topic)
     if messages.rdd.getNumPartitions() < wanted:
         messages = messages.repartition(wanted, "partition", "offset")
@@ -142,7 +163,8 @@ def only_new_messages(messages: DataFrame, positions: DataFrame, max_broadcast_r
     return joined.where(keep).select(*ENVELOPE_COLUMNS)
 
 
-def _kafka_start_json(topic: Topic, start_offsets: DataFrame, max_rows: int = MAX_BROADCAST_POSITIONS) -> str:
+def kafka_start_json(topic: Topic, start_offsets: DataFrame, max_rows: int = MAX_BROADCAST_POSITIONS) -> str:
+    """``startingOffsets`` JSON of a start table (one row per partition, size checked)."""
     rows = start_offsets.where(F.col("topic") == topic.name).select("partition", "start_offset").limit(max_rows + 1).collect()
     if len(rows) > max_rows:
         raise ValueError(f"more than {max_rows} partitions in the start positions of {topic.name}")
@@ -168,12 +190,9 @@ def topic_stream(
     ``fail_on_data_loss=False`` the missing messages are simply absent.
     """
     if topic.is_kafka:
-        reader = _kafka_reader(spark.readStream, topic).option("failOnDataLoss", str(fail_on_data_loss).lower())
-        start = "latest" if start_offsets is None else _kafka_start_json(topic, start_offsets)
-        reader = reader.option("startingOffsets", start)
-        if max_offsets_per_trigger is not None:
-            reader = reader.option("maxOffsetsPerTrigger", str(max_offsets_per_trigger))
-        return reader.load()
+        start = "latest" if start_offsets is None else kafka_start_json(topic, start_offsets)
+        options = kafka_stream_options(topic, start, fail_on_data_loss, max_offsets_per_trigger)
+        return spark.readStream.format("kafka").options(**options).load()
     if positions_dir is None:
         raise ValueError("a file-backed topic stream needs positions_dir beside its checkpoint")
     positions = saved_start_offsets(spark, topic, positions_dir, start_offsets)
@@ -200,9 +219,6 @@ def topic_replay(
     checkpoint holds the position, as a consumer group would.
     """
     if topic.is_kafka:
-        reader = _kafka_reader(spark.readStream, topic)
-        reader = reader.option("startingOffsets", "earliest").option("failOnDataLoss", str(fail_on_data_loss).lower())
-        if max_offsets_per_trigger is not None:
-            reader = reader.option("maxOffsetsPerTrigger", str(max_offsets_per_trigger))
-        return reader.load()
+        options = kafka_stream_options(topic, "earliest", fail_on_data_loss, max_offsets_per_trigger)
+        return spark.readStream.format("kafka").options(**options).load()
     return _file_stream(spark, topic, fail_on_data_loss, max_files_per_trigger)

@@ -135,3 +135,20 @@ def test_arrival_lag_classes(spark):
     df = spark.createDataFrame([(sent, c) for c in created], "timestamp timestamp, created_at_ts timestamp")
     got = {r.lag_class: r.nb_messages for r in reports.arrival_lag_report(df).collect()}
     assert got == {"unparsed": 1, "sent_before_created": 1, "within_1h": 1, "within_1d": 1, "within_7d": 1, "later": 1}
+
+
+def test_a_client_with_a_third_of_all_tickets(spark):
+    hot = '{"ticket_id":1,"client_id":4817,"created_at":"2026-09-01T10:00:00","type_demande":"technique","priorite":"haute"}'
+    others = [
+        f'{{"ticket_id":{i},"client_id":{1000 + i},"created_at":"2026-09-0{1 + i % 5}T10:00:00","type_demande":"compte","priorite":"basse"}}'
+        for i in range(200)
+    ]
+    rows = envelope_rows([hot] * 100 + others, partition=0) + envelope_rows(others[:100], partition=1)
+    enriched = timeparse.ticket_day(enrich.enrich_tickets(messages(spark, rows).repartition(8)))
+    top = reports.top_clients(enriched).collect()
+    assert (top[0].client_id, top[0].nb_tickets) == (4817, 100)
+    assert sum(r.nb_tickets for r in reports.tickets_by_client(enriched).collect()) == len(rows)
+    by_team_day = reports.tickets_by_day_and_team(enriched)
+    assert sum(r.nb_tickets for r in by_team_day.collect()) == len(rows)
+    plan = reports.tickets_by_client(enriched)._jdf.queryExecution().executedPlan().toString()
+    assert "partial_count" in plan
