@@ -130,21 +130,28 @@ def latest_offsets(messages: DataFrame) -> DataFrame:
     return messages.groupBy("topic", "partition").agg((F.max("offset") + F.lit(1)).alias("start_offset"))
 
 
+POSITIONS_SCHEMA = "topic string, partition int, start_offset bigint"
+
+
 def saved_start_offsets(
     spark: SparkSession, topic: Topic, positions_dir: str, start_offsets: DataFrame | None = None
 ) -> DataFrame:
     """First-start positions of a stream, written once and then reused.
 
-    If ``positions_dir`` exists, its table is returned as saved. Otherwise
-    ``start_offsets`` (or, when not given, each partition's latest offset now)
-    is written there first.
+    If ``positions_dir`` holds a finished table (Spark's ``_SUCCESS``
+    marker), it is returned as saved. Otherwise ``start_offsets`` (or, when
+    not given, each partition's latest offset now) is written there first.
+    A folder left unfinished by a failed first start is reported rather than
+    replaced, since the stream's checkpoint may already depend on it.
     """
-    if not path_exists(spark, positions_dir):
+    if not path_exists(spark, f"{positions_dir}/_SUCCESS"):
+        if path_exists(spark, positions_dir):
+            raise RuntimeError(f"unfinished start positions in {positions_dir}; check it before restarting")
         positions = start_offsets if start_offsets is not None else latest_offsets(topic_snapshot(spark, topic, min_partitions=1))
         positions.select(
             F.col("topic").cast("string"), F.col("partition").cast("int"), F.col("start_offset").cast("bigint")
         ).write.mode("errorifexists").parquet(positions_dir)
-    return spark.read.parquet(positions_dir)
+    return spark.read.schema(POSITIONS_SCHEMA).parquet(positions_dir)
 
 
 def only_new_messages(messages: DataFrame, positions: DataFrame, max_broadcast_rows: int = MAX_BROADCAST_POSITIONS) -> DataFrame:

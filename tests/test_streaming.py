@@ -194,3 +194,11 @@ def test_publish_stream_to_file_topic_repeats_nothing_on_restart(spark, workdir)
         streams.await_queries([query])
     published = decode.flatten_ticket(spark.read.option("recursiveFileLookup", "true").parquet(target.path))
     assert sorted(r.ticket_id for r in published.collect()) == list(range(6))
+
+
+def test_unfinished_positions_are_reported(spark, workdir):
+    topic_dir = os.path.join(workdir, "topic")
+    write_topic_part(spark, _part(0, 2), f"{topic_dir}/a")
+    os.makedirs(f"{workdir}/positions")
+    with pytest.raises(RuntimeError):
+        topic_stream(spark, Topic.files(TOPIC, topic_dir), positions_dir=f"{workdir}/positions")
