@@ -84,7 +84,8 @@ _NEW_MESSAGES = """
 """
 
 TOPIC_SNAPSHOT_SQL = """
-SELECT key, value, "topic", "partition", "offset", "timestamp", "timestampType" FROM ticket_topic
+SELECT key, value, "topic", "partition", "offset", timezone('UTC', "timestamp") AS "timestamp", "timestampType"
+FROM ticket_topic
 """
 
 PAYLOAD_TO_TEXT_SQL = """
@@ -221,7 +222,8 @@ FROM ticket_archive
 """
 
 TOPIC_STREAM_SQL = f"""
-SELECT key, value, "topic", "partition", "offset", "timestamp", "timestampType" FROM ({_NEW_MESSAGES}) n
+SELECT key, value, "topic", "partition", "offset", timezone('UTC', "timestamp") AS "timestamp", "timestampType"
+FROM ({_NEW_MESSAGES}) n
 """
 
 _NEW_DECODED = _DECODED.replace("FROM ticket_topic", f"FROM ({_NEW_MESSAGES}) n")
