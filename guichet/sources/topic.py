@@ -72,7 +72,11 @@ def kafka_snapshot_options(topic: Topic, end_timestamp_ms: int, min_partitions:
 
 
 def kafka_stream_options(
-    topic: Topic, starting_offsets: str, fail_on_data_loss: bool, max_offsets_per_trigger: int | None
+    topic: Topic,
+    starting_offsets: str,
+    fail_on_data_loss: bool,
+    max_offsets_per_trigger: int | None,
+    min_partitions: int | None = None,
 ) -> dict[str, str]:
     """Options of Spark's Kafka source for a stream; the checkpoint overrides the start."""
     options = {
@@ -83,6 +87,8 @@ def kafka_stream_options(
     }
     if max_offsets_per_trigger is not None:
         options["maxOffsetsPerTrigger"] = str(max_offsets_per_trigger)
+    if min_partitions is not None:
+        options["minPartitions"] = str(min_partitions)
     return options
 
 
@@ -115,14 +121,26 @@ def topic_snapshot(
     hash of ``(partition, offset)``, which is deterministic when a task is
     retried; a scan with enough splits is left as it is, with no shuffle.
     """
-    wanted = min_partitions if min_partitions is not None else spark.sparkContext.defaultParallelism
+    wanted = _wanted(spark, min_partitions)
     if topic.is_kafka:
         end = end_timestamp_ms if end_timestamp_ms is not None else int(time.time() * 1000)
         return spark.read.format("kafka").options(**kafka_snapshot_options(topic, end, wanted)).load()
     messages = _this_topic(_file_reader(spark.read, topic).load(topic.path), topic)
-    if messages.rdd.getNumPartitions() < wanted:
-        messages = messages.repartition(wanted, "partition", "offset")
-    return messages
+    return _spread(messages, wanted) if messages.rdd.getNumPartitions() < wanted else messages
+
+
+def _spread(messages: DataFrame, partitions: int) -> DataFrame:
+    """Hash-spread messages by ``(partition, offset)``: even, and the same on retry."""
+    return messages.repartition(partitions, "partition", "offset")
+
+
+def _wanted(spark: SparkSession, min_partitions: int | None) -> int:
+    return min_partitions if min_partitions is not None else spark.sparkContext.defaultParallelism
+
+
+def _file_topic_is_coarse(spark: SparkSession, topic: Topic, wanted: int) -> bool:
+    """Whether the files of the topic, as listed now, give fewer splits than wanted."""
+    return _file_reader(spark.read, topic).load(topic.path).rdd.getNumPartitions() < wanted
 
 
 def latest_offsets(messages: DataFrame) -> DataFrame:
@@ -186,6 +204,7 @@ def topic_stream(
     fail_on_data_loss: bool = True,
     max_files_per_trigger: int | None = None,
     max_offsets_per_trigger: int | None = None,
+    min_partitions: int | None = None,
 ) -> DataFrame:
     """Unbounded read of the messages that arrive after the first start.
 
@@ -195,15 +214,23 @@ def topic_stream(
     ``saved_start_offsets``). By default lost data stops the query: offsets
     deleted from Kafka, or files listed but gone. With
     ``fail_on_data_loss=False`` the missing messages are simply absent.
+
+    Each micro-batch is decoded in at least ``min_partitions`` tasks
+    (default: the cluster's default parallelism): Kafka splits its offset
+    ranges itself; a file-backed topic whose files, as listed at start, give
+    fewer splits is spread by a hash of ``(partition, offset)`` after the
+    start-position filter.
     """
+    wanted = _wanted(spark, min_partitions)
     if topic.is_kafka:
         start = "latest" if start_offsets is None else kafka_start_json(topic, start_offsets)
-        options = kafka_stream_options(topic, start, fail_on_data_loss, max_offsets_per_trigger)
+        options = kafka_stream_options(topic, start, fail_on_data_loss, max_offsets_per_trigger, wanted)
         return spark.readStream.format("kafka").options(**options).load()
     if positions_dir is None:
         raise ValueError("a file-backed topic stream needs positions_dir beside its checkpoint")
     positions = saved_start_offsets(spark, topic, positions_dir, start_offsets)
-    return only_new_messages(_file_stream(spark, topic, fail_on_data_loss, max_files_per_trigger), positions)
+    messages = only_new_messages(_file_stream(spark, topic, fail_on_data_loss, max_files_per_trigger), positions)
+    return _spread(messages, wanted) if _file_topic_is_coarse(spark, topic, wanted) else messages
 
 
 def _file_stream(spark: SparkSession, topic: Topic, fail_on_data_loss: bool, max_files_per_trigger: int | None) -> DataFrame:
@@ -219,13 +246,17 @@ def topic_replay(
     fail_on_data_loss: bool = True,
     max_files_per_trigger: int | None = None,
     max_offsets_per_trigger: int | None = None,
+    min_partitions: int | None = None,
 ) -> DataFrame:
     """The whole backlog from the earliest offset, then every new message.
 
     Only the first start begins at the earliest offset; afterwards the query
-    checkpoint holds the position, as a consumer group would.
+    checkpoint holds the position, as a consumer group would. Micro-batches
+    are spread as in ``topic_stream``.
     """
+    wanted = _wanted(spark, min_partitions)
     if topic.is_kafka:
-        options = kafka_stream_options(topic, "earliest", fail_on_data_loss, max_offsets_per_trigger)
+        options = kafka_stream_options(topic, "earliest", fail_on_data_loss, max_offsets_per_trigger, wanted)
         return spark.readStream.format("kafka").options(**options).load()
-    return _file_stream(spark, topic, fail_on_data_loss, max_files_per_trigger)
+    messages = _file_stream(spark, topic, fail_on_data_loss, max_files_per_trigger)
+    return _spread(messages, wanted) if _file_topic_is_coarse(spark, topic, wanted) else messages
