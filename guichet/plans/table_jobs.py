@@ -107,46 +107,57 @@ def parquet_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def payload_to_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each message's payload as UTF-8 text, for a first look at what producers send."""
     return decode.payload_to_text(TicketTables(spark, tables_dir).snapshot())
 
 
 def parse_ticket_json(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each payload decoded into one ``data`` struct of the six ticket fields."""
     return decode.parse_ticket_json(TicketTables(spark, tables_dir).snapshot())
 
 
 def flatten_ticket(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The six ticket fields of every message as flat columns."""
     return decode.flatten_ticket(TicketTables(spark, tables_dir).snapshot())
 
 
 def parse_created_at(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Decoded tickets with ``created_at_ts``, the creation time in UTC."""
     return timeparse.parse_created_at(decode.flatten_ticket(TicketTables(spark, tables_dir).snapshot()))
 
 
 def route_team(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Decoded tickets with ``equipe_support`` under the four-way rule."""
     return routing.route_team(decode.flatten_ticket(TicketTables(spark, tables_dir).snapshot()))
 
 
 def route_team_compact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Decoded tickets with ``support_team`` under the database stream's three-way rule."""
     return routing.route_team_compact(decode.flatten_ticket(TicketTables(spark, tables_dir).snapshot()))
 
 
 def enrich_tickets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The enriched ticket table the batch job exports and the streams emit."""
     return enrich.enrich_tickets(TicketTables(spark, tables_dir).snapshot())
 
 
 def enrich_tickets_compact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Enriched tickets in the layout of the database table ``tickets_enriched``."""
     return enrich.enrich_tickets_compact(TicketTables(spark, tables_dir).snapshot())
 
 
 def ticket_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Enriched tickets with ``jour``, their UTC creation day."""
     return timeparse.ticket_day(enrich.enrich_tickets(TicketTables(spark, tables_dir).snapshot()))
 
 
 def ticket_day_fallback(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Archived tickets with ``jour`` parsed from ``created_at``, as the archive has no parsed time."""
     return timeparse.ticket_day_fallback(TicketTables(spark, tables_dir).archive())
 
 
 def encode_ticket_json(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Archived tickets with ``value``, their payload as a producer would send it."""
     return encode_rows(TicketTables(spark, tables_dir).archive())
 
 
@@ -175,18 +186,22 @@ def topic_offset_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def tickets_by_type(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ticket volume per exact request type."""
     return reports.tickets_by_type(decode.flatten_ticket(TicketTables(spark, tables_dir).snapshot()))
 
 
 def tickets_by_priority(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ticket volume per exact priority label."""
     return reports.tickets_by_priority(decode.flatten_ticket(TicketTables(spark, tables_dir).snapshot()))
 
 
 def tickets_by_team(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Workload per team under the four-way rule."""
     return reports.tickets_by_team(enrich.enrich_tickets(TicketTables(spark, tables_dir).snapshot()))
 
 
 def tickets_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily volume by UTC creation day."""
     enriched = enrich.enrich_tickets(TicketTables(spark, tables_dir).snapshot())
     return reports.tickets_by_day(timeparse.ticket_day(enriched))
 
@@ -198,18 +213,22 @@ def tickets_by_day_and_team(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def tickets_by_client(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ticket volume per client."""
     return reports.tickets_by_client(decode.flatten_ticket(TicketTables(spark, tables_dir).snapshot()))
 
 
 def tickets_by_support_team(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Workload per team under the database stream's three-way rule."""
     return reports.tickets_by_support_team(enrich.enrich_tickets_compact(TicketTables(spark, tables_dir).snapshot()))
 
 
 def top_clients(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten busiest clients, highest count first."""
     return reports.top_clients(decode.flatten_ticket(TicketTables(spark, tables_dir).snapshot()))
 
 
 def ticket_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Twenty enriched tickets, printed and returned, for a quick look."""
     return reports.ticket_preview(enrich.enrich_tickets(TicketTables(spark, tables_dir).snapshot()))
 
 
@@ -217,25 +236,30 @@ def ticket_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def batch_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main batch job; returns its five reports stacked."""
     tables = TicketTables(spark, tables_dir)
     return batch.batch_report(tables.snapshot(), scratch_dir(spark, "batch_report"))
 
 
 def batch_type_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The short batch job: preview and count by type."""
     return batch.batch_type_report(TicketTables(spark, tables_dir).snapshot())
 
 
 def report_from_parquet(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The post-analysis of the archived export; returns its five reports stacked."""
     tables = TicketTables(spark, tables_dir)
     return batch.report_from_parquet(spark, tables.archive_path, scratch_dir(spark, "report_from_parquet"))
 
 
 def report_from_enriched_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Export the enriched snapshot, then run the post-analysis on it."""
     tables = TicketTables(spark, tables_dir)
     return batch.report_from_enriched_export(tables.snapshot(), scratch_dir(spark, "report_from_enriched_export"))
 
 
 def archive_to_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The archived export converted to CSV, read back."""
     tables = TicketTables(spark, tables_dir)
     return batch.archive_to_csv(spark, tables.archive_path, scratch_dir(spark, "archive_to_csv"))
 
@@ -244,12 +268,14 @@ def archive_to_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def export_parquet(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Enriched tickets written as Parquet, read back."""
     target = scratch_dir(spark, "export_parquet")
     file_sinks.export_parquet(enrich.enrich_tickets(TicketTables(spark, tables_dir).snapshot()), target)
     return file_sources.parquet_scan(spark, target)
 
 
 def export_jsonl(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The by-priority report written as JSON Lines, read back with its schema."""
     target = scratch_dir(spark, "export_jsonl")
     by_priority = reports.tickets_by_priority(decode.flatten_ticket(TicketTables(spark, tables_dir).snapshot()))
     file_sinks.export_jsonl(by_priority, target)
@@ -257,6 +283,7 @@ def export_jsonl(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def export_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The by-day report written as CSV with a header, read back with its schema."""
     target = scratch_dir(spark, "export_csv")
     enriched = enrich.enrich_tickets(TicketTables(spark, tables_dir).snapshot())
     by_day = reports.tickets_by_day(timeparse.ticket_day(enriched))
@@ -265,6 +292,7 @@ def export_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def jsonl_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The by-type report written as JSON Lines and read back with an explicit schema."""
     target = scratch_dir(spark, "jsonl_scan")
     by_type = reports.tickets_by_type(decode.flatten_ticket(TicketTables(spark, tables_dir).snapshot()))
     file_sinks.export_jsonl(by_type, target)
@@ -281,6 +309,7 @@ def topic_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_raw_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """New messages' payloads as text, from a stream started at the saved positions."""
     tables = TicketTables(spark, tables_dir)
     work = scratch_dir(spark, "stream_raw_text")
     query = streams.stream_raw_text(_new_messages(tables, work), f"{work}/checkpoints/raw", f"{work}/raw", fmt="parquet", trigger=AVAILABLE_NOW)
@@ -289,6 +318,7 @@ def stream_raw_text(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_enriched(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """New messages' enriched tickets, each once, from a stream."""
     tables = TicketTables(spark, tables_dir)
     work = scratch_dir(spark, "stream_enriched")
     query = streams.stream_enriched(_new_messages(tables, work), f"{work}/checkpoints/enriched", f"{work}/enriched", trigger=AVAILABLE_NOW)
@@ -300,6 +330,7 @@ COUNTS_SCHEMA = "type_demande string, nb_tickets bigint"
 
 
 def stream_count_by_type(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The running count by type of new messages, as the stream's last complete table."""
     tables = TicketTables(spark, tables_dir)
     work = scratch_dir(spark, "stream_count_by_type")
     query = streams.stream_count_by_type(_new_messages(tables, work), f"{work}/checkpoints/count_by_type", f"{work}/counts", trigger=AVAILABLE_NOW)
