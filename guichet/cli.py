@@ -103,6 +103,7 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
+    """Run one command; the session is the caller's, or the one ``spark-submit`` provides."""
     args = _parser().parse_args(argv)
     spark = spark or SparkSession.builder.appName(f"guichet-{args.command}").getOrCreate()
     command = args.command

@@ -46,22 +46,28 @@ class TicketTables:
 
     @property
     def topic(self) -> Topic:
+        """The topic ``client_tickets``, backed by ``ticket_topic.parquet``."""
         return Topic.files(TOPIC_NAME, self.base, file_pattern="ticket_topic.parquet")
 
     @property
     def archive_path(self) -> str:
+        """Path of the archived Parquet export."""
         return f"{self.base}/ticket_archive.parquet"
 
     def snapshot(self) -> DataFrame:
+        """One snapshot of the topic, fixed when taken."""
         return topic_sources.topic_snapshot(self.spark, self.topic)
 
     def archive(self) -> DataFrame:
+        """The archived export of decoded tickets."""
         return file_sources.parquet_scan(self.spark, self.archive_path)
 
     def start_offsets(self) -> DataFrame:
+        """Position of every topic partition when the live stream first started."""
         return file_sources.parquet_scan(self.spark, f"{self.base}/stream_start_offsets.parquet")
 
     def database_rows(self) -> DataFrame:
+        """Rows of the database table ``tickets_enriched`` before new appends."""
         return file_sources.parquet_scan(self.spark, f"{self.base}/db_tickets_enriched.parquet")
 
 

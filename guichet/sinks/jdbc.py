@@ -22,6 +22,7 @@ class JdbcConnection:
     properties: dict[str, str] = field(default_factory=dict)
 
     def options(self) -> dict[str, str]:
+        """Reader and writer options of Spark's JDBC source."""
         opts = {"url": self.url, **self.properties}
         if self.user is not None:
             opts["user"] = self.user

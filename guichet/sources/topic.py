@@ -57,6 +57,7 @@ class Topic:
 
     @property
     def is_kafka(self) -> bool:
+        """Whether the topic lives in Kafka rather than in files."""
         return self.format == "kafka"
 
 
