@@ -6,6 +6,7 @@ from guichet.operators.reports import (
     count_by,
     decode_quality_report,
     offset_gaps,
+    producer_retry_report,
     report_counts,
     split_reports,
     stack_reports,
@@ -26,6 +27,7 @@ __all__ = [
     "count_by",
     "decode_quality_report",
     "offset_gaps",
+    "producer_retry_report",
     "report_counts",
     "split_reports",
     "stack_reports",

@@ -17,8 +17,9 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from guichet.functions.decode import payload_text, ticket_struct
 from guichet.functions.schema import TICKET_FIELDS
-from guichet.functions.timeparse import ticket_day_fallback
+from guichet.functions.timeparse import ticket_day_fallback, utc_date
 
 COUNT = "nb_tickets"
 DEFAULT_TOP_K = 10
@@ -245,3 +246,32 @@ def offset_gaps(messages: DataFrame) -> DataFrame:
             (F.col("last_offset") - F.col("first_offset") + 1 - F.col("nb_messages")).alias("missing"),
         )
     )
+
+
+def producer_retry_report(messages: DataFrame) -> DataFrame:
+    """``jour, nb_payloads, nb_messages, nb_retries`` by UTC day of first send.
+
+    A producer retry sends the same bytes again, possibly to another
+    partition. Messages whose payload decodes to a ticket are grouped by a
+    SHA-256 digest of the exact payload bytes; every copy after the first
+    is a retry, counted on the day the first copy was sent. Null and
+    undecodable payloads are left out: equal junk is not a retry.
+
+    Only the 32-byte digest and a send time travel through the shuffle, and
+    partial aggregation folds a payload repeated many times before it
+    does, so a hot payload costs no more than any other.
+    """
+    data = ticket_struct(payload_text(F.col("value")))
+    decoded = F.lit(False)
+    for name in TICKET_FIELDS:
+        decoded = decoded | data.getField(name).isNotNull()
+    copies = (
+        messages.where(F.col("value").isNotNull() & decoded)
+        .groupBy(F.sha2(F.col("value"), 256).alias("digest"))
+        .agg(F.count(F.lit(1)).alias("copies"), F.min("timestamp").alias("first_sent"))
+    )
+    return copies.groupBy(utc_date(F.col("first_sent")).alias("jour")).agg(
+        F.count(F.lit(1)).alias("nb_payloads"),
+        F.sum("copies").alias("nb_messages"),
+        F.sum(F.col("copies") - 1).alias("nb_retries"),
+    )

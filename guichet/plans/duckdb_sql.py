@@ -22,7 +22,7 @@ from __future__ import annotations
 # Ticket fields of every message of the topic, decoded from the payload.
 _DECODED = r"""
   SELECT
-    m."topic", m."partition", m."offset", m.value,
+    m."topic", m."partition", m."offset", m."timestamp", m.value,
     CASE WHEN json_type(m.j -> '$.ticket_id') IN ('UBIGINT', 'BIGINT')
          THEN TRY_CAST(m.j ->> '$.ticket_id' AS INTEGER) END AS ticket_id,
     CASE WHEN json_type(m.j -> '$.client_id') IN ('UBIGINT', 'BIGINT')
@@ -36,7 +36,7 @@ _DECODED = r"""
       CASE WHEN json_valid(t.txt) AND json_type(CAST(t.txt AS JSON)) = 'OBJECT'
            THEN CAST(t.txt AS JSON) END AS j
     FROM (
-      SELECT "topic", "partition", "offset", value,
+      SELECT "topic", "partition", "offset", "timestamp", value,
              CASE WHEN value IS NOT NULL THEN decode(value) END AS txt
       FROM ticket_topic
     ) t
@@ -277,3 +277,19 @@ FROM ticket_topic
 WHERE "partition" IS NOT NULL AND "offset" IS NOT NULL
 GROUP BY "topic", "partition"
 """
+
+PRODUCER_RETRY_REPORT_SQL = f"""
+WITH copies AS (
+  SELECT value, CAST(count(*) AS BIGINT) AS copies, min("timestamp") AS first_sent
+  FROM ({_DECODED}) d
+  WHERE value IS NOT NULL
+    AND NOT (ticket_id IS NULL AND client_id IS NULL AND created_at IS NULL AND demande IS NULL
+             AND type_demande IS NULL AND priorite IS NULL)
+  GROUP BY value
+)
+SELECT CAST(timezone('UTC', first_sent) AS DATE) AS jour,
+       CAST(count(*) AS BIGINT) AS nb_payloads,
+       CAST(sum(copies) AS BIGINT) AS nb_messages,
+       CAST(sum(copies - 1) AS BIGINT) AS nb_retries
+FROM copies GROUP BY 1
+"""

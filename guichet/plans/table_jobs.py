@@ -183,6 +183,11 @@ def arrival_lag_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.arrival_lag_report(snapshot.select("timestamp", created))
 
 
+def producer_retry_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Payloads, messages and producer retries by UTC day of first send."""
+    return reports.producer_retry_report(TicketTables(spark, tables_dir).snapshot())
+
+
 def topic_offset_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Offset range, messages and missing offsets of every topic partition."""
     return reports.offset_gaps(TicketTables(spark, tables_dir).snapshot())
