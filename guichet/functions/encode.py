@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from guichet.functions.schema import TICKET_FIELDS
 
 
-def ticket_payload(df: DataFrame) -> Column:
+def ticket_payload() -> Column:
     """JSON object text of the six ticket fields of each row.
 
     Ints become JSON numbers and texts JSON strings; ``created_at`` goes in as
@@ -21,4 +21,4 @@ def ticket_payload(df: DataFrame) -> Column:
 
 def encode_ticket_json(df: DataFrame, out: str = "value") -> DataFrame:
     """The six ticket fields unchanged, plus ``value``, their JSON payload text."""
-    return df.select(*[F.col(name) for name in TICKET_FIELDS], ticket_payload(df).alias(out))
+    return df.select(*[F.col(name) for name in TICKET_FIELDS], ticket_payload().alias(out))

@@ -28,7 +28,7 @@ def kafka_sink_options(topic: Topic) -> dict[str, str]:
 
 def topic_records(tickets: DataFrame) -> DataFrame:
     """Producer records: no key, the ticket's JSON payload as UTF-8 bytes."""
-    return tickets.select(F.lit(None).cast("binary").alias("key"), ticket_payload(tickets).cast("binary").alias("value"))
+    return tickets.select(F.lit(None).cast("binary").alias("key"), ticket_payload().cast("binary").alias("value"))
 
 
 def _envelope(records: DataFrame, topic: Topic) -> DataFrame:
