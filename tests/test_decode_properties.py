@@ -128,3 +128,26 @@ def test_decoding_matches_python(spark, batch):
         else:
             assert stamp is not None, want[2]
             assert stamp.replace(tzinfo=datetime.timezone.utc) == expected, want[2]
+
+
+@settings(max_examples=5, deadline=None, suppress_health_check=[HealthCheck.too_slow, HealthCheck.data_too_large])
+@given(st.lists(payloads(), min_size=0, max_size=80), st.integers(1, 4))
+def test_report_laws(spark, batch, copies):
+    from guichet.functions import enrich
+    from guichet.operators import reports
+
+    rows = []
+    for partition in range(copies):
+        rows += envelope_rows(batch, partition=partition)
+    enriched = timeparse.ticket_day(enrich.enrich_tickets(messages(spark, rows)))
+    split = reports.split_reports(reports.report_counts(enriched))
+    for name in ("tickets_by_type", "tickets_by_priority", "tickets_by_team", "tickets_by_day"):
+        assert sum(r.nb_tickets for r in split[name].collect()) == len(rows), name
+    by_type = {r.type_demande: r.nb_tickets for r in split["tickets_by_type"].collect()}
+    by_team = {r.equipe_support: r.nb_tickets for r in split["tickets_by_team"].collect()}
+    for label, team in (("technique", "Equipe Technique"), ("facturation", "Equipe Facturation"), ("compte", "Equipe Compte")):
+        assert by_team.get(team, 0) == by_type.get(label, 0)
+    top = [(r.client_id, r.nb_tickets) for r in split["top_clients"].collect()]
+    every = sorted(((r.client_id, r.nb_tickets) for r in reports.tickets_by_client(enriched).collect()),
+                   key=lambda p: (-p[1], p[0] is None, p[0] or 0))
+    assert top == every[:10]
