@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from guichet.functions.schema import ENVELOPE_SCHEMA
-from guichet.sources.paths import path_exists
+from guichet.sources.paths import enough_splits, path_exists
 
 # Position tables are broadcast to the scan when they have at most this many
 # rows (one row per topic partition); larger ones are joined by a shuffle.
@@ -118,16 +118,17 @@ def topic_snapshot(
     Decoding is the costly step, so the snapshot is read in at least
     ``min_partitions`` tasks (default: the cluster's default parallelism).
     Kafka splits large partitions itself (``minPartitions``). A file-backed
-    topic whose scan yields fewer splits (few large files) is spread by a
-    hash of ``(partition, offset)``, which is deterministic when a task is
-    retried; a scan with enough splits is left as it is, with no shuffle.
+    topic whose files give fewer useful splits (few files, or large files
+    of one row group) is spread by a hash of ``(partition, offset)``, which
+    is deterministic when a task is retried; a topic with enough splits is
+    left as it is, with no shuffle (see ``enough_splits``).
     """
     wanted = _wanted(spark, min_partitions)
     if topic.is_kafka:
         end = end_timestamp_ms if end_timestamp_ms is not None else int(time.time() * 1000)
         return spark.read.format("kafka").options(**kafka_snapshot_options(topic, end, wanted)).load()
     messages = _this_topic(_file_reader(spark.read, topic).load(topic.path), topic)
-    return _spread(messages, wanted) if messages.rdd.getNumPartitions() < wanted else messages
+    return messages if enough_splits(spark, topic.path, topic.file_pattern, wanted) else _spread(messages, wanted)
 
 
 def _spread(messages: DataFrame, partitions: int) -> DataFrame:
@@ -140,8 +141,8 @@ def _wanted(spark: SparkSession, min_partitions: int | None) -> int:
 
 
 def _file_topic_is_coarse(spark: SparkSession, topic: Topic, wanted: int) -> bool:
-    """Whether the files of the topic, as listed now, give fewer splits than wanted."""
-    return _file_reader(spark.read, topic).load(topic.path).rdd.getNumPartitions() < wanted
+    """Whether the files of the topic, as listed now, give fewer useful splits than wanted."""
+    return not enough_splits(spark, topic.path, topic.file_pattern, wanted)
 
 
 def latest_offsets(messages: DataFrame) -> DataFrame:

@@ -83,3 +83,25 @@ def test_latest_offsets(spark):
     rows = envelope_rows(["{}"] * 3, partition=0, first_offset=10) + envelope_rows(["{}"], partition=2, first_offset=0)
     got = {(r.partition, r.start_offset) for r in latest_offsets(messages(spark, rows)).collect()}
     assert got == {(0, 13), (2, 1)}
+
+
+def test_byte_sizes():
+    from guichet.sources.paths import byte_size
+
+    assert byte_size("134217728b") == 134217728
+    assert byte_size("64m") == 64 << 20
+    assert byte_size("1g") == 1 << 30
+    with pytest.raises(ValueError):
+        byte_size("lots")
+
+
+def test_enough_splits_counts_data_files_and_stops_early(spark, workdir):
+    from guichet.sources.paths import enough_splits
+
+    folder = os.path.join(workdir, "topic")
+    for index in range(3):
+        write_topic_part(spark, envelope_rows(DIRTY_PAYLOADS, first_offset=index * 100), f"{folder}/part-{index}")
+    assert enough_splits(spark, folder, None, 3)
+    assert not enough_splits(spark, folder, None, 4)
+    assert not enough_splits(spark, folder, "nothing-*.parquet", 1)
+    assert not enough_splits(spark, os.path.join(workdir, "absent"), None, 1)
