@@ -69,12 +69,19 @@ def enough_splits(spark: SparkSession, path: str, file_pattern: str | None, want
     one split and for one per ``spark.sql.files.maxPartitionBytes`` of its
     size. The listing walks subfolders lazily and stops as soon as the
     answer is known, so a folder of millions of files costs ``wanted``
-    entries. Hidden files (``_`` or ``.``) are skipped, as Spark skips them.
+    entries; a pattern that names one file at the top of ``path`` is
+    checked with a single status call. Hidden files (``_`` or ``.``) are
+    skipped, as Spark skips them. The answer only decides whether to spread
+    a scan, never what it returns.
     """
     split_bytes = byte_size(spark.conf.get("spark.sql.files.maxPartitionBytes"))
     fs, root = _hadoop_path(spark, path)
     if not fs.exists(root):
         return False
+    if file_pattern and not any(char in file_pattern for char in "*?[{"):
+        named = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(root, file_pattern)
+        if fs.isFile(named):
+            return max(1, fs.getFileStatus(named).getLen() // split_bytes) >= wanted
     found = 0
     files = fs.listFiles(root, True)
     while files.hasNext():

@@ -105,3 +105,11 @@ def test_enough_splits_counts_data_files_and_stops_early(spark, workdir):
     assert not enough_splits(spark, folder, None, 4)
     assert not enough_splits(spark, folder, "nothing-*.parquet", 1)
     assert not enough_splits(spark, os.path.join(workdir, "absent"), None, 1)
+
+
+def test_enough_splits_for_a_named_file(spark, tables_root):
+    from guichet.sources.paths import enough_splits
+
+    folder = os.path.join(tables_root, "sf0.001")
+    assert enough_splits(spark, folder, "ticket_topic.parquet", 1)
+    assert not enough_splits(spark, folder, "ticket_topic.parquet", 10_000)
