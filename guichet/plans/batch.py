@@ -111,7 +111,8 @@ def batch_type_report(snapshot: DataFrame, show: bool = True) -> DataFrame:
     """The short batch job: preview twenty enriched tickets, count by type.
 
     The snapshot's end is fixed when it is created, so the preview and the
-    count describe the same messages; the preview reads only the first
+    count describe the same messages. Unless the snapshot had to be spread
+    (a file-backed topic of few files), the preview reads only the first
     partitions it needs.
     """
     enriched = enrich_tickets(snapshot)
