@@ -113,7 +113,7 @@ def payloads(draw) -> str | None:
     return "[" + text + "]" if kind == "array" else text
 
 
-@settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.too_slow, HealthCheck.data_too_large])
+@settings(max_examples=15, deadline=None, derandomize=True, suppress_health_check=[HealthCheck.too_slow, HealthCheck.data_too_large])
 @given(st.lists(payloads(), min_size=1, max_size=60))
 def test_decoding_matches_python(spark, batch):
     df = messages(spark, envelope_rows(batch))
@@ -130,7 +130,7 @@ def test_decoding_matches_python(spark, batch):
             assert stamp.replace(tzinfo=datetime.timezone.utc) == expected, want[2]
 
 
-@settings(max_examples=5, deadline=None, suppress_health_check=[HealthCheck.too_slow, HealthCheck.data_too_large])
+@settings(max_examples=5, deadline=None, derandomize=True, suppress_health_check=[HealthCheck.too_slow, HealthCheck.data_too_large])
 @given(st.lists(payloads(), min_size=0, max_size=80), st.integers(1, 4))
 def test_report_laws(spark, batch, copies):
     from guichet.functions import enrich

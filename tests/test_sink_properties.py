@@ -17,7 +17,7 @@ texts = st.one_of(st.none(), awkward, st.text(max_size=8))
 ints = st.one_of(st.none(), st.integers(-(2**31), 2**31 - 1))
 rows = st.lists(st.tuples(ints, ints, texts, texts, texts, texts, texts.map(lambda t: t or "Equipe Generale")), min_size=1, max_size=25)
 
-SETTINGS = settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.too_slow, HealthCheck.data_too_large])
+SETTINGS = settings(max_examples=12, deadline=None, derandomize=True, suppress_health_check=[HealthCheck.too_slow, HealthCheck.data_too_large])
 
 
 def _multiset(values):
