@@ -21,8 +21,10 @@ from __future__ import annotations
 
 import datetime
 import re
+import threading
 import time
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -37,7 +39,32 @@ from guichet.sinks.jdbc import JdbcConnection, jdbc_append
 from guichet.sources.topic import Topic, topic_stream
 
 CONSOLE_ROWS = 20
+# State partitions of the running count: its state is one row per request
+# type, so a handful of partitions serve any cluster.
+STATE_PARTITIONS = 8
 _BATCH_FOLDER = re.compile(r"^batch-(\d+)$")
+_START_LOCK = threading.Lock()
+
+
+@contextmanager
+def _shuffle_partitions(spark: SparkSession, partitions: int | None) -> Iterator[None]:
+    """Start a query with its own number of shuffle (and state) partitions.
+
+    A streaming query takes its configuration when it starts, and a
+    stateful one keeps that number in its checkpoint for good, so the
+    session setting is changed only around ``start()`` and then restored.
+    """
+    if partitions is None:
+        yield
+        return
+    with _START_LOCK:
+        key = "spark.sql.shuffle.partitions"
+        previous = spark.conf.get(key)
+        spark.conf.set(key, str(partitions))
+        try:
+            yield
+        finally:
+            spark.conf.set(key, previous)
 
 
 def batch_log_schema() -> T.StructType:
@@ -108,6 +135,7 @@ def start_complete(
     trigger: dict | None = None,
     name: str | None = None,
     console_rows: int = CONSOLE_ROWS,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Start a complete-mode query: the whole result table every batch.
 
@@ -115,7 +143,8 @@ def start_complete(
     on replay; see ``read_complete_table``. Once a batch is written, the
     folder of the previous batch written by this same run is removed, so a
     long-running query keeps few folders. Without ``path``, the table goes
-    to the console.
+    to the console. ``state_partitions`` sets the number of state partitions
+    on the first start; later starts keep the checkpoint's.
     """
     writer = df.writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
     if path is None:
@@ -131,7 +160,8 @@ def start_complete(
             written[:] = [target]
 
         writer = writer.foreachBatch(write_table)
-    return _with_trigger(writer, trigger, name).start()
+    with _shuffle_partitions(df.sparkSession, state_partitions):
+        return _with_trigger(writer, trigger, name).start()
 
 
 def _remove_folder(spark: SparkSession, folder: str) -> None:
@@ -228,9 +258,15 @@ def stream_enriched(messages: DataFrame, checkpoint: str, path: str | None = Non
     return start_append(enriched_rows(messages), checkpoint, path, fmt, trigger)
 
 
-def stream_count_by_type(messages: DataFrame, checkpoint: str, path: str | None = None, trigger: dict | None = None) -> StreamingQuery:
+def stream_count_by_type(
+    messages: DataFrame,
+    checkpoint: str,
+    path: str | None = None,
+    trigger: dict | None = None,
+    state_partitions: int | None = STATE_PARTITIONS,
+) -> StreamingQuery:
     """Running count per request type, the whole table every batch."""
-    return start_complete(running_count_by_type(messages), checkpoint, path, trigger)
+    return start_complete(running_count_by_type(messages), checkpoint, path, trigger, state_partitions=state_partitions)
 
 
 def stream_monitor(

@@ -202,3 +202,15 @@ def test_unfinished_positions_are_reported(spark, workdir):
     os.makedirs(f"{workdir}/positions")
     with pytest.raises(RuntimeError):
         topic_stream(spark, Topic.files(TOPIC, topic_dir), positions_dir=f"{workdir}/positions")
+
+
+def test_running_count_uses_few_state_partitions(spark, workdir):
+    topic_dir = os.path.join(workdir, "topic")
+    write_topic_part(spark, _part(0, 6), f"{topic_dir}/a")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    query = streams.stream_count_by_type(topic_replay(spark, Topic.files(TOPIC, topic_dir)), f"{workdir}/cp", f"{workdir}/counts", trigger=AVAILABLE_NOW, state_partitions=3)
+    streams.await_queries([query])
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
+    with open(f"{workdir}/cp/offsets/0", encoding="utf-8") as handle:
+        assert '"spark.sql.shuffle.partitions":"3"' in handle.read()
+    assert sorted(name for name in os.listdir(f"{workdir}/cp/state/0") if name.isdigit()) == ["0", "1", "2"]
