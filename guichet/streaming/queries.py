@@ -331,13 +331,17 @@ def stream_to_jdbc(
     table: str = "tickets_enriched",
     log_path: str | None = None,
     trigger: dict | None = None,
+    num_partitions: int | None = None,
+    batch_size: int | None = None,
 ) -> StreamingQuery:
     """Append each new message's compact enriched row to a database table.
 
     Delivery is at least once: a replayed micro-batch is appended again.
+    ``num_partitions`` caps the connections a micro-batch opens and
+    ``batch_size`` the rows per insert round trip.
     """
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        jdbc_append(batch, conn, table)
+        jdbc_append(batch, conn, table, num_partitions=num_partitions, batch_size=batch_size)
 
     return start_batch_appender(enrich_tickets_compact(messages), checkpoint, write_batch, log_path, trigger)
