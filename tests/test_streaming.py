@@ -214,3 +214,22 @@ def test_running_count_uses_few_state_partitions(spark, workdir):
     with open(f"{workdir}/cp/offsets/0", encoding="utf-8") as handle:
         assert '"spark.sql.shuffle.partitions":"3"' in handle.read()
     assert sorted(name for name in os.listdir(f"{workdir}/cp/state/0") if name.isdigit()) == ["0", "1", "2"]
+
+
+def test_database_stream_skips_empty_batches_and_raises_on_failed_writes(spark, workdir):
+    from guichet.sinks.jdbc import JdbcConnection
+
+    topic_dir = os.path.join(workdir, "topic")
+    write_topic_part(spark, _part(0, 4), f"{topic_dir}/a")
+    topic = Topic.files(TOPIC, topic_dir)
+    # A made-up connection: no driver accepts this URL, so nothing is contacted.
+    conn = JdbcConnection(url="jdbc:nodriver:support", user="writer", password="not-a-secret")
+    past_the_end = spark.createDataFrame([(TOPIC, 0, 1000)], "topic string, partition int, start_offset bigint")
+    empty = topic_stream(spark, topic, positions_dir=f"{workdir}/positions-empty", start_offsets=past_the_end)
+    query = streams.stream_to_jdbc(empty, conn, f"{workdir}/cp-empty", log_path=f"{workdir}/log", trigger=AVAILABLE_NOW)
+    streams.await_queries([query])
+    assert [r.nb_rows for r in spark.read.parquet(f"{workdir}/log").collect()] == [0]
+
+    with pytest.raises(Exception):
+        query = streams.stream_to_jdbc(topic_replay(spark, topic), conn, f"{workdir}/cp-rows", trigger=AVAILABLE_NOW)
+        streams.await_queries([query])
