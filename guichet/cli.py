@@ -44,6 +44,11 @@ def _start_offsets(spark: SparkSession, args: argparse.Namespace):
     return parquet_scan(spark, args.start_offsets) if args.start_offsets else None
 
 
+def _positions(args: argparse.Namespace) -> str:
+    """Where a file-backed topic keeps its first-start positions: beside the checkpoint by default."""
+    return args.positions or f"{args.checkpoint.rstrip('/')}-start_offsets"
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="guichet", description="Support-ticket analytics on Spark.")
     commands = parser.add_subparsers(dest="command", required=True)
@@ -83,7 +88,7 @@ def _parser() -> argparse.ArgumentParser:
 
     raw = with_stream(with_topic(commands.add_parser("raw-text", help="each new payload as text, on the console")))
     raw.add_argument("--checkpoint", required=True)
-    raw.add_argument("--positions", help="first-start positions of a file-backed topic")
+    raw.add_argument("--positions", help="first-start positions of a file-backed topic (default: beside the checkpoint)")
 
     replay = with_topic(commands.add_parser("replay", help="whole backlog, then new messages, as enriched rows"))
     replay.add_argument("--checkpoint", required=True)
@@ -92,7 +97,7 @@ def _parser() -> argparse.ArgumentParser:
 
     to_db = with_database(with_stream(with_topic(commands.add_parser("stream-to-jdbc", help="append compact rows to tickets_enriched"))))
     to_db.add_argument("--checkpoint", required=True)
-    to_db.add_argument("--positions", help="first-start positions of a file-backed topic")
+    to_db.add_argument("--positions", help="first-start positions of a file-backed topic (default: beside the checkpoint)")
     to_db.add_argument("--table", default="tickets_enriched")
 
     with_database(with_topic(commands.add_parser("batch-to-jdbc", help="replace the two batch tables")))
@@ -119,13 +124,13 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
         )
         streams.await_queries(running)
     elif command == "raw-text":
-        messages = topic_stream(spark, _topic(args), args.positions, _start_offsets(spark, args), not args.tolerate_data_loss)
+        messages = topic_stream(spark, _topic(args), _positions(args), _start_offsets(spark, args), not args.tolerate_data_loss)
         streams.await_queries([streams.stream_raw_text(messages, args.checkpoint, trigger=_trigger(args))])
     elif command == "replay":
         query = streams.stream_enriched(topic_replay(spark, _topic(args)), args.checkpoint, args.out, trigger=_trigger(args))
         streams.await_queries([query])
     elif command == "stream-to-jdbc":
-        messages = topic_stream(spark, _topic(args), args.positions, _start_offsets(spark, args), not args.tolerate_data_loss)
+        messages = topic_stream(spark, _topic(args), _positions(args), _start_offsets(spark, args), not args.tolerate_data_loss)
         query = streams.stream_to_jdbc(messages, _connection(args), args.checkpoint, args.table, trigger=_trigger(args))
         streams.await_queries([query])
     elif command == "batch-to-jdbc":

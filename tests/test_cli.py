@@ -41,3 +41,9 @@ def test_monitor_and_replay_run_until_caught_up(spark, workdir, topic_dir):
 def test_a_topic_is_required(spark, workdir):
     with pytest.raises(SystemExit):
         main(["batch-type-report"], spark=spark)
+
+
+def test_raw_text_keeps_positions_beside_the_checkpoint(spark, workdir, topic_dir):
+    checkpoint = os.path.join(workdir, "raw")
+    assert main(["raw-text", "--topic-path", topic_dir, "--checkpoint", checkpoint, "--available-now"], spark=spark) == 0
+    assert os.path.exists(os.path.join(workdir, "raw-start_offsets", "_SUCCESS"))
