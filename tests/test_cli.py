@@ -47,3 +47,12 @@ def test_raw_text_keeps_positions_beside_the_checkpoint(spark, workdir, topic_di
     checkpoint = os.path.join(workdir, "raw")
     assert main(["raw-text", "--topic-path", topic_dir, "--checkpoint", checkpoint, "--available-now"], spark=spark) == 0
     assert os.path.exists(os.path.join(workdir, "raw-start_offsets", "_SUCCESS"))
+
+
+def test_type_report_and_publish(spark, workdir, topic_dir, tables_root, capsys):
+    assert main(["batch-type-report", "--topic-path", topic_dir], spark=spark) == 0
+    archive = os.path.join(tables_root, "sf0.001", "ticket_archive.parquet")
+    target = os.path.join(workdir, "published")
+    assert main(["publish", "--export", archive, "--topic-path", target], spark=spark) == 0
+    rows = spark.read.parquet(archive).count()
+    assert f"published {rows} messages" in capsys.readouterr().out
