@@ -28,6 +28,27 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hadoop_path))
 
 
+def finished_table(spark: SparkSession, folder: str) -> bool:
+    """Whether a Spark write to ``folder`` completed.
+
+    Spark's committer marks a finished write with ``_SUCCESS``. Where the
+    cluster turns that marker off
+    (``mapreduce.fileoutputcommitter.marksuccessfuljobs=false``), a folder
+    holding at least one data file counts as finished, since the committer
+    moves files in only when the write commits.
+    """
+    fs, root = _hadoop_path(spark, folder)
+    if fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(root, "_SUCCESS")):
+        return True
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    if conf.getBoolean("mapreduce.fileoutputcommitter.marksuccessfuljobs", True) or not fs.exists(root):
+        return False
+    for status in fs.listStatus(root):
+        if status.isFile() and not status.getPath().getName().startswith(("_", ".")):
+            return True
+    return False
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and working tables, from the session.
 

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from guichet.functions.schema import ENVELOPE_SCHEMA
-from guichet.sources.paths import enough_splits, path_exists
+from guichet.sources.paths import enough_splits, finished_table, path_exists
 
 # Position tables are broadcast to the scan when they have at most this many
 # rows (one row per topic partition); larger ones are joined by a shuffle.
@@ -158,13 +158,13 @@ def saved_start_offsets(
 ) -> DataFrame:
     """First-start positions of a stream, written once and then reused.
 
-    If ``positions_dir`` holds a finished table (Spark's ``_SUCCESS``
-    marker), it is returned as saved. Otherwise ``start_offsets`` (or, when
+    If ``positions_dir`` holds a finished table (see ``finished_table``), it
+    is returned as saved. Otherwise ``start_offsets`` (or, when
     not given, each partition's latest offset now) is written there first.
     A folder left unfinished by a failed first start is reported rather than
     replaced, since the stream's checkpoint may already depend on it.
     """
-    if not path_exists(spark, f"{positions_dir}/_SUCCESS"):
+    if not finished_table(spark, positions_dir):
         if path_exists(spark, positions_dir):
             raise RuntimeError(f"unfinished start positions in {positions_dir}; check it before restarting")
         positions = start_offsets if start_offsets is not None else latest_offsets(topic_snapshot(spark, topic, min_partitions=1))

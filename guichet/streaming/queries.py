@@ -36,6 +36,7 @@ from guichet.functions.decode import flatten_ticket
 from guichet.functions.enrich import enrich_tickets, enrich_tickets_compact
 from guichet.operators.reports import tickets_by_type
 from guichet.sinks.jdbc import JdbcConnection, jdbc_append
+from guichet.sources.paths import finished_table
 from guichet.sources.topic import Topic, topic_stream
 
 CONSOLE_ROWS = 20
@@ -175,17 +176,16 @@ def read_complete_table(spark: SparkSession, path: str, schema: T.StructType | s
     jvm = spark.sparkContext._jvm
     root = jvm.org.apache.hadoop.fs.Path(path)
     fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    newest: tuple[int, str] | None = None
+    batches: list[tuple[int, str]] = []
     if fs.exists(root):
         for status in fs.listStatus(root):
             match = _BATCH_FOLDER.match(status.getPath().getName())
-            if match and status.isDirectory() and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-                batch = int(match.group(1))
-                if newest is None or batch > newest[0]:
-                    newest = (batch, status.getPath().toString())
-    if newest is None:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(newest[1])
+            if match and status.isDirectory():
+                batches.append((int(match.group(1)), status.getPath().toString()))
+    for _, folder in sorted(batches, reverse=True):
+        if finished_table(spark, folder):
+            return spark.read.schema(schema).parquet(folder)
+    return spark.createDataFrame([], schema)
 
 
 def start_batch_appender(

@@ -113,3 +113,23 @@ def test_enough_splits_for_a_named_file(spark, tables_root):
     folder = os.path.join(tables_root, "sf0.001")
     assert enough_splits(spark, folder, "ticket_topic.parquet", 1)
     assert not enough_splits(spark, folder, "ticket_topic.parquet", 10_000)
+
+
+def test_finished_table_with_and_without_markers(spark, workdir):
+    from guichet.sources.paths import finished_table
+
+    folder = os.path.join(workdir, "table")
+    spark.createDataFrame([(1,)], "x int").write.parquet(folder)
+    assert finished_table(spark, folder)
+    assert not finished_table(spark, os.path.join(workdir, "absent"))
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    conf.setBoolean("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
+    try:
+        unmarked = os.path.join(workdir, "unmarked")
+        spark.createDataFrame([(1,)], "x int").write.parquet(unmarked)
+        assert not os.path.exists(os.path.join(unmarked, "_SUCCESS"))
+        assert finished_table(spark, unmarked)
+        os.makedirs(os.path.join(workdir, "empty"))
+        assert not finished_table(spark, os.path.join(workdir, "empty"))
+    finally:
+        conf.setBoolean("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
