@@ -2,7 +2,7 @@
 
 from guichet.functions.decode import flatten_ticket, parse_ticket_json, payload_to_text
 from guichet.functions.encode import encode_ticket_json, ticket_payload
-from guichet.functions.enrich import decode_tickets, enrich_tickets, enrich_tickets_compact
+from guichet.functions.enrich import decode_tickets, decode_with_payload, enrich_tickets, enrich_tickets_compact
 from guichet.functions.routing import route_team, route_team_compact, team_for
 from guichet.functions.schema import ENVELOPE_SCHEMA, TICKET_FIELDS, TICKET_SCHEMA
 from guichet.functions.timeparse import (
@@ -19,6 +19,7 @@ __all__ = [
     "TICKET_SCHEMA",
     "created_at_timestamp",
     "decode_tickets",
+    "decode_with_payload",
     "encode_ticket_json",
     "enrich_tickets",
     "enrich_tickets_compact",

@@ -127,7 +127,9 @@ SELECT {_TICKET_COLUMNS}, equipe_support, CAST({_CREATED_AT_TS} AS DATE) AS jour
 FROM ticket_archive
 """
 
-DECODE_QUALITY_REPORT_SQL = f"""
+def _decode_quality(decoded: str) -> str:
+    """Messages per decode outcome over the decoded rows of ``decoded``."""
+    return f"""
 WITH labelled AS (
   SELECT CASE
     WHEN value IS NULL THEN 'null_payload'
@@ -136,7 +138,7 @@ WITH labelled AS (
     WHEN created_at IS NULL THEN 'no_created_at'
     WHEN ({_CREATED_AT_TS}) IS NULL THEN 'bad_created_at'
     ELSE 'ok' END AS category
-  FROM ({_DECODED}) d
+  FROM ({decoded}) d
 ),
 categories(category) AS (
   VALUES ('null_payload'), ('undecoded'), ('no_created_at'), ('bad_created_at'), ('ok')
@@ -146,6 +148,9 @@ FROM categories c LEFT JOIN labelled l ON l.category = c.category
 GROUP BY c.category
 """
 
+
+DECODE_QUALITY_REPORT_SQL = _decode_quality(_DECODED)
+
 TICKETS_BY_TYPE_SQL = f"""
 SELECT type_demande, CAST(count(*) AS BIGINT) AS nb_tickets FROM ({_DECODED}) d GROUP BY type_demande
 """
@@ -293,3 +298,5 @@ SELECT CAST(timezone('UTC', first_sent) AS DATE) AS jour,
        CAST(sum(copies - 1) AS BIGINT) AS nb_retries
 FROM copies GROUP BY 1
 """
+
+STREAM_DECODE_QUALITY_SQL = _decode_quality(_NEW_DECODED)

@@ -169,10 +169,7 @@ def encode_ticket_json(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def decode_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Messages per decode outcome: null payload, undecoded, no or bad date, ok."""
-    snapshot = TicketTables(spark, tables_dir).snapshot()
-    data = decode.ticket_struct(decode.payload_text(F.col("value"))).alias("data")
-    decoded = timeparse.parse_created_at(snapshot.select("value", data).select("value", "data.*"))
-    return reports.decode_quality_report(decoded)
+    return reports.decode_quality_report(enrich.decode_with_payload(TicketTables(spark, tables_dir).snapshot()))
 
 
 def arrival_lag_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -349,6 +346,15 @@ def stream_count_by_type(spark: SparkSession, tables_dir: str) -> DataFrame:
     return streams.read_complete_table(spark, f"{work}/counts", COUNTS_SCHEMA)
 
 
+def stream_decode_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Running decode quality of new messages, as the stream's last complete table."""
+    tables = TicketTables(spark, tables_dir)
+    work = scratch_dir(spark, "stream_decode_quality")
+    query = streams.stream_decode_quality(_new_messages(tables, work), f"{work}/checkpoints/quality", f"{work}/quality", trigger=AVAILABLE_NOW)
+    streams.await_queries([query])
+    return streams.read_complete_table(spark, f"{work}/quality", "category string, nb_messages bigint")
+
+
 def stream_monitor(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Enriched rows and running counts over one stream; returns the final counts."""
     tables = TicketTables(spark, tables_dir)

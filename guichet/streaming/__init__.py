@@ -8,11 +8,13 @@ from guichet.streaming.queries import (
     raw_text,
     read_complete_table,
     running_count_by_type,
+    running_decode_quality,
     start_append,
     start_batch_appender,
     start_complete,
     start_ticket_monitor,
     stream_count_by_type,
+    stream_decode_quality,
     stream_enriched,
     stream_monitor,
     stream_raw_text,
@@ -27,11 +29,13 @@ __all__ = [
     "raw_text",
     "read_complete_table",
     "running_count_by_type",
+    "running_decode_quality",
     "start_append",
     "start_batch_appender",
     "start_complete",
     "start_ticket_monitor",
     "stream_count_by_type",
+    "stream_decode_quality",
     "stream_enriched",
     "stream_monitor",
     "stream_raw_text",

@@ -33,8 +33,8 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from guichet.functions.decode import flatten_ticket
-from guichet.functions.enrich import enrich_tickets, enrich_tickets_compact
-from guichet.operators.reports import tickets_by_type
+from guichet.functions.enrich import decode_with_payload, enrich_tickets, enrich_tickets_compact
+from guichet.operators.reports import decode_quality_report, tickets_by_type
 from guichet.sinks.jdbc import JdbcConnection, jdbc_append
 from guichet.sources.paths import finished_table
 from guichet.sources.topic import Topic, topic_stream
@@ -269,6 +269,21 @@ def stream_count_by_type(
     return start_complete(running_count_by_type(messages), checkpoint, path, trigger, state_partitions=state_partitions)
 
 
+def running_decode_quality(messages: DataFrame) -> DataFrame:
+    """Messages per decode outcome since the first start; state is five counts."""
+    return decode_quality_report(decode_with_payload(messages))
+
+
+def stream_decode_quality(
+    messages: DataFrame, checkpoint: str, path: str | None = None, trigger: dict | None = None
+) -> StreamingQuery:
+    """Watch producers live: running counts of null, undecodable and badly dated messages.
+
+    The whole five-row table is emitted every batch, to ``path`` or the console.
+    """
+    return start_complete(running_decode_quality(messages), checkpoint, path, trigger)
+
+
 def stream_monitor(
     messages: DataFrame,
     rows_path: str | None,

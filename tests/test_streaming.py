@@ -233,3 +233,19 @@ def test_database_stream_skips_empty_batches_and_raises_on_failed_writes(spark,
     with pytest.raises(Exception):
         query = streams.stream_to_jdbc(topic_replay(spark, topic), conn, f"{workdir}/cp-rows", trigger=AVAILABLE_NOW)
         streams.await_queries([query])
+
+
+def test_decode_quality_stream_continues_across_restarts(spark, workdir):
+    from tests.fixtures import DIRTY_PAYLOADS, envelope_rows
+
+    topic_dir = os.path.join(workdir, "topic")
+    topic = Topic.files(TOPIC, topic_dir)
+    write_topic_part(spark, envelope_rows(DIRTY_PAYLOADS, first_offset=0), f"{topic_dir}/a")
+    for index in range(2):
+        query = streams.stream_decode_quality(topic_replay(spark, topic), f"{workdir}/cp", f"{workdir}/quality", trigger=AVAILABLE_NOW)
+        streams.await_queries([query])
+        if index == 0:
+            write_topic_part(spark, envelope_rows(DIRTY_PAYLOADS[:3], first_offset=100), f"{topic_dir}/b")
+    table = streams.read_complete_table(spark, f"{workdir}/quality", "category string, nb_messages bigint")
+    got = {r.category: r.nb_messages for r in table.collect()}
+    assert got == {"null_payload": 1, "undecoded": 3, "no_created_at": 0, "bad_created_at": 2, "ok": 7}
