@@ -90,6 +90,11 @@ def _parser() -> argparse.ArgumentParser:
     raw.add_argument("--checkpoint", required=True)
     raw.add_argument("--positions", help="first-start positions of a file-backed topic (default: beside the checkpoint)")
 
+    quality = with_stream(with_topic(commands.add_parser("watch-quality", help="running decode quality of new messages")))
+    quality.add_argument("--checkpoint", required=True)
+    quality.add_argument("--out", help="folder of complete tables; the console when absent")
+    quality.add_argument("--positions", help="first-start positions of a file-backed topic (default: beside the checkpoint)")
+
     replay = with_topic(commands.add_parser("replay", help="whole backlog, then new messages, as enriched rows"))
     replay.add_argument("--checkpoint", required=True)
     replay.add_argument("--out", required=True)
@@ -126,6 +131,9 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     elif command == "raw-text":
         messages = topic_stream(spark, _topic(args), _positions(args), _start_offsets(spark, args), not args.tolerate_data_loss)
         streams.await_queries([streams.stream_raw_text(messages, args.checkpoint, trigger=_trigger(args))])
+    elif command == "watch-quality":
+        messages = topic_stream(spark, _topic(args), _positions(args), _start_offsets(spark, args), not args.tolerate_data_loss)
+        streams.await_queries([streams.stream_decode_quality(messages, args.checkpoint, args.out, _trigger(args))])
     elif command == "replay":
         query = streams.stream_enriched(topic_replay(spark, _topic(args)), args.checkpoint, args.out, trigger=_trigger(args))
         streams.await_queries([query])

@@ -56,3 +56,17 @@ def test_type_report_and_publish(spark, workdir, topic_dir, tables_root, capsys)
     assert main(["publish", "--export", archive, "--topic-path", target], spark=spark) == 0
     rows = spark.read.parquet(archive).count()
     assert f"published {rows} messages" in capsys.readouterr().out
+
+
+def test_watch_quality_writes_complete_tables(spark, workdir, topic_dir):
+    out = os.path.join(workdir, "quality")
+    args = ["watch-quality", "--topic-path", topic_dir, "--checkpoint", os.path.join(workdir, "cp"), "--out", out,
+            "--available-now", "--start-offsets", _positions_table(spark, workdir)]
+    assert main(args, spark=spark) == 0
+    assert any(name.startswith("batch-") for name in os.listdir(out))
+
+
+def _positions_table(spark, workdir):
+    path = os.path.join(workdir, "start")
+    spark.createDataFrame([("client_tickets", 0, 0)], "topic string, partition int, start_offset bigint").write.parquet(path)
+    return path
