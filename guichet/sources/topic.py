@@ -119,9 +119,9 @@ def topic_snapshot(
     ``min_partitions`` tasks (default: the cluster's default parallelism).
     Kafka splits large partitions itself (``minPartitions``). A file-backed
     topic whose files give fewer useful splits (few files, or large files
-    of one row group) is spread by a hash of ``(partition, offset)``, which
-    is deterministic when a task is retried; a topic with enough splits is
-    left as it is, with no shuffle (see ``enough_splits``).
+    of one row group) is spread round-robin, evenly and the same on retry
+    (see ``_spread``); a topic with enough splits is left as it is, with no
+    shuffle (see ``enough_splits``).
     """
     wanted = _wanted(spark, min_partitions)
     if topic.is_kafka:
@@ -132,8 +132,14 @@ def topic_snapshot(
 
 
 def _spread(messages: DataFrame, partitions: int) -> DataFrame:
-    """Hash-spread messages by ``(partition, offset)``: even, and the same on retry."""
-    return messages.repartition(partitions, "partition", "offset")
+    """Spread messages round-robin over ``partitions`` tasks.
+
+    Round-robin is even whatever the keys: a hash of ``(partition, offset)``
+    would put every published message of a file-backed topic (no partition,
+    no offset) into one task. Spark sorts each input split before dealing it
+    out, so a retried task receives the same rows.
+    """
+    return messages.repartition(partitions)
 
 
 def _wanted(spark: SparkSession, min_partitions: int | None) -> int:
@@ -220,8 +226,7 @@ def topic_stream(
     Each micro-batch is decoded in at least ``min_partitions`` tasks
     (default: the cluster's default parallelism): Kafka splits its offset
     ranges itself; a file-backed topic whose files, as listed at start, give
-    fewer splits is spread by a hash of ``(partition, offset)`` after the
-    start-position filter.
+    fewer splits is spread round-robin after the start-position filter.
     """
     wanted = _wanted(spark, min_partitions)
     if topic.is_kafka:

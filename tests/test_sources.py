@@ -133,3 +133,17 @@ def test_finished_table_with_and_without_markers(spark, workdir):
         assert not finished_table(spark, os.path.join(workdir, "empty"))
     finally:
         conf.setBoolean("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+
+
+def test_published_messages_are_spread_evenly(spark, tables_root, workdir):
+    from pyspark.sql import functions as F
+
+    from guichet.sinks.topic import publish_batch
+
+    archive = spark.read.parquet(os.path.join(tables_root, "odd", "ticket_archive.parquet"))
+    target = Topic.files(TOPIC, os.path.join(workdir, "published"))
+    publish_batch(spark, archive, target)
+    snapshot = topic_snapshot(spark, target, min_partitions=4)
+    sizes = [r["n"] for r in snapshot.groupBy(F.spark_partition_id().alias("p")).agg(F.count(F.lit(1)).alias("n")).collect()]
+    assert len(sizes) == 4 and max(sizes) - min(sizes) <= 1
+    assert sum(sizes) == archive.count()
