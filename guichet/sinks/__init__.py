@@ -2,7 +2,7 @@
 
 from guichet.sinks.files import export_csv, export_jsonl, export_parquet
 from guichet.sinks.jdbc import JdbcConnection, jdbc_append, jdbc_overwrite, read_jdbc_table
-from guichet.sinks.topic import publish_batch, publish_stream, topic_records
+from guichet.sinks.topic import publish_batch, publish_stream, topic_publish, topic_records
 
 __all__ = [
     "JdbcConnection",
@@ -14,5 +14,6 @@ __all__ = [
     "publish_batch",
     "publish_stream",
     "read_jdbc_table",
+    "topic_publish",
     "topic_records",
 ]

@@ -89,3 +89,19 @@ def publish_stream(tickets: DataFrame, topic: Topic, checkpoint: str, trigger: d
     if trigger:
         writer = writer.trigger(**trigger)
     return writer.start()
+
+
+def topic_publish(
+    tickets: DataFrame, topic: Topic, checkpoint: str | None = None, trigger: dict | None = None
+) -> DataFrame | StreamingQuery:
+    """Publish ticket rows as keyless JSON messages, from a batch or a stream.
+
+    A batch DataFrame is sent at once and the messages added are returned
+    (``publish_batch``); a streaming one starts a query on ``checkpoint``
+    and returns it (``publish_stream``).
+    """
+    if tickets.isStreaming:
+        if checkpoint is None:
+            raise ValueError("publishing a stream needs a checkpoint")
+        return publish_stream(tickets, topic, checkpoint, trigger)
+    return publish_batch(tickets.sparkSession, tickets, topic)

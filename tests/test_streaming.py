@@ -249,3 +249,26 @@ def test_decode_quality_stream_continues_across_restarts(spark, workdir):
     table = streams.read_complete_table(spark, f"{workdir}/quality", "category string, nb_messages bigint")
     got = {r.category: r.nb_messages for r in table.collect()}
     assert got == {"null_payload": 1, "undecoded": 3, "no_created_at": 0, "bad_created_at": 2, "ok": 7}
+
+
+def test_topic_publish_takes_a_batch_or_a_stream(spark, workdir):
+    from guichet.sinks.topic import topic_publish
+
+    source_dir = os.path.join(workdir, "source")
+    write_topic_part(spark, _part(0, 5), f"{source_dir}/a")
+    source = Topic.files(TOPIC, source_dir)
+    target = Topic.files(TOPIC, os.path.join(workdir, "published"))
+    sent = topic_publish(decode.flatten_ticket(topic_snapshot_of(spark, source)), target)
+    assert sent.count() == 5
+    query = topic_publish(decode.flatten_ticket(topic_replay(spark, source)), target, f"{workdir}/cp", AVAILABLE_NOW)
+    streams.await_queries([query])
+    with pytest.raises(ValueError):
+        topic_publish(decode.flatten_ticket(topic_replay(spark, source)), target)
+    published = decode.flatten_ticket(spark.read.option("recursiveFileLookup", "true").parquet(target.path))
+    assert sorted(r.ticket_id for r in published.collect()) == sorted(list(range(5)) * 2)
+
+
+def topic_snapshot_of(spark, topic):
+    from guichet.sources.topic import topic_snapshot
+
+    return topic_snapshot(spark, topic)
