@@ -26,7 +26,7 @@ from guichet.functions.schema import ENRICHED_SCHEMA, ENVELOPE_SCHEMA, report_sc
 from guichet.operators import reports
 from guichet.plans import batch
 from guichet.sinks import files as file_sinks
-from guichet.sinks.topic import publish_batch
+from guichet.sinks.topic import topic_publish as publish_rows
 from guichet.sources import files as file_sources
 from guichet.sources import topic as topic_sources
 from guichet.sources.paths import scratch_dir
@@ -310,7 +310,7 @@ def jsonl_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
 def topic_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish every archived ticket to a new file-backed topic; return what was added."""
     target = Topic.files(TOPIC_NAME, scratch_dir(spark, "topic_publish"))
-    return publish_batch(spark, TicketTables(spark, tables_dir).archive(), target)
+    return publish_rows(TicketTables(spark, tables_dir).archive(), target)
 
 
 # Streams
