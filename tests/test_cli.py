@@ -70,3 +70,13 @@ def _positions_table(spark, workdir):
     path = os.path.join(workdir, "start")
     spark.createDataFrame([("client_tickets", 0, 0)], "topic string, partition int, start_offset bigint").write.parquet(path)
     return path
+
+
+def test_stream_to_jdbc_fails_loudly_without_a_database(spark, workdir, topic_dir, monkeypatch):
+    # A made-up connection: no driver accepts this URL, so nothing is contacted.
+    monkeypatch.setenv("SUPPORT_DB_TEST_PASSWORD", "not-a-secret")
+    args = ["stream-to-jdbc", "--topic-path", topic_dir, "--checkpoint", os.path.join(workdir, "cp"),
+            "--url", "jdbc:nodriver:support", "--user", "writer", "--password-env", "SUPPORT_DB_TEST_PASSWORD",
+            "--available-now", "--start-offsets", _positions_table(spark, workdir)]
+    with pytest.raises(Exception):
+        main(args, spark=spark)
