@@ -151,3 +151,19 @@ def test_report_laws(spark, batch, copies):
     every = sorted(((r.client_id, r.nb_tickets) for r in reports.tickets_by_client(enriched).collect()),
                    key=lambda p: (-p[1], p[0] is None, p[0] or 0))
     assert top == every[:10]
+
+
+def test_parse_ticket_json_on_every_message_of_the_odd_tables(spark, tables_root):
+    import os
+
+    from guichet.plans import table_jobs
+
+    base = os.path.join(tables_root, "odd")
+    payloads = [None if r.value is None else bytes(r.value).decode("utf-8") for r in
+                table_jobs.TicketTables(spark, base).snapshot().select("offset", "partition", "value").orderBy("partition", "offset").collect()]
+    snapshot = table_jobs.TicketTables(spark, base).snapshot().orderBy("partition", "offset")
+    rows = decode.parse_ticket_json(snapshot).collect()
+    assert len(rows) == len(payloads)
+    for payload, row in zip(payloads, rows):
+        got = (None,) * 6 if row.data is None else tuple(row.data)
+        assert got == python_decode(payload), payload
