@@ -85,6 +85,7 @@ def _parser() -> argparse.ArgumentParser:
 
     monitor = with_stream(with_topic(commands.add_parser("monitor", help="enriched rows and running count by type")))
     monitor.add_argument("--base", required=True)
+    monitor.add_argument("--console", action="store_true", help="show rows and counts on the console")
 
     raw = with_stream(with_topic(commands.add_parser("raw-text", help="each new payload as text, on the console")))
     raw.add_argument("--checkpoint", required=True)
@@ -125,7 +126,13 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
         batch.report_from_parquet(spark, args.export, args.out).show(truncate=False)
     elif command == "monitor":
         running = streams.start_ticket_monitor(
-            spark, _topic(args), args.base, _start_offsets(spark, args), _trigger(args), not args.tolerate_data_loss
+            spark,
+            _topic(args),
+            args.base,
+            _start_offsets(spark, args),
+            _trigger(args),
+            not args.tolerate_data_loss,
+            console=args.console,
         )
         streams.await_queries(running)
     elif command == "raw-text":

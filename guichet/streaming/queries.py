@@ -314,6 +314,7 @@ def start_ticket_monitor(
     trigger: dict | None = None,
     fail_on_data_loss: bool = True,
     max_files_per_trigger: int | None = None,
+    console: bool = False,
 ) -> list[StreamingQuery]:
     """Start, or resume after a stop, the enriched-row and running-count streams.
 
@@ -321,7 +322,10 @@ def start_ticket_monitor(
     positions of a file-backed topic), ``checkpoints/``, ``enriched/`` and
     ``counts/``. Calling it again on the same ``base`` continues from the
     saved offsets and counts: nothing before the first-start position is
-    read, and no message is lost or repeated in the enriched rows.
+    read, and no message is lost or repeated in the enriched rows. With
+    ``console``, both go to the console instead (20 untruncated enriched
+    rows and the whole count table per batch); only the positions and
+    checkpoints are kept under ``base``.
     """
     messages = topic_stream(
         spark,
@@ -331,6 +335,8 @@ def start_ticket_monitor(
         fail_on_data_loss=fail_on_data_loss,
         max_files_per_trigger=max_files_per_trigger,
     )
+    if console:
+        return stream_monitor(messages, None, None, f"{base}/checkpoints", trigger, rows_format="console")
     return stream_monitor(messages, f"{base}/enriched", f"{base}/counts", f"{base}/checkpoints", trigger)
 
 

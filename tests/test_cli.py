@@ -80,3 +80,13 @@ def test_stream_to_jdbc_fails_loudly_without_a_database(spark, workdir, topic_di
             "--available-now", "--start-offsets", _positions_table(spark, workdir)]
     with pytest.raises(Exception):
         main(args, spark=spark)
+
+
+def test_monitor_on_the_console(spark, workdir, topic_dir):
+    base = os.path.join(workdir, "console")
+    args = ["monitor", "--topic-path", topic_dir, "--base", base, "--available-now", "--console",
+            "--start-offsets", _positions_table(spark, workdir)]
+    assert main(args, spark=spark) == 0
+    assert not os.path.exists(os.path.join(base, "enriched"))
+    assert sorted(os.listdir(os.path.join(base, "checkpoints"))) == ["count_by_type", "enriched"]
+    assert os.path.exists(os.path.join(base, "checkpoints", "enriched", "commits", "0"))
