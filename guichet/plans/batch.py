@@ -134,13 +134,16 @@ def archive_to_csv(spark: SparkSession, path: str, target: str) -> DataFrame:
 def report_from_parquet(spark: SparkSession, path: str, out: str, k: int = DEFAULT_TOP_K) -> DataFrame:
     """Recompute the five reports from a Parquet export and convert it to CSV.
 
-    A missing export is an error. Outputs go under ``analyses/post_python``.
-    Returns the reports stacked as ``report, key, nb_tickets``.
+    A missing export is an error. Outputs go under ``analyses/post_python``;
+    the CSV conversion runs alongside the report writes. Returns the reports
+    stacked as ``report, key, nb_tickets``.
     """
     stored = parquet_scan(spark, path)
     reports = reports_from_export(stored, k)
-    _write_reports(reports, out, POST_ANALYSIS_OUTPUTS)
-    export_csv(stored, f"{out}/{POST_ANALYSIS_OUTPUTS['tickets_csv']}")
+    with ThreadPoolExecutor(max_workers=1) as pool:
+        conversion = pool.submit(export_csv, stored, f"{out}/{POST_ANALYSIS_OUTPUTS['tickets_csv']}")
+        _write_reports(reports, out, POST_ANALYSIS_OUTPUTS)
+        conversion.result()
     return stack_reports(reports)
 
 
