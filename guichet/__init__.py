@@ -12,3 +12,19 @@ Importing the package starts nothing: every function takes the caller's
 """
 
 __version__ = "0.1.0"
+
+from guichet.plans.batch import batch_report, report_from_parquet
+from guichet.sources.topic import Topic, topic_replay, topic_snapshot, topic_stream
+from guichet.streaming.queries import await_queries, monitor_counts, start_ticket_monitor
+
+__all__ = [
+    "Topic",
+    "await_queries",
+    "batch_report",
+    "monitor_counts",
+    "report_from_parquet",
+    "start_ticket_monitor",
+    "topic_replay",
+    "topic_snapshot",
+    "topic_stream",
+]
