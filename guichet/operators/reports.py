@@ -197,6 +197,7 @@ def stack_reports(reports: Mapping[str, DataFrame], names: tuple[str, ...] = REP
 
 
 def _stacked_counts(labels: DataFrame, column: str, names: tuple[str, ...], out: str) -> DataFrame:
+    """Rows per label for every one of ``names``, zero included, from one global aggregation."""
     totals = labels.agg(*[F.count(F.when(F.col(column) == name, 1)).alias(name) for name in names])
     stack_args = [F.lit(len(names))]
     for name in names:
