@@ -51,7 +51,8 @@ class Topic:
     def files(cls, name: str, path: str, file_pattern: str | None = None, format: str = "parquet", **options: str) -> Topic:
         """A file-backed topic: envelope files under ``path`` (subfolders included).
 
-        ``file_pattern`` keeps only files whose name matches the glob.
+        ``file_pattern`` keeps only files whose name matches the glob. A
+        ``path`` naming a single file is read as its folder and that name.
         """
         return cls(name=name, format=format, path=path, file_pattern=file_pattern, options=dict(options))
 
@@ -100,6 +101,22 @@ def _file_reader(reader, topic: Topic, **extra: str):
     return reader.options(**topic.options).options(**extra)
 
 
+def _resolved(spark: SparkSession, topic: Topic) -> Topic:
+    """A file-backed topic given as one file becomes its folder and that file's name.
+
+    Spark's streaming file source reads folders only; the batch reader then
+    sees exactly the same files.
+    """
+    if topic.is_kafka or topic.path is None:
+        return topic
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(topic.path)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.isFile(path):
+        return topic
+    return Topic(topic.name, topic.format, path.getParent().toString(), path.getName(), dict(topic.options))
+
+
 def _this_topic(messages: DataFrame, topic: Topic) -> DataFrame:
     return messages.where(F.col("topic") == F.lit(topic.name)).select(*ENVELOPE_COLUMNS)
 
@@ -124,6 +141,7 @@ def topic_snapshot(
     shuffle (see ``enough_splits``).
     """
     wanted = _wanted(spark, min_partitions)
+    topic = _resolved(spark, topic)
     if topic.is_kafka:
         end = end_timestamp_ms if end_timestamp_ms is not None else int(time.time() * 1000)
         return spark.read.format("kafka").options(**kafka_snapshot_options(topic, end, wanted)).load()
@@ -148,6 +166,7 @@ def _wanted(spark: SparkSession, min_partitions: int | None) -> int:
 
 def _file_topic_is_coarse(spark: SparkSession, topic: Topic, wanted: int) -> bool:
     """Whether the files of the topic, as listed now, give fewer useful splits than wanted."""
+    topic = _resolved(spark, topic)
     return not enough_splits(spark, topic.path, topic.file_pattern, wanted)
 
 
@@ -241,6 +260,7 @@ def topic_stream(
 
 
 def _file_stream(spark: SparkSession, topic: Topic, fail_on_data_loss: bool, max_files_per_trigger: int | None) -> DataFrame:
+    topic = _resolved(spark, topic)
     extra = {"ignoreMissingFiles": str(not fail_on_data_loss).lower()}
     if max_files_per_trigger is not None:
         extra["maxFilesPerTrigger"] = str(max_files_per_trigger)

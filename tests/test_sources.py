@@ -147,3 +147,16 @@ def test_published_messages_are_spread_evenly(spark, tables_root, workdir):
     sizes = [r["n"] for r in snapshot.groupBy(F.spark_partition_id().alias("p")).agg(F.count(F.lit(1)).alias("n")).collect()]
     assert len(sizes) == 4 and max(sizes) - min(sizes) <= 1
     assert sum(sizes) == archive.count()
+
+
+def test_a_topic_given_as_one_file(spark, tables_root, workdir):
+    from guichet.sources.topic import topic_replay
+    from guichet.streaming import queries as streams
+
+    table = os.path.join(tables_root, "sf0.001", "ticket_topic.parquet")
+    topic = Topic.files(TOPIC, table)
+    rows = spark.read.parquet(table).count()
+    assert topic_snapshot(spark, topic).count() == rows
+    query = streams.start_append(topic_replay(spark, topic), f"{workdir}/cp", f"{workdir}/out", trigger={"availableNow": True})
+    streams.await_queries([query])
+    assert spark.read.parquet(f"{workdir}/out").count() == rows
