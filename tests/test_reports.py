@@ -152,3 +152,19 @@ def test_a_client_with_a_third_of_all_tickets(spark):
     assert sum(r.nb_tickets for r in by_team_day.collect()) == len(rows)
     plan = reports.tickets_by_client(enriched)._jdf.queryExecution().executedPlan().toString()
     assert "partial_count" in plan
+
+
+def test_stacked_reports_have_text_keys(spark):
+    import datetime as dt
+
+    import pytest
+
+    by_day = spark.createDataFrame([(dt.date(2026, 3, 20), 2), (None, 1)], "jour date, nb_tickets bigint")
+    top = spark.createDataFrame([(1000, 5)], "client_id int, nb_tickets bigint")
+    stacked = reports.stack_reports({"tickets_by_day": by_day, "top_clients": top}, names=("tickets_by_day", "top_clients"))
+    assert stacked.columns == ["report", "key", "nb_tickets"]
+    assert sorted(map(tuple, stacked.collect()), key=str) == sorted(
+        [("tickets_by_day", "2026-03-20", 2), ("tickets_by_day", None, 1), ("top_clients", "1000", 5)], key=str
+    )
+    with pytest.raises(ValueError):
+        reports.stack_reports({}, names=())
