@@ -9,7 +9,8 @@ import tempfile
 import pytest
 from pyspark.sql import SparkSession
 
-sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
+ROOT = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+sys.path.insert(0, ROOT)
 
 
 @pytest.fixture(scope="session")
@@ -25,6 +26,7 @@ def spark() -> SparkSession:
     )
     session.sparkContext.setLogLevel("ERROR")
     context = session.sparkContext
+    context.environment["PYTHONPATH"] = ROOT
     if not (context.getConf().get("spark.checkpoint.dir", None) or context.getCheckpointDir()):
         context.setCheckpointDir(tempfile.mkdtemp(prefix="guichet-test-checkpoints-"))
     yield session
