@@ -90,7 +90,7 @@ def without_repeated_chunks(documents: DataFrame, id_col: str = "doc_id", text_c
     )
     own = [c for c in documents.columns if c.lower() not in ("n_lines", "n_removed_lines", "removed")]
     same = F.col(id_col).eqNullSafe(F.col("_id")) & (F.xxhash64(text_col) == F.col("_hash"))
-    joined = documents.select(*own).join(removals, same, "left")
+    joined = documents.select(*own).join(removals.hint("shuffle_hash"), same, "left")
     lines = F.split(text_col, "\n")
     inside = lambda i: F.exists("removed", lambda r: (r["first"] <= i) & (i < r["after"]))
     kept = F.array_join(F.filter(lines, lambda line, i: ~inside(i)), "\n")
