@@ -113,7 +113,7 @@ def cross_entropy_difference(documents: DataFrame, targets: DataFrame, id_col: s
     folded = np.bincount(_LOWER, weights=frequency, minlength=256)
     symbols = vocabulary(folded)
 
-    marked = documents.join(chosen, F.col(id_col) == F.col("_id"), "left").select(text, "chosen")
+    marked = documents.join(chosen.hint("shuffle_hash"), F.col(id_col) == F.col("_id"), "left").select(text, "chosen")
     cells = SYMBOLS**ORDER
     counts = _collected(_sums(marked, cells, lambda texts: (code for _, code in codes(texts, symbols))), cells)
     background, target = counts.reshape((2, -1, SYMBOLS))[:, :, 1:].sum(axis=(1, 2))
