@@ -49,6 +49,10 @@ def _positions(args: argparse.Namespace) -> str:
     return args.positions or f"{args.checkpoint.rstrip('/')}-start_offsets"
 
 
+def _bounds(args: argparse.Namespace) -> dict[str, int | None]:
+    return {"max_offsets_per_trigger": args.max_offsets, "max_files_per_trigger": args.max_files}
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="guichet", description="Support-ticket analytics on Spark.")
     commands = parser.add_subparsers(dest="command", required=True)
@@ -64,6 +68,11 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("--start-offsets", help="Parquet table of topic, partition, start_offset")
         command.add_argument("--available-now", action="store_true", help="process what is there, then stop")
         command.add_argument("--tolerate-data-loss", action="store_true")
+        return with_bounds(command)
+
+    def with_bounds(command: argparse.ArgumentParser) -> argparse.ArgumentParser:
+        command.add_argument("--max-offsets", type=int, help="messages of a Kafka topic in one micro-batch")
+        command.add_argument("--max-files", type=int, help="files of a file-backed topic in one micro-batch")
         return command
 
     def with_database(command: argparse.ArgumentParser) -> argparse.ArgumentParser:
@@ -96,7 +105,7 @@ def _parser() -> argparse.ArgumentParser:
     quality.add_argument("--out", help="folder of complete tables; the console when absent")
     quality.add_argument("--positions", help="first-start positions of a file-backed topic (default: beside the checkpoint)")
 
-    replay = with_topic(commands.add_parser("replay", help="whole backlog, then new messages, as enriched rows"))
+    replay = with_bounds(with_topic(commands.add_parser("replay", help="whole backlog, then new messages, as enriched rows")))
     replay.add_argument("--checkpoint", required=True)
     replay.add_argument("--out", required=True)
     replay.add_argument("--available-now", action="store_true")
@@ -133,19 +142,20 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
             _trigger(args),
             not args.tolerate_data_loss,
             console=args.console,
+            **_bounds(args),
         )
         streams.await_queries(running)
     elif command == "raw-text":
-        messages = topic_stream(spark, _topic(args), _positions(args), _start_offsets(spark, args), not args.tolerate_data_loss)
+        messages = topic_stream(spark, _topic(args), _positions(args), _start_offsets(spark, args), not args.tolerate_data_loss, **_bounds(args))
         streams.await_queries([streams.stream_raw_text(messages, args.checkpoint, trigger=_trigger(args))])
     elif command == "watch-quality":
-        messages = topic_stream(spark, _topic(args), _positions(args), _start_offsets(spark, args), not args.tolerate_data_loss)
+        messages = topic_stream(spark, _topic(args), _positions(args), _start_offsets(spark, args), not args.tolerate_data_loss, **_bounds(args))
         streams.await_queries([streams.stream_decode_quality(messages, args.checkpoint, args.out, _trigger(args))])
     elif command == "replay":
-        query = streams.stream_enriched(topic_replay(spark, _topic(args)), args.checkpoint, args.out, trigger=_trigger(args))
+        query = streams.stream_enriched(topic_replay(spark, _topic(args), **_bounds(args)), args.checkpoint, args.out, trigger=_trigger(args))
         streams.await_queries([query])
     elif command == "stream-to-jdbc":
-        messages = topic_stream(spark, _topic(args), _positions(args), _start_offsets(spark, args), not args.tolerate_data_loss)
+        messages = topic_stream(spark, _topic(args), _positions(args), _start_offsets(spark, args), not args.tolerate_data_loss, **_bounds(args))
         query = streams.stream_to_jdbc(messages, _connection(args), args.checkpoint, args.table, trigger=_trigger(args))
         streams.await_queries([query])
     elif command == "batch-to-jdbc":

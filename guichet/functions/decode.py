@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 
 from guichet.functions.schema import TICKET_FIELDS, TICKET_SCHEMA
 
+# How the text of a JSON object begins and ends.
+_OBJECT_START, _OBJECT_END = r'^\s*\{\s*["}]', r"\}\s*\z"
+
 
 def payload_text(value: Column) -> Column:
     """The payload bytes read as UTF-8 text, unchanged; null stays null."""
@@ -26,9 +29,11 @@ def ticket_struct(text: Column) -> Column:
     JSON object gives a struct of six nulls; null or blank text gives null.
     The default PERMISSIVE mode never raises: a field of the wrong type
     becomes null while its siblings are kept. No options are passed, so
-    Catalyst can narrow the parse to the fields a query actually uses.
+    Catalyst can narrow the parse to the fields a query actually uses; the
+    parser alone would accept single-quoted names and text after the object.
     """
-    return F.from_json(text, TICKET_SCHEMA)
+    is_object = text.rlike(_OBJECT_START) & text.rlike(_OBJECT_END)
+    return F.from_json(F.when(text.rlike(r"^\s*\{") & ~is_object, F.lit("{}")).otherwise(text), TICKET_SCHEMA)
 
 
 def payload_to_text(df: DataFrame, value: str = "value") -> DataFrame:

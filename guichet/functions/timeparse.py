@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 
 # Accepted shape of created_at, with groups: date, hours and minutes, seconds
 # with their fraction, zone. A zone may only follow a time.
-ISO_DATE_TIME = r"^(\d{4}-\d{2}-\d{2})(?:[T ](\d{2}:\d{2})(:\d{2}(?:\.\d{1,6})?)?(Z|[+-]\d{2}:\d{2})?)?$"
+ISO_DATE_TIME = r"^(\d{4}-\d{2}-\d{2})(?:[T ](\d{2}:\d{2})(:\d{2}(?:\.\d{1,6})?)?(Z|[+-]\d{2}:\d{2})?)?\z"
 # The producers' usual form: a full time with seconds and no zone.
-_ZONELESS_WITH_SECONDS = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,6})?$"
+_ZONELESS_WITH_SECONDS = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,6})?\z"
 _MICROS_PER_DAY = 86_400_000_000
 
 
@@ -50,8 +50,9 @@ def created_at_timestamp(text: Column) -> Column:
 
 def utc_date(ts: Column) -> Column:
     """UTC calendar date of a timestamp, whatever the session time zone."""
-    days = F.floor(F.unix_micros(ts) / F.lit(_MICROS_PER_DAY)).cast("int")
-    return F.date_from_unix_date(days)
+    micros, day = F.unix_micros(ts), F.lit(_MICROS_PER_DAY)
+    # Whole numbers throughout: a double would round far-future times up to the next day.
+    return F.date_from_unix_date(F.call_function("div", micros - F.pmod(micros, day), day).cast("int"))
 
 
 def parse_created_at(df: DataFrame, out: str = "created_at_ts", text: str = "created_at") -> DataFrame:

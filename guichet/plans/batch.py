@@ -39,6 +39,7 @@ from guichet.operators.reports import (
 )
 from guichet.sinks.files import export_csv, export_jsonl, export_parquet
 from guichet.sinks.jdbc import JdbcConnection, jdbc_overwrite, read_jdbc_table
+from guichet.sources.paths import scratch_dir
 from guichet.sources.files import csv_scan, parquet_scan
 
 # Folder of each output of the main job, relative to its base folder.
@@ -102,7 +103,8 @@ def batch_report(snapshot: DataFrame, out: str, k: int = DEFAULT_TOP_K, show: bo
         ticket_preview(stored, DEFAULT_PREVIEW_ROWS)
     reports = reports_from_export(stored, k)
     if show:
-        reports["tickets_by_type"].show(truncate=False)
+        by_type = reports["tickets_by_type"]
+        by_type.show(by_type.count(), truncate=False)
     _write_reports(reports, out, BATCH_OUTPUTS)
     return stack_reports(reports)
 
@@ -111,16 +113,15 @@ def batch_type_report(snapshot: DataFrame, show: bool = True) -> DataFrame:
     """The short batch job: preview twenty enriched tickets, count by type.
 
     The snapshot's end is fixed when it is created, so the preview and the
-    count describe the same messages. Unless the snapshot had to be spread
-    (a file-backed topic of few files), the preview reads only the first
-    partitions it needs.
+    count describe the same messages. The preview reads only the first
+    partitions it needs; the count is made once and then shown and returned.
     """
     enriched = enrich_tickets(snapshot)
     if show:
         ticket_preview(enriched, DEFAULT_PREVIEW_ROWS)
-    by_type = tickets_by_type(enriched)
+    by_type = tickets_by_type(enriched).checkpoint(eager=True)
     if show:
-        by_type.show(truncate=False)
+        by_type.show(by_type.count(), truncate=False)
     return by_type
 
 
@@ -163,9 +164,12 @@ def report_from_enriched_export(snapshot: DataFrame, out: str, k: int = DEFAULT_
 def batch_to_jdbc(snapshot: DataFrame, conn: JdbcConnection) -> DataFrame:
     """Replace ``tickets_enriched_batch`` and ``tickets_by_type_batch``.
 
-    Returns ``tickets_by_type_batch`` read back.
+    Returns ``tickets_by_type_batch`` read back. The enriched tickets are
+    written to the shared folder first, so that both tables agree.
     """
-    enriched = enrich_tickets(snapshot)
+    staged = scratch_dir(snapshot.sparkSession, "tickets-for-database")
+    export_parquet(enrich_tickets(snapshot), staged)
+    enriched = snapshot.sparkSession.read.parquet(staged)
     jdbc_overwrite(enriched, conn, "tickets_enriched_batch")
     jdbc_overwrite(tickets_by_type(enriched), conn, "tickets_by_type_batch")
     return read_jdbc_table(snapshot.sparkSession, conn, "tickets_by_type_batch")

@@ -47,7 +47,7 @@ class TicketTables:
     @property
     def topic(self) -> Topic:
         """The topic ``client_tickets``, backed by ``ticket_topic.parquet``."""
-        return Topic.files(TOPIC_NAME, self.base, file_pattern="ticket_topic.parquet")
+        return Topic.files(TOPIC_NAME, f"{self.base}/ticket_topic.parquet")
 
     @property
     def archive_path(self) -> str:

@@ -1,9 +1,9 @@
 """Publishing ticket rows to a topic as keyless JSON messages.
 
-Kafka assigns partitions, offsets and send times itself. A file-backed topic
-has no broker, so its published messages carry no partition or offset; each
-publish (or each micro-batch of a stream) writes its own subfolder, which
-the topic readers pick up.
+Kafka assigns partitions, offsets and send times itself. In a file-backed
+topic, each task of a publish (or of a stream's micro-batch) fills a new topic
+partition with consecutive offsets from 0, and each publish writes its own
+subfolder, which the topic readers pick up.
 """
 
 from __future__ import annotations
@@ -18,7 +18,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from guichet.functions.encode import ticket_payload
 from guichet.functions.schema import ENVELOPE_SCHEMA
-from guichet.sources.topic import Topic
+from guichet.sources.paths import path_exists
+from guichet.sources.topic import Topic, topic_snapshot
 
 
 def kafka_sink_options(topic: Topic) -> dict[str, str]:
@@ -31,14 +32,23 @@ def topic_records(tickets: DataFrame) -> DataFrame:
     return tickets.select(F.lit(None).cast("binary").alias("key"), ticket_payload().cast("binary").alias("value"))
 
 
+def _next_partition(spark: SparkSession, topic: Topic) -> int:
+    """The first partition number that a file-backed topic does not use yet."""
+    if not path_exists(spark, topic.path):
+        return 0
+    last = topic_snapshot(spark, topic).agg(F.max("partition").alias("last")).first()["last"]
+    return 0 if last is None else last + 1
+
+
 def _envelope(records: DataFrame, topic: Topic) -> DataFrame:
+    first = _next_partition(records.sparkSession, topic)
     types = {f.name: f.dataType for f in ENVELOPE_SCHEMA.fields}
     return records.select(
         F.col("key"),
         F.col("value"),
         F.lit(topic.name).alias("topic"),
-        F.lit(None).cast(types["partition"]).alias("partition"),
-        F.lit(None).cast(types["offset"]).alias("offset"),
+        (F.spark_partition_id() + first).cast(types["partition"]).alias("partition"),
+        F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1)).cast(types["offset"]).alias("offset"),
         F.current_timestamp().alias("timestamp"),
         F.lit(0).alias("timestampType"),
     )

@@ -1,7 +1,7 @@
 """Readers: the ticket topic (batch snapshot, live stream, replay) and exported files."""
 
 from guichet.sources.files import csv_scan, jsonl_scan, parquet_scan
-from guichet.sources.paths import byte_size, enough_splits, finished_table, path_exists, scratch_dir, shared_dir
+from guichet.sources.paths import finished_table, path_exists, scratch_dir, shared_dir
 from guichet.sources.topic import (
     Topic,
     kafka_snapshot_options,
@@ -17,8 +17,6 @@ from guichet.sources.topic import (
 
 __all__ = [
     "Topic",
-    "byte_size",
-    "enough_splits",
     "finished_table",
     "csv_scan",
     "jsonl_scan",

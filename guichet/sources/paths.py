@@ -7,8 +7,6 @@ shared folder that the cluster names in ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
-import fnmatch
-import re
 import time
 import uuid
 
@@ -69,48 +67,3 @@ def scratch_dir(spark: SparkSession, label: str) -> str:
     """A new, unused folder name under the shared folder, for one run of a job."""
     stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime())
     return f"{shared_dir(spark)}/guichet/{label}-{stamp}-{uuid.uuid4().hex[:12]}"
-
-
-_SIZE = re.compile(r"^\s*(\d+)\s*([kmgtp]?)b?\s*$", re.IGNORECASE)
-_UNITS = {"": 1, "k": 1 << 10, "m": 1 << 20, "g": 1 << 30, "t": 1 << 40, "p": 1 << 50}
-
-
-def byte_size(text: str) -> int:
-    """A Spark size setting such as ``134217728b`` or ``128m`` in bytes."""
-    match = _SIZE.match(text)
-    if not match:
-        raise ValueError(f"not a size: {text!r}")
-    return int(match.group(1)) * _UNITS[match.group(2).lower()]
-
-
-def enough_splits(spark: SparkSession, path: str, file_pattern: str | None, wanted: int) -> bool:
-    """Whether the data files under ``path`` give at least ``wanted`` useful splits.
-
-    A Parquet file splits at its row groups, so a file counts for at least
-    one split and for one per ``spark.sql.files.maxPartitionBytes`` of its
-    size. The listing walks subfolders lazily and stops as soon as the
-    answer is known, so a folder of millions of files costs ``wanted``
-    entries; a pattern that names one file at the top of ``path`` is
-    checked with a single status call. Hidden files (``_`` or ``.``) are
-    skipped, as Spark skips them. The answer only decides whether to spread
-    a scan, never what it returns.
-    """
-    split_bytes = byte_size(spark.conf.get("spark.sql.files.maxPartitionBytes"))
-    fs, root = _hadoop_path(spark, path)
-    if not fs.exists(root):
-        return False
-    if file_pattern and not any(char in file_pattern for char in "*?[{"):
-        named = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(root, file_pattern)
-        if fs.isFile(named):
-            return max(1, fs.getFileStatus(named).getLen() // split_bytes) >= wanted
-    found = 0
-    files = fs.listFiles(root, True)
-    while files.hasNext():
-        status = files.next()
-        name = status.getPath().getName()
-        if name.startswith(("_", ".")) or (file_pattern and not fnmatch.fnmatch(name, file_pattern)):
-            continue
-        found += max(1, status.getLen() // split_bytes)
-        if found >= wanted:
-            return True
-    return False

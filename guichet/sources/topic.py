@@ -17,18 +17,22 @@ first offset.
 from __future__ import annotations
 
 import json
-import time
+from collections.abc import Iterable
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from guichet.functions.schema import ENVELOPE_SCHEMA
-from guichet.sources.paths import enough_splits, finished_table, path_exists
+from guichet.sources.paths import finished_table, path_exists
 
 # Position tables are broadcast to the scan when they have at most this many
 # rows (one row per topic partition); larger ones are joined by a shuffle.
 MAX_BROADCAST_POSITIONS = 100_000
+# A file stream forgets, and then ignores, files so much older than its newest one. Spark's week would drop
+# copied files that keep their times. The price is an entry in the driver's memory for every file read; a
+# topic's own ``maxFileAge`` option bounds it.
+MAX_FILE_AGE = "36500d"
 ENVELOPE_COLUMNS: tuple[str, ...] = tuple(f.name for f in ENVELOPE_SCHEMA.fields)
 
 
@@ -62,13 +66,34 @@ class Topic:
         return self.format == "kafka"
 
 
-def kafka_snapshot_options(topic: Topic, end_timestamp_ms: int, min_partitions: int) -> dict[str, str]:
-    """Options of Spark's Kafka source for a bounded read, earliest to a fixed end."""
+def kafka_end_offsets(spark: SparkSession, topic: Topic) -> dict[int, int]:
+    """Next offset of every partition of a Kafka topic now, asked once from the broker."""
+    jvm = spark.sparkContext._jvm
+    settings = jvm.java.util.HashMap()
+    for key, value in topic.options.items():
+        if key.startswith("kafka."):
+            settings.put(key.removeprefix("kafka."), value)
+    kafka = jvm.org.apache.kafka
+    admin = kafka.clients.admin.Admin.create(settings)
+    try:
+        names = jvm.java.util.Collections.singletonList(topic.name)
+        described = admin.describeTopics(names).allTopicNames().get().get(topic.name)
+        wanted = jvm.java.util.HashMap()
+        for partition in described.partitions():
+            wanted.put(kafka.common.TopicPartition(topic.name, partition.partition()), kafka.clients.admin.OffsetSpec.latest())
+        found = admin.listOffsets(wanted).all().get()
+        return {entry.getKey().partition(): entry.getValue().offset() for entry in found.entrySet()}
+    finally:
+        admin.close()
+
+
+def kafka_snapshot_options(topic: Topic, end_offsets: dict[int, int], min_partitions: int) -> dict[str, str]:
+    """Options of Spark's Kafka source for a bounded read, earliest to fixed end offsets."""
     return {
         **topic.options,
         "subscribe": topic.name,
         "startingOffsets": "earliest",
-        "endingTimestamp": str(end_timestamp_ms),
+        "endingOffsets": json.dumps({topic.name: {str(p): end for p, end in sorted(end_offsets.items())}}),
         "minPartitions": str(min_partitions),
     }
 
@@ -98,7 +123,7 @@ def _file_reader(reader, topic: Topic, **extra: str):
     reader = reader.format(topic.format).schema(ENVELOPE_SCHEMA).option("recursiveFileLookup", "true")
     if topic.file_pattern:
         reader = reader.option("pathGlobFilter", topic.file_pattern)
-    return reader.options(**topic.options).options(**extra)
+    return reader.options(**extra).options(**topic.options)
 
 
 def _resolved(spark: SparkSession, topic: Topic) -> Topic:
@@ -121,55 +146,41 @@ def _this_topic(messages: DataFrame, topic: Topic) -> DataFrame:
     return messages.where(F.col("topic") == F.lit(topic.name)).select(*ENVELOPE_COLUMNS)
 
 
-def topic_snapshot(
-    spark: SparkSession, topic: Topic, end_timestamp_ms: int | None = None, min_partitions: int | None = None
-) -> DataFrame:
+def topic_snapshot(spark: SparkSession, topic: Topic, min_partitions: int | None = None) -> DataFrame:
     """Every retained message, earliest to latest, envelope unchanged.
 
     The end is fixed once, when this is called, so every action on the
-    result sees the same messages while producers keep sending. For Kafka
-    the end is a send-time bound (``endingTimestamp``) resolved to the same
-    offsets by every action; for files it is the listing Spark takes when
-    the DataFrame is created.
-
-    Decoding is the costly step, so the snapshot is read in at least
-    ``min_partitions`` tasks (default: the cluster's default parallelism).
-    Kafka splits large partitions itself (``minPartitions``). A file-backed
-    topic whose files give fewer useful splits (few files, or large files
-    of one row group) is spread round-robin, evenly and the same on retry
-    (see ``_spread``); a topic with enough splits is left as it is, with no
-    shuffle (see ``enough_splits``).
+    result sees the same messages while producers keep sending: for Kafka
+    by the end offset of each partition, for files by the listing Spark
+    takes when the DataFrame is created.
+
+    Kafka's offset ranges are split into at least ``min_partitions`` tasks
+    (default: the cluster's default parallelism). A file-backed topic is
+    read as its files split, with no shuffle; only if ``min_partitions`` is
+    given is it spread round-robin, which helps where few large row groups
+    would leave most of a cluster idle.
     """
-    wanted = _wanted(spark, min_partitions)
     topic = _resolved(spark, topic)
     if topic.is_kafka:
-        end = end_timestamp_ms if end_timestamp_ms is not None else int(time.time() * 1000)
-        return spark.read.format("kafka").options(**kafka_snapshot_options(topic, end, wanted)).load()
+        options = kafka_snapshot_options(topic, kafka_end_offsets(spark, topic), _wanted(spark, min_partitions))
+        return spark.read.format("kafka").options(**options).load()
     messages = _this_topic(_file_reader(spark.read, topic).load(topic.path), topic)
-    return messages if enough_splits(spark, topic.path, topic.file_pattern, wanted) else _spread(messages, wanted)
+    return _spread(messages, min_partitions)
 
 
-def _spread(messages: DataFrame, partitions: int) -> DataFrame:
-    """Spread messages round-robin over ``partitions`` tasks.
+def _spread(messages: DataFrame, partitions: int | None) -> DataFrame:
+    """Spread messages round-robin over ``partitions`` tasks; unchanged without a number.
 
-    Round-robin is even whatever the keys: a hash of ``(partition, offset)``
-    would put every published message of a file-backed topic (no partition,
-    no offset) into one task. Spark sorts each input split before dealing it
+    Round-robin is even whatever the keys. Spark sorts each input split before dealing it
     out, so a retried task receives the same rows.
     """
-    return messages.repartition(partitions)
+    return messages.repartition(partitions) if partitions is not None else messages
 
 
 def _wanted(spark: SparkSession, min_partitions: int | None) -> int:
     return min_partitions if min_partitions is not None else spark.sparkContext.defaultParallelism
 
 
-def _file_topic_is_coarse(spark: SparkSession, topic: Topic, wanted: int) -> bool:
-    """Whether the files of the topic, as listed now, give fewer useful splits than wanted."""
-    topic = _resolved(spark, topic)
-    return not enough_splits(spark, topic.path, topic.file_pattern, wanted)
-
-
 def latest_offsets(messages: DataFrame) -> DataFrame:
     """``topic, partition, start_offset``: the next offset of every partition."""
     return messages.groupBy("topic", "partition").agg((F.max("offset") + F.lit(1)).alias("start_offset"))
@@ -192,7 +203,7 @@ def saved_start_offsets(
     if not finished_table(spark, positions_dir):
         if path_exists(spark, positions_dir):
             raise RuntimeError(f"unfinished start positions in {positions_dir}; check it before restarting")
-        positions = start_offsets if start_offsets is not None else latest_offsets(topic_snapshot(spark, topic, min_partitions=1))
+        positions = start_offsets if start_offsets is not None else latest_offsets(topic_snapshot(spark, topic))
         positions.select(
             F.col("topic").cast("string"), F.col("partition").cast("int"), F.col("start_offset").cast("bigint")
         ).write.mode("errorifexists").parquet(positions_dir)
@@ -215,12 +226,15 @@ def only_new_messages(messages: DataFrame, positions: DataFrame, max_broadcast_r
     return joined.where(keep).select(*ENVELOPE_COLUMNS)
 
 
-def kafka_start_json(topic: Topic, start_offsets: DataFrame, max_rows: int = MAX_BROADCAST_POSITIONS) -> str:
-    """``startingOffsets`` JSON of a start table (one row per partition, size checked)."""
-    rows = start_offsets.where(F.col("topic") == topic.name).select("partition", "start_offset").limit(max_rows + 1).collect()
-    if len(rows) > max_rows:
-        raise ValueError(f"more than {max_rows} partitions in the start positions of {topic.name}")
-    return json.dumps({topic.name: {str(r["partition"]): int(r["start_offset"]) for r in rows}})
+def kafka_start_json(topic: Topic, start_offsets: DataFrame, partitions: Iterable[int]) -> str:
+    """``startingOffsets`` JSON that names every partition of the topic.
+
+    A partition without a row in ``start_offsets`` is read from its earliest
+    offset (-2); rows of partitions that the topic lacks are left out.
+    """
+    known = start_offsets.where(F.col("topic") == topic.name).select("partition", "start_offset")
+    saved = {r["partition"]: int(r["start_offset"]) for r in known.toLocalIterator()}
+    return json.dumps({topic.name: {str(p): saved.get(p, -2) for p in sorted(partitions)}})
 
 
 def topic_stream(
@@ -242,26 +256,23 @@ def topic_stream(
     deleted from Kafka, or files listed but gone. With
     ``fail_on_data_loss=False`` the missing messages are simply absent.
 
-    Each micro-batch is decoded in at least ``min_partitions`` tasks
-    (default: the cluster's default parallelism): Kafka splits its offset
-    ranges itself; a file-backed topic whose files, as listed at start, give
-    fewer splits is spread round-robin after the start-position filter.
+    ``min_partitions`` works as in ``topic_snapshot``, for each micro-batch.
+    Files of any age are read (see ``MAX_FILE_AGE``).
     """
-    wanted = _wanted(spark, min_partitions)
     if topic.is_kafka:
-        start = "latest" if start_offsets is None else kafka_start_json(topic, start_offsets)
-        options = kafka_stream_options(topic, start, fail_on_data_loss, max_offsets_per_trigger, wanted)
+        start = "latest" if start_offsets is None else kafka_start_json(topic, start_offsets, kafka_end_offsets(spark, topic))
+        options = kafka_stream_options(topic, start, fail_on_data_loss, max_offsets_per_trigger, _wanted(spark, min_partitions))
         return spark.readStream.format("kafka").options(**options).load()
     if positions_dir is None:
         raise ValueError("a file-backed topic stream needs positions_dir beside its checkpoint")
     positions = saved_start_offsets(spark, topic, positions_dir, start_offsets)
     messages = only_new_messages(_file_stream(spark, topic, fail_on_data_loss, max_files_per_trigger), positions)
-    return _spread(messages, wanted) if _file_topic_is_coarse(spark, topic, wanted) else messages
+    return _spread(messages, min_partitions)
 
 
 def _file_stream(spark: SparkSession, topic: Topic, fail_on_data_loss: bool, max_files_per_trigger: int | None) -> DataFrame:
     topic = _resolved(spark, topic)
-    extra = {"ignoreMissingFiles": str(not fail_on_data_loss).lower()}
+    extra = {"ignoreMissingFiles": str(not fail_on_data_loss).lower(), "maxFileAge": MAX_FILE_AGE}
     if max_files_per_trigger is not None:
         extra["maxFilesPerTrigger"] = str(max_files_per_trigger)
     return _this_topic(_file_reader(spark.readStream, topic, **extra).load(topic.path), topic)
@@ -278,12 +289,10 @@ def topic_replay(
     """The whole backlog from the earliest offset, then every new message.
 
     Only the first start begins at the earliest offset; afterwards the query
-    checkpoint holds the position, as a consumer group would. Micro-batches
-    are spread as in ``topic_stream``.
+    checkpoint holds the position, as a consumer group would.
     """
-    wanted = _wanted(spark, min_partitions)
     if topic.is_kafka:
-        options = kafka_stream_options(topic, "earliest", fail_on_data_loss, max_offsets_per_trigger, wanted)
+        options = kafka_stream_options(topic, "earliest", fail_on_data_loss, max_offsets_per_trigger, _wanted(spark, min_partitions))
         return spark.readStream.format("kafka").options(**options).load()
     messages = _file_stream(spark, topic, fail_on_data_loss, max_files_per_trigger)
-    return _spread(messages, wanted) if _file_topic_is_coarse(spark, topic, wanted) else messages
+    return _spread(messages, min_partitions)

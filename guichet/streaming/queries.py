@@ -68,6 +68,10 @@ def _shuffle_partitions(spark: SparkSession, partitions: int | None) -> Iterator
             spark.conf.set(key, previous)
 
 
+# Complete tables that a running query keeps.
+KEPT_TABLES = 20
+
+
 def batch_log_schema() -> T.StructType:
     """One log line per micro-batch of the appender."""
     return T.StructType(
@@ -141,9 +145,9 @@ def start_complete(
     """Start a complete-mode query: the whole result table every batch.
 
     With ``path``, batch ``n`` writes ``path/batch-<n>`` as Parquet, replaced
-    on replay; see ``read_complete_table``. Once a batch is written, the
-    folder of the previous batch written by this same run is removed, so a
-    long-running query keeps few folders. Without ``path``, the table goes
+    on replay; see ``read_complete_table``. The last ``KEPT_TABLES`` tables of
+    this run stay, so that a table can be read while newer ones are written;
+    older ones are removed. Without ``path``, the table goes
     to the console. ``state_partitions`` sets the number of state partitions
     on the first start; later starts keep the checkpoint's.
     """
@@ -156,9 +160,9 @@ def start_complete(
         def write_table(batch: DataFrame, batch_id: int) -> None:
             target = f"{path}/batch-{batch_id:012d}"
             batch.write.mode("overwrite").parquet(target)
-            for older in [folder for folder in written if folder != target]:
-                _remove_folder(batch.sparkSession, older)
-            written[:] = [target]
+            written.append(target)
+            while len(written) > KEPT_TABLES:
+                _remove_folder(batch.sparkSession, written.pop(0))
 
         writer = writer.foreachBatch(write_table)
     with _shuffle_partitions(df.sparkSession, state_partitions):
@@ -199,7 +203,7 @@ def start_batch_appender(
 ) -> StreamingQuery:
     """Append each micro-batch with ``write_batch``; at least once.
 
-    Every batch is logged with its id and row count (to ``log`` and, with
+    Every batch is logged once written, with its id and row count (to ``log`` and, with
     ``log_path``, as a row appended to a Parquet log). An empty batch writes
     nothing. The batch is persisted so that counting and writing read the
     source once.
@@ -209,9 +213,9 @@ def start_batch_appender(
         batch.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             rows = batch.count()
-            log(f"Batch {batch_id} -> {rows} rows")
             if rows > 0:
                 write_batch(batch, batch_id)
+            log(f"micro-batch {batch_id}: wrote {rows} tickets")
         finally:
             batch.unpersist()
         if log_path is not None:
@@ -315,6 +319,7 @@ def start_ticket_monitor(
     fail_on_data_loss: bool = True,
     max_files_per_trigger: int | None = None,
     console: bool = False,
+    max_offsets_per_trigger: int | None = None,
 ) -> list[StreamingQuery]:
     """Start, or resume after a stop, the enriched-row and running-count streams.
 
@@ -325,7 +330,8 @@ def start_ticket_monitor(
     read, and no message is lost or repeated in the enriched rows. With
     ``console``, both go to the console instead (20 untruncated enriched
     rows and the whole count table per batch); only the positions and
-    checkpoints are kept under ``base``.
+    checkpoints are kept under ``base``. ``max_offsets_per_trigger`` (Kafka)
+    and ``max_files_per_trigger`` bound a micro-batch.
     """
     messages = topic_stream(
         spark,
@@ -334,6 +340,7 @@ def start_ticket_monitor(
         start_offsets=start_offsets,
         fail_on_data_loss=fail_on_data_loss,
         max_files_per_trigger=max_files_per_trigger,
+        max_offsets_per_trigger=max_offsets_per_trigger,
     )
     if console:
         return stream_monitor(messages, None, None, f"{base}/checkpoints", trigger, rows_format="console")

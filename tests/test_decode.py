@@ -47,3 +47,12 @@ def test_enrich_keeps_one_row_per_message(spark):
     assert enriched.count() == len(rows)
     compact = enrich.enrich_tickets_compact(messages(spark, rows))
     assert compact.columns[-2:] == ["created_ts", "support_team"]
+
+
+def test_objects_must_be_json_to_their_end(spark):
+    from guichet.functions.decode import flatten_ticket
+
+    # Deliberately malformed payloads.
+    cases = ["{'ticket_id': 7}", '{"ticket_id": 7} trailing', ' {"ticket_id": 7}\n']
+    rows = spark.createDataFrame([(i, c.encode()) for i, c in enumerate(cases)], "i int, value binary")
+    assert [r["ticket_id"] for r in flatten_ticket(rows.orderBy("i")).collect()] == [None, None, 7]

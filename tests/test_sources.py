@@ -22,13 +22,13 @@ KAFKA = Topic.kafka(TOPIC, "broker-1:9092,broker-2:9092", **{"kafka.security.pro
 
 
 def test_kafka_snapshot_reads_earliest_to_a_fixed_end():
-    options = kafka_snapshot_options(KAFKA, 1_790_000_000_000, 64)
+    options = kafka_snapshot_options(KAFKA, {1: 7, 0: 42, 2: 0}, 64)
     assert options == {
         "kafka.bootstrap.servers": "broker-1:9092,broker-2:9092",
         "kafka.security.protocol": "SSL",
         "subscribe": TOPIC,
         "startingOffsets": "earliest",
-        "endingTimestamp": "1790000000000",
+        "endingOffsets": '{"client_tickets": {"0": 42, "1": 7, "2": 0}}',
         "minPartitions": "64",
     }
 
@@ -46,9 +46,8 @@ def test_kafka_start_json_from_a_position_table(spark):
     positions = spark.createDataFrame(
         [(TOPIC, 0, 42), (TOPIC, 1, 7), ("other_topic", 0, 1)], "topic string, partition int, start_offset bigint"
     )
-    assert json.loads(kafka_start_json(KAFKA, positions)) == {TOPIC: {"0": 42, "1": 7}}
-    with pytest.raises(ValueError):
-        kafka_start_json(KAFKA, positions, max_rows=1)
+    # Partition 2 was added later: it is read from its earliest offset.
+    assert json.loads(kafka_start_json(KAFKA, positions, [2, 0, 1])) == {TOPIC: {"0": 42, "1": 7, "2": -2}}
 
 
 def test_keyless_records(spark):
@@ -85,34 +84,62 @@ def test_latest_offsets(spark):
     assert got == {(0, 13), (2, 1)}
 
 
-def test_byte_sizes():
-    from guichet.sources.paths import byte_size
+def test_no_shuffle_unless_asked_for(spark, workdir):
+    folder = os.path.join(workdir, "topic")
+    write_topic_part(spark, envelope_rows(DIRTY_PAYLOADS), f"{folder}/a")
+    plan = lambda df: df._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan(topic_snapshot(spark, Topic.files(TOPIC, folder)))
+    assert "Exchange" in plan(topic_snapshot(spark, Topic.files(TOPIC, folder), min_partitions=4))
+
+
+def test_a_table_stored_as_a_folder(spark, tables_root, workdir):
+    from guichet.plans import table_jobs
+
+    for name in ("ticket_topic", "stream_start_offsets"):
+        table = spark.read.parquet(os.path.join(tables_root, "sf0.001", f"{name}.parquet"))
+        table.repartition(3).write.parquet(f"{workdir}/{name}.parquet")
+    whole = os.path.join(tables_root, "sf0.001")
+    for job in (table_jobs.topic_snapshot, table_jobs.tickets_by_type, table_jobs.topic_replay, table_jobs.topic_stream):
+        expected = job(spark, whole)
+        assert expected.count() > 0
+        assert job(spark, workdir).exceptAll(expected).count() == 0 == expected.exceptAll(job(spark, workdir)).count()
 
-    assert byte_size("134217728b") == 134217728
-    assert byte_size("64m") == 64 << 20
-    assert byte_size("1g") == 1 << 30
-    with pytest.raises(ValueError):
-        byte_size("lots")
 
+def test_a_stream_reads_files_older_than_a_week(spark, workdir):
+    import time
 
-def test_enough_splits_counts_data_files_and_stops_early(spark, workdir):
-    from guichet.sources.paths import enough_splits
+    from guichet.sources.topic import topic_replay
+    from guichet.streaming import queries as streams
 
     folder = os.path.join(workdir, "topic")
-    for index in range(3):
-        write_topic_part(spark, envelope_rows(DIRTY_PAYLOADS, first_offset=index * 100), f"{folder}/part-{index}")
-    assert enough_splits(spark, folder, None, 3)
-    assert not enough_splits(spark, folder, None, 4)
-    assert not enough_splits(spark, folder, "nothing-*.parquet", 1)
-    assert not enough_splits(spark, os.path.join(workdir, "absent"), None, 1)
+    for part in ("a", "b"):
+        write_topic_part(spark, envelope_rows(DIRTY_PAYLOADS), f"{folder}/{part}")
+        for name in os.listdir(f"{folder}/{part}") if part == "b" else ():
+            os.utime(f"{folder}/{part}/{name}", (time.time() - 864_000,) * 2)
+        replay = topic_replay(spark, Topic.files(TOPIC, folder))
+        streams.start_append(replay, f"{workdir}/cp", f"{workdir}/out", trigger={"availableNow": True}).awaitTermination()
+    assert spark.read.parquet(f"{workdir}/out").count() == 2 * len(DIRTY_PAYLOADS)
 
 
-def test_enough_splits_for_a_named_file(spark, tables_root):
-    from guichet.sources.paths import enough_splits
+def test_a_stream_started_after_a_publish_skips_it(spark, tables_root, workdir):
+    from guichet.sinks.topic import publish_batch
+    from guichet.sources.topic import topic_stream
+    from guichet.streaming import queries as streams
 
-    folder = os.path.join(tables_root, "sf0.001")
-    assert enough_splits(spark, folder, "ticket_topic.parquet", 1)
-    assert not enough_splits(spark, folder, "ticket_topic.parquet", 10_000)
+    archive = spark.read.parquet(os.path.join(tables_root, "odd", "ticket_archive.parquet"))
+    topic = Topic.files(TOPIC, os.path.join(workdir, "topic"))
+    publish_batch(spark, archive, topic)
+
+    def run():
+        live = topic_stream(spark, topic, positions_dir=f"{workdir}/positions")
+        streams.start_append(live, f"{workdir}/cp", f"{workdir}/out", trigger={"availableNow": True}).awaitTermination()
+        return spark.read.parquet(f"{workdir}/out").count()
+
+    assert run() == 0
+    publish_batch(spark, archive.limit(7), topic)
+    assert run() == 7
+    sent = topic_snapshot(spark, topic).select("partition", "offset")
+    assert sent.distinct().count() == archive.count() + 7
 
 
 def test_finished_table_with_and_without_markers(spark, workdir):

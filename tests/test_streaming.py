@@ -118,7 +118,7 @@ def test_appender_logs_batches_and_skips_empty_ones(spark, workdir):
     query = streams.start_batch_appender(stream, f"{workdir}/cp", write_batch, log_path=f"{workdir}/log", trigger=AVAILABLE_NOW, log=lines.append)
     streams.await_queries([query])
     assert written == []
-    assert lines and all(line.endswith("-> 0 rows") for line in lines)
+    assert lines and all(line.endswith("wrote 0 tickets") for line in lines)
 
     stream = enrich.enrich_tickets_compact(topic_replay(spark, topic))
     query = streams.start_batch_appender(stream, f"{workdir}/cp2", write_batch, log_path=f"{workdir}/log2", trigger=AVAILABLE_NOW, log=lines.append)
@@ -169,16 +169,20 @@ def test_late_ticket_counts_by_creation_day(spark, workdir):
     assert days == {old}
 
 
-def test_complete_table_keeps_only_the_newest_folder_of_a_run(spark, workdir):
+def test_complete_table_keeps_the_newest_folders_of_a_run(spark, workdir, monkeypatch):
     topic_dir = os.path.join(workdir, "topic")
+    monkeypatch.setattr(streams, "KEPT_TABLES", 2)
     for index in range(3):
         write_topic_part(spark, _part(index * 4, 4, first_offset=index * 4), f"{topic_dir}/part-{index}")
     topic = Topic.files(TOPIC, topic_dir)
     query = streams.stream_count_by_type(topic_replay(spark, topic, max_files_per_trigger=1), f"{workdir}/cp", f"{workdir}/counts", trigger=AVAILABLE_NOW)
     streams.await_queries([query])
     folders = sorted(name for name in os.listdir(f"{workdir}/counts") if name.startswith("batch-"))
-    assert folders == ["batch-000000000002"]
+    assert folders == ["batch-000000000001", "batch-000000000002"]
     counts = streams.read_complete_table(spark, f"{workdir}/counts", "type_demande string, nb_tickets bigint")
+    # The table stays readable while the stream writes the next one.
+    write_topic_part(spark, _part(12, 4, first_offset=12), f"{topic_dir}/part-3")
+    streams.await_queries([streams.stream_count_by_type(topic_replay(spark, topic), f"{workdir}/cp", f"{workdir}/counts", trigger=AVAILABLE_NOW)])
     assert sum(r.nb_tickets for r in counts.collect()) == 12
 
 

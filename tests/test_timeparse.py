@@ -68,3 +68,12 @@ def test_day_fallback_is_chosen_by_column_presence(spark):
     assert ticket_day_fallback(with_ts).first().jour is None
     without_ts = spark.createDataFrame([("2026-03-20T23:30:00-02:00",)], "created_at string")
     assert ticket_day_fallback(without_ts).first().jour == datetime.date(2026, 3, 21)
+
+
+def test_line_breaks_and_the_last_day(spark):
+    from guichet.functions.timeparse import parse_created_at, ticket_day
+
+    texts = ["2026-03-20\n", "2026-03-20T10:00:00\n", "9999-12-31T23:59:59.999999", "1969-12-31T23:59:59.999999"]
+    df = ticket_day(parse_created_at(spark.createDataFrame([(t,) for t in texts], "created_at string")))
+    days = {r["created_at"]: r["day"] for r in df.selectExpr("created_at", "string(jour) AS day").collect()}
+    assert [days[t] for t in texts] == [None, None, "9999-12-31", "1969-12-31"]
