@@ -43,20 +43,25 @@ def chosen_paths(messages: DataFrame, branches: int = 1) -> DataFrame:
     """
     nodes = messages.select("id", "parent", "tree", F.coalesce("score", F.lit(0)).cast("double").alias("score"))
     known = nodes.select(F.col("id").alias("parent"), F.lit(True).alias("found"))
-    jumps = [staged(nodes.join(known, "parent", "left").select("id", F.when(F.col("found"), F.col("parent")).alias("up"), F.col("score").alias("total")), "reply-jumps")]
-    most = nodes.count()
-    while (1 << len(jumps)) <= 2 * most and not jumps[-1].where("up is not null").isEmpty():
-        last = jumps[-1]
-        above = last.select(F.col("id").alias("up"), F.col("up").alias("further"), F.col("total").alias("more"))
-        doubled = last.join(above, "up", "left").select("id", F.col("further").alias("up"), (F.col("total") + F.coalesce("more", F.lit(0.0))).alias("total"))
-        jumps.append(staged(doubled, "reply-jumps"))
+    up = F.when(F.col("found"), F.col("parent")).alias("up")
+    state = staged(nodes.join(known, "parent", "left").select("id", up, F.col("score").alias("total")), "reply-jumps")
+    jumps, most = [], nodes.count()
+    while (1 << len(jumps)) <= 2 * most:
+        # Messages whose path has reached its root are only looked up, not followed further.
+        climbing = state.where("up is not null")
+        if climbing.isEmpty():
+            break
+        jumps.append(climbing.select("id", "up"))
+        above = state.select(F.col("id").alias("up"), F.col("up").alias("further"), F.col("total").alias("more"))
+        doubled = climbing.join(above, "up").select("id", F.col("further").alias("up"), (F.col("total") + F.col("more")).alias("total"))
+        state = staged(doubled.unionByName(state.where("up is null")), "reply-jumps")
     answered = nodes.select(F.col("parent").alias("id")).distinct()
-    leaves = jumps[-1].where("up is null").join(answered, "id", "left_anti").join(nodes.select("id", "tree"), "id")
+    leaves = state.where("up is null").join(answered, "id", "left_anti").join(nodes.select("id", "tree"), "id")
     rank = F.row_number().over(Window.partitionBy("tree").orderBy(F.desc("total"), "id"))
     best = leaves.withColumn("branch", rank).where(F.col("branch") <= branches)
     path = staged(best.select("tree", F.col("id").alias("leaf"), "branch", "id", F.lit(0).cast("long").alias("place")), "reply-paths")
     for level in range(len(jumps) - 1, -1, -1):
-        higher = path.join(jumps[level].where("up is not null").select("id", "up"), "id")
+        higher = path.join(jumps[level], "id")
         higher = higher.select("tree", "leaf", "branch", F.col("up").alias("id"), (F.col("place") - (1 << level)).alias("place"))
         path = staged(path.unionByName(higher), "reply-paths")
     return path
