@@ -1,5 +1,6 @@
 """Count reports, top-k and previews over ticket DataFrames."""
 
+from guichet.operators.history import arrival_surge_report, distinct_tickets, producer_retry_window, repeat_contact_report
 from guichet.operators.reports import (
     REPORT_NAMES,
     arrival_lag_report,
@@ -20,15 +21,21 @@ from guichet.operators.reports import (
     tickets_by_type,
     top_clients,
 )
+from guichet.operators.themes import request_themes
 
 __all__ = [
     "REPORT_NAMES",
     "arrival_lag_report",
+    "arrival_surge_report",
     "count_by",
     "decode_quality_report",
+    "distinct_tickets",
     "offset_gaps",
     "producer_retry_report",
+    "producer_retry_window",
+    "repeat_contact_report",
     "report_counts",
+    "request_themes",
     "split_reports",
     "stack_reports",
     "ticket_preview",

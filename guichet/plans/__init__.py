@@ -8,6 +8,7 @@ from guichet.plans.batch import (
     report_from_enriched_export,
     report_from_parquet,
     reports_from_export,
+    ticket_history,
 )
 
 __all__ = [
@@ -18,4 +19,5 @@ __all__ = [
     "report_from_enriched_export",
     "report_from_parquet",
     "reports_from_export",
+    "ticket_history",
 ]

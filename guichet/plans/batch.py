@@ -22,12 +22,16 @@ Every output is replaced on rerun, and a failed write raises.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from guichet.functions.decode import flatten_ticket, payload_text, ticket_struct
 from guichet.functions.enrich import enrich_tickets
 from guichet.functions.timeparse import ticket_day_fallback
+from guichet.operators.history import distinct_tickets, no_ticket
 from guichet.operators.reports import (
     DEFAULT_PREVIEW_ROWS,
     DEFAULT_TOP_K,
@@ -125,6 +129,26 @@ def batch_type_report(snapshot: DataFrame, show: bool = True) -> DataFrame:
     return by_type
 
 
+def ticket_history(snapshot: DataFrame, exports: Sequence[DataFrame], out: str) -> DataFrame:
+    """Merge the topic and older exports into one table in which every ticket stands once.
+
+    Writes ``history`` and, for messages that hold no ticket, ``quarantine``
+    with their payload and topic position, each replaced on rerun. Returns
+    the history read back; see ``distinct_tickets`` for its columns.
+    """
+    spark = snapshot.sparkSession
+    export_parquet(undecodable(snapshot), f"{out}/quarantine")
+    export_parquet(distinct_tickets(flatten_ticket(snapshot), *exports), f"{out}/history")
+    return spark.read.parquet(f"{out}/history")
+
+
+def undecodable(messages: DataFrame) -> DataFrame:
+    """``topic, partition, offset, timestamp, value`` of the messages that hold no ticket."""
+    position = ["topic", "partition", "offset", "timestamp", "value"]
+    data = ticket_struct(payload_text(F.col("value"))).alias("data")
+    return messages.select(*position, data).select(*position, "data.*").where(no_ticket()).select(*position)
+
+
 def archive_to_csv(spark: SparkSession, path: str, target: str) -> DataFrame:
     """Convert a Parquet ticket export to CSV with a header; return the read-back."""
     archive = parquet_scan(spark, path)

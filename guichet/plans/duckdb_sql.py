@@ -300,3 +300,52 @@ FROM copies GROUP BY 1
 """
 
 STREAM_DECODE_QUALITY_SQL = _decode_quality(_NEW_DECODED)
+
+# Messages with the time since the last one of the same payload.
+PRODUCER_RETRY_WINDOW_SQL = """
+SELECT "topic", "partition", CAST(count(*) AS BIGINT) AS nb_messages,
+       CAST(count(*) FILTER (value IS NOT NULL AND "timestamp" - previous <= INTERVAL 30 SECOND) AS BIGINT) AS nb_retries
+FROM (
+  SELECT *, lag("timestamp") OVER (PARTITION BY "topic", value ORDER BY "timestamp", "partition", "offset") AS previous
+  FROM ticket_topic
+) m
+GROUP BY "topic", "partition"
+"""
+
+ARRIVAL_SURGE_REPORT_SQL = f"""
+WITH daily AS (
+  SELECT CAST(timezone('UTC', "timestamp") AS DATE) AS jour, {_TEAM} AS equipe_support, count(*) AS nb_tickets
+  FROM ({_DECODED}) d GROUP BY ALL
+)
+SELECT d.jour, d.equipe_support, CAST(d.nb_tickets AS BIGINT) AS nb_tickets,
+       CAST(median(u.nb_tickets) AS DOUBLE) AS usual_tickets, d.nb_tickets / median(u.nb_tickets) AS ratio
+FROM daily d LEFT JOIN daily u ON u.equipe_support = d.equipe_support AND d.jour - u.jour IN (7, 14, 21, 28)
+GROUP BY d.jour, d.equipe_support, d.nb_tickets
+"""
+
+TICKET_HISTORY_SQL = f"""
+SELECT {_TICKET_COLUMNS}, {_CREATED_AT_TS} AS created_at_ts, {_TEAM} AS equipe_support, nb_copies
+FROM (
+  SELECT {_TICKET_COLUMNS}, CAST(count(*) AS BIGINT) AS nb_copies
+  FROM (
+    SELECT {_TICKET_COLUMNS} FROM ({_DECODED}) d
+    UNION ALL SELECT {_TICKET_COLUMNS} FROM ticket_archive
+    UNION ALL SELECT {_TICKET_COLUMNS} FROM db_tickets_enriched
+  ) r
+  WHERE COALESCE(CAST(ticket_id AS VARCHAR), CAST(client_id AS VARCHAR), created_at, demande, type_demande, priorite) IS NOT NULL
+  GROUP BY {_TICKET_COLUMNS}
+) t
+"""
+
+REPEAT_CONTACT_REPORT_SQL = f"""
+WITH tickets AS (
+  SELECT *, max(created_at_ts) OVER (
+    PARTITION BY client_id, equipe_support ORDER BY created_at_ts
+    RANGE BETWEEN INTERVAL 7 DAY PRECEDING AND INTERVAL 1 MICROSECOND PRECEDING
+  ) AS earlier
+  FROM ({TICKET_HISTORY_SQL}) h WHERE client_id IS NOT NULL AND created_at_ts IS NOT NULL
+)
+SELECT CAST(date_trunc('month', created_at_ts) AS DATE) AS mois, equipe_support, CAST(count(*) AS BIGINT) AS nb_tickets,
+       CAST(count(earlier) AS BIGINT) AS nb_repeats, count(earlier) / count(*) AS repeat_share
+FROM tickets GROUP BY ALL
+"""

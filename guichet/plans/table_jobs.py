@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from guichet.functions import decode, enrich, routing, timeparse
 from guichet.functions.encode import encode_ticket_json as encode_rows
 from guichet.functions.schema import ENRICHED_SCHEMA, ENVELOPE_SCHEMA, report_schema
-from guichet.operators import reports
+from guichet.operators import history, reports, themes
 from guichet.plans import batch
 from guichet.sinks import files as file_sinks
 from guichet.sinks.topic import topic_publish as publish_rows
@@ -190,9 +190,33 @@ def topic_offset_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.offset_gaps(TicketTables(spark, tables_dir).snapshot())
 
 
+def producer_retry_window(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Messages and producer retries of every topic partition."""
+    return history.producer_retry_window(TicketTables(spark, tables_dir).snapshot())
+
+
 # Reports
 
 
+def arrival_surge_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily arrivals of every team against its usual volume for that weekday."""
+    data = decode.ticket_struct(decode.payload_text(F.col("value")))
+    sent = TicketTables(spark, tables_dir).snapshot().select("timestamp", data.getField("type_demande").alias("type_demande"))
+    return history.arrival_surge_report(routing.route_team(sent))
+
+
+def request_themes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tickets grouped by the problem their request text describes."""
+    return themes.request_themes(decode.flatten_ticket(TicketTables(spark, tables_dir).snapshot()))
+
+
+def repeat_contact_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly share of tickets from clients who had written to the same team in the week before."""
+    tables = TicketTables(spark, tables_dir)
+    tickets = history.distinct_tickets(decode.flatten_ticket(tables.snapshot()), tables.archive(), tables.database_rows())
+    return history.repeat_contact_report(tickets)
+
+
 def tickets_by_type(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ticket volume per exact request type."""
     return reports.tickets_by_type(decode.flatten_ticket(TicketTables(spark, tables_dir).snapshot()))
@@ -266,6 +290,12 @@ def report_from_enriched_export(spark: SparkSession, tables_dir: str) -> DataFra
     return batch.report_from_enriched_export(tables.snapshot(), scratch_dir(spark, "report_from_enriched_export"))
 
 
+def ticket_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Topic, archived export and database table merged, every ticket once."""
+    tables = TicketTables(spark, tables_dir)
+    return batch.ticket_history(tables.snapshot(), [tables.archive(), tables.database_rows()], scratch_dir(spark, "ticket_history"))
+
+
 def archive_to_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The archived export converted to CSV, read back."""
     tables = TicketTables(spark, tables_dir)
