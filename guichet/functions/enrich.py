@@ -10,11 +10,6 @@ from guichet.functions.routing import route_team, route_team_compact
 from guichet.functions.timeparse import parse_created_at
 
 
-def decode_tickets(messages: DataFrame) -> DataFrame:
-    """The six ticket columns of every message (alias of ``flatten_ticket``)."""
-    return flatten_ticket(messages)
-
-
 def enrich_tickets(messages: DataFrame) -> DataFrame:
     """Decoded fields, ``created_at_ts`` and the four-way ``equipe_support``.
 

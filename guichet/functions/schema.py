@@ -49,15 +49,6 @@ ENRICHED_SCHEMA = T.StructType(
     ]
 )
 
-# Enriched tickets in the layout of the database table ``tickets_enriched``.
-COMPACT_SCHEMA = T.StructType(
-    list(TICKET_SCHEMA.fields)
-    + [
-        T.StructField("created_ts", T.TimestampType(), True),
-        T.StructField("support_team", T.StringType(), False),
-    ]
-)
-
 # Four-way routing of the batch jobs: exact request type -> support team.
 TEAM_BY_TYPE: dict[str, str] = {
     "technique": "Equipe Technique",

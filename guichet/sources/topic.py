@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from guichet.functions.schema import ENVELOPE_SCHEMA
+from guichet.operators.reports import offset_gaps
 from guichet.sources.paths import finished_table, path_exists
 
 # Position tables are broadcast to the scan when they have at most this many
@@ -226,6 +227,19 @@ def only_new_messages(messages: DataFrame, positions: DataFrame, max_broadcast_r
     return joined.where(keep).select(*ENVELOPE_COLUMNS)
 
 
+def require_all_offsets(messages: DataFrame) -> None:
+    """Raise if offsets are missing between the messages of a partition.
+
+    Reads two envelope columns and brings one row to the driver.
+    """
+    gap = offset_gaps(messages).where("missing > 0").orderBy("partition").first()
+    if gap is not None:
+        raise RuntimeError(
+            f"{gap['missing']} messages are missing from partition {gap['partition']} of {gap['topic']} between offsets "
+            f"{gap['first_offset']} and {gap['last_offset']}; start with fail_on_data_loss=False to go on without them"
+        )
+
+
 def kafka_start_json(topic: Topic, start_offsets: DataFrame, partitions: Iterable[int]) -> str:
     """``startingOffsets`` JSON that names every partition of the topic.
 
@@ -253,7 +267,8 @@ def topic_stream(
     and at the checkpoint afterwards. A file-backed topic needs
     ``positions_dir`` to keep its first-start positions (see
     ``saved_start_offsets``). By default lost data stops the query: offsets
-    deleted from Kafka, or files listed but gone. With
+    deleted from Kafka, files listed but gone, or, at each start of a
+    file-backed stream, a gap between the offsets to read. With
     ``fail_on_data_loss=False`` the missing messages are simply absent.
 
     ``min_partitions`` works as in ``topic_snapshot``, for each micro-batch.
@@ -266,6 +281,8 @@ def topic_stream(
     if positions_dir is None:
         raise ValueError("a file-backed topic stream needs positions_dir beside its checkpoint")
     positions = saved_start_offsets(spark, topic, positions_dir, start_offsets)
+    if fail_on_data_loss:
+        require_all_offsets(only_new_messages(topic_snapshot(spark, topic), positions))
     messages = only_new_messages(_file_stream(spark, topic, fail_on_data_loss, max_files_per_trigger), positions)
     return _spread(messages, min_partitions)
 
@@ -289,10 +306,13 @@ def topic_replay(
     """The whole backlog from the earliest offset, then every new message.
 
     Only the first start begins at the earliest offset; afterwards the query
-    checkpoint holds the position, as a consumer group would.
+    checkpoint holds the position, as a consumer group would. Lost data is
+    treated as in ``topic_stream``.
     """
     if topic.is_kafka:
         options = kafka_stream_options(topic, "earliest", fail_on_data_loss, max_offsets_per_trigger, _wanted(spark, min_partitions))
         return spark.readStream.format("kafka").options(**options).load()
+    if fail_on_data_loss:
+        require_all_offsets(topic_snapshot(spark, topic))
     messages = _file_stream(spark, topic, fail_on_data_loss, max_files_per_trigger)
     return _spread(messages, min_partitions)

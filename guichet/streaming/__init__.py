@@ -3,7 +3,6 @@
 from guichet.streaming.queries import (
     await_queries,
     batch_log_schema,
-    enriched_rows,
     monitor_counts,
     raw_text,
     read_complete_table,
@@ -24,7 +23,6 @@ from guichet.streaming.queries import (
 __all__ = [
     "await_queries",
     "batch_log_schema",
-    "enriched_rows",
     "monitor_counts",
     "raw_text",
     "read_complete_table",

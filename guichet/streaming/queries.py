@@ -88,11 +88,6 @@ def raw_text(messages: DataFrame) -> DataFrame:
     return messages.select(F.col("value").cast("string").alias("value"))
 
 
-def enriched_rows(messages: DataFrame) -> DataFrame:
-    """The enriched ticket of every message; stateless."""
-    return enrich_tickets(messages)
-
-
 def running_count_by_type(messages: DataFrame) -> DataFrame:
     """Count per exact ``type_demande`` since the first start; the only stateful step.
 
@@ -176,17 +171,21 @@ def _remove_folder(spark: SparkSession, folder: str) -> None:
 
 
 def read_complete_table(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
-    """The newest finished table written by ``start_complete``; empty before the first."""
+    """The finished table that ``start_complete`` wrote last; empty before the first.
+
+    Write times decide, since the batches of a new checkpoint count from 0 again.
+    """
     jvm = spark.sparkContext._jvm
     root = jvm.org.apache.hadoop.fs.Path(path)
     fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    batches: list[tuple[int, str]] = []
+    batches: list[tuple[int, int, str]] = []
     if fs.exists(root):
         for status in fs.listStatus(root):
             match = _BATCH_FOLDER.match(status.getPath().getName())
             if match and status.isDirectory():
-                batches.append((int(match.group(1)), status.getPath().toString()))
-    for _, folder in sorted(batches, reverse=True):
+                written = max((file.getModificationTime() for file in fs.listStatus(status.getPath())), default=0)
+                batches.append((written, int(match.group(1)), status.getPath().toString()))
+    for *_, folder in sorted(batches, reverse=True):
         if finished_table(spark, folder):
             return spark.read.schema(schema).parquet(folder)
     return spark.createDataFrame([], schema)
@@ -259,7 +258,7 @@ def stream_raw_text(messages: DataFrame, checkpoint: str, path: str | None = Non
 
 def stream_enriched(messages: DataFrame, checkpoint: str, path: str | None = None, fmt: str = "parquet", trigger: dict | None = None) -> StreamingQuery:
     """Emit each new message's enriched ticket once, without state."""
-    return start_append(enriched_rows(messages), checkpoint, path, fmt, trigger)
+    return start_append(enrich_tickets(messages), checkpoint, path, fmt, trigger)
 
 
 def stream_count_by_type(

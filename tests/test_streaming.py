@@ -208,6 +208,35 @@ def test_unfinished_positions_are_reported(spark, workdir):
         topic_stream(spark, Topic.files(TOPIC, topic_dir), positions_dir=f"{workdir}/positions")
 
 
+def test_a_gap_in_offsets_stops_a_stream_unless_tolerated(spark, workdir):
+    topic_dir = os.path.join(workdir, "topic")
+    topic = Topic.files(TOPIC, topic_dir)
+    write_topic_part(spark, _part(0, 4), f"{topic_dir}/a")
+    write_topic_part(spark, _part(6, 3, first_offset=6), f"{topic_dir}/b")
+    positions = lambda start: spark.createDataFrame([(TOPIC, 0, start)], "topic string, partition int, start_offset bigint")
+    with pytest.raises(RuntimeError, match="2 messages are missing"):
+        topic_replay(spark, topic)
+    with pytest.raises(RuntimeError, match="fail_on_data_loss"):
+        topic_stream(spark, topic, f"{workdir}/positions", positions(2))
+    # A gap before the start position doesn't concern the stream.
+    topic_stream(spark, topic, f"{workdir}/positions-later", positions(6))
+    tolerant = topic_stream(spark, topic, f"{workdir}/positions", fail_on_data_loss=False)
+    streams.await_queries([streams.start_append(tolerant, f"{workdir}/cp", f"{workdir}/out", trigger=AVAILABLE_NOW)])
+    assert sorted(r.offset for r in spark.read.parquet(f"{workdir}/out").collect()) == [2, 3, 6, 7, 8]
+
+
+def test_a_new_checkpoint_replaces_the_running_count_at_once(spark, workdir):
+    topic_dir = os.path.join(workdir, "topic")
+    topic = Topic.files(TOPIC, topic_dir)
+    for run, part in enumerate([_part(0, 4), _part(4, 2, first_offset=4)]):
+        write_topic_part(spark, part, f"{topic_dir}/{run}")
+        streams.await_queries([streams.stream_count_by_type(topic_replay(spark, topic), f"{workdir}/old", f"{workdir}/counts", trigger=AVAILABLE_NOW)])
+    other = Topic.files(TOPIC, f"{topic_dir}/0")
+    streams.await_queries([streams.stream_count_by_type(topic_replay(spark, other), f"{workdir}/new", f"{workdir}/counts", trigger=AVAILABLE_NOW)])
+    table = streams.read_complete_table(spark, f"{workdir}/counts", "type_demande string, nb_tickets bigint")
+    assert table.agg({"nb_tickets": "sum"}).first()[0] == 4
+
+
 def test_running_count_uses_few_state_partitions(spark, workdir):
     topic_dir = os.path.join(workdir, "topic")
     write_topic_part(spark, _part(0, 6), f"{topic_dir}/a")
@@ -249,7 +278,7 @@ def test_decode_quality_stream_continues_across_restarts(spark, workdir):
         query = streams.stream_decode_quality(topic_replay(spark, topic), f"{workdir}/cp", f"{workdir}/quality", trigger=AVAILABLE_NOW)
         streams.await_queries([query])
         if index == 0:
-            write_topic_part(spark, envelope_rows(DIRTY_PAYLOADS[:3], first_offset=100), f"{topic_dir}/b")
+            write_topic_part(spark, envelope_rows(DIRTY_PAYLOADS[:3], first_offset=len(DIRTY_PAYLOADS)), f"{topic_dir}/b")
     table = streams.read_complete_table(spark, f"{workdir}/quality", "category string, nb_messages bigint")
     got = {r.category: r.nb_messages for r in table.collect()}
     assert got == {"null_payload": 1, "undecoded": 3, "no_created_at": 0, "bad_created_at": 2, "ok": 7}
