@@ -1,9 +1,10 @@
 """Remove multi-line passages that repeat across the corpus.
 
-Lines are grouped into chunks whose ends depend only on the lines beside
-them: a rolling hash over the last line hashes ends a chunk. Lines inserted
-elsewhere in a document therefore leave the other chunks as they are, and a
-passage copied between documents gives the same chunks in both.
+A hash rolls over every two neighbouring lines. Where it already stood earlier
+in the corpus a chunk goes on, and where it didn't the chunk ends. Chunk
+boundaries therefore depend on the lines alone: a passage copied into another
+document is one chunk there, from its first line to its last, wherever it
+stands and whatever surrounds it.
 """
 
 from __future__ import annotations
@@ -14,90 +15,94 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from guichet.llm.arrow import map_pieces
+from guichet.llm.tables import small_side, staged
 
-# Line hashes in the rolling hash; least lines of a chunk; from there on, one line in so many ends it.
-WINDOW = 2
-MIN_LINES = 2
-ENDS_ONE_IN = 2
-_PRIME = 0x9E3779B97F4A7C15
-_MASK = (1 << 64) - 1
-
-
-def line_chunks(text: str | None) -> list[tuple[int, int]]:
-    """Chunks of a text as (first line, line after the last), in order, covering every line."""
-    lines = (text or "").split("\n")
-    hashes = [xxhash.xxh64_intdigest(line) for line in lines]
-    chunks, start = [], 0
-    for i in range(len(lines)):
-        rolling = 0
-        for value in hashes[max(0, i - WINDOW + 1) : i + 1]:
-            rolling = (rolling * _PRIME + value) & _MASK
-        if i + 1 - start >= MIN_LINES and (rolling >> 32) % ENDS_ONE_IN == 0:
-            chunks.append((start, i + 1))
-            start = i + 1
-    return chunks + [(start, len(lines))] * (start < len(lines))
-
-
-def multi_line_chunks(text: str | None) -> list[tuple[int, int, bytes, str]]:
-    """Chunks with at least two lines that hold a word: their lines, digest and text."""
-    lines = (text or "").split("\n")
-    found = []
-    for first, after in line_chunks(text):
-        if sum(bool(line.strip()) for line in lines[first:after]) >= 2:
-            chunk = "\n".join(lines[first:after])
-            found.append((first, after, xxhash.xxh3_128_digest(chunk), chunk))
-    return found
-
-
-def _chunk_rows(documents: DataFrame, id_col: str, text_col: str, with_text: bool) -> DataFrame:
-    fields = [documents.schema[id_col], T.StructField("_text_hash", T.LongType())]
-    fields += [T.StructField(n, t) for n, t in (("first", T.IntegerType()), ("after", T.IntegerType()), ("digest", T.BinaryType()))]
-    fields += [T.StructField("chunk", T.StringType())] * with_text
+DIGEST_BYTES = 16
+
+
+def worded_lines(text: str | None) -> list[tuple[int, str]]:
+    """The lines of a text that hold a word, with their numbers."""
+    return [(i, line) for i, line in enumerate((text or "").split("\n")) if line.strip()]
+
+
+def rolling_hashes(text: str | None) -> list[tuple[int, bytes]]:
+    """For every line with a word but the last: its number, and its digest joined with that of the next one."""
+    lines = worded_lines(text)
+    digests = [xxhash.xxh3_128_digest(line) for _, line in lines]
+    return [(i, a + b) for (i, _), a, b in zip(lines, digests, digests[1:])]
+
+
+def repeated_chunks(text: str | None, repeated: list[int] | None) -> list[tuple[int, int]]:
+    """Chunks (first line, line after the last) made of the lines in ``repeated`` and, for each, the next one with a word."""
+    starts, chunks = set(repeated or ()), []
+    numbers = [i for i, _ in worded_lines(text)] if starts else []
+    for first, second in zip(numbers, numbers[1:]):
+        if first in starts:
+            if chunks and first < chunks[-1][1]:
+                chunks[-1] = (chunks[-1][0], second + 1)
+            else:
+                chunks.append((first, second + 1))
+    return chunks
+
+
+def _ambiguous_digests(texts: DataFrame) -> DataFrame:
+    """``digest`` of the lines that share it with a line of other bytes."""
 
     def apply(columns: dict[str, list]) -> dict[str, list]:
-        rows = [
-            (key, text_hash, *chunk)
-            for key, text_hash, text in zip(columns[id_col], columns["_text_hash"], columns["_text"])
-            for chunk in multi_line_chunks(text)
-        ]
-        return {field.name: [row[i] for row in rows] for i, field in enumerate(fields)}
+        lines = {line for text in columns["text"] for _, line in worded_lines(text)}
+        return {"digest": [xxhash.xxh3_128_digest(line) for line in lines], "line": list(lines)}
 
-    rows = documents.select(id_col, F.xxhash64(text_col).alias("_text_hash"), F.col(text_col).alias("_text"))
-    return map_pieces(rows, apply, T.StructType(fields))
+    lines = map_pieces(texts, apply, T.StructType([T.StructField("digest", T.BinaryType()), T.StructField("line", T.StringType())]))
+    return lines.groupBy("digest").agg(F.min("line").alias("low"), F.max("line").alias("high")).where("low != high").select("digest")
 
 
 def without_repeated_chunks(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Every document with the repeated chunks cut from its text.
 
-    A multi-line chunk stays where it first occurs, by document id and then
-    by line, and is removed everywhere else. Chunks are the same only if
-    all texts behind a digest are equal byte for byte; a digest shared by
-    different texts removes nothing. Adds ``n_lines``, ``n_removed_lines``
-    and ``removed``, the removed line ranges (end exclusive) of the input
-    text. Null stays null. Rows equal in id and text count as one document.
-    Input columns with the names of added ones are replaced.
+    Two neighbouring lines stay where they first occur together, by document
+    id and then by line, and belong to a repeated chunk everywhere else.
+    Lines without a word are skipped, and cut where they lie inside a chunk.
+    Lines are the same only if they are equal byte for byte; those that
+    merely share a digest with another line are never cut. Every distinct
+    line stays somewhere. Adds ``n_lines``, ``n_removed_lines`` and
+    ``removed``, the removed line ranges (end exclusive) of the input text.
+    Null stays null. Rows equal in id and text count as one document. Input
+    columns with the names of added ones are replaced.
     """
-    texts = _chunk_rows(documents, id_col, text_col, True)
-    place = F.struct(id_col, "_text_hash", "first")
-    classes = texts.groupBy("digest").agg(
-        F.min(place).alias("kept"), F.max(place).alias("last"), F.min("chunk").alias("low"), F.max("chunk").alias("high")
-    )
-    repeated = classes.where("kept != last and low = high").select("digest", "kept")
-    places = _chunk_rows(documents, id_col, text_col, False)
-    removals = places.join(repeated, "digest").where(~place.eqNullSafe(F.col("kept")))
-    removals = removals.groupBy(F.col(id_col).alias("_id"), F.col("_text_hash").alias("_hash")).agg(
-        F.sort_array(F.collect_set(F.struct("first", "after"))).alias("removed")
-    )
-    own = [c for c in documents.columns if c.lower() not in ("n_lines", "n_removed_lines", "removed")]
+    keyed = documents.select(F.col(id_col).alias("_id"), F.xxhash64(text_col).alias("_hash"), F.col(text_col).alias("text"))
+    fields = [T.StructField("_id", documents.schema[id_col].dataType), T.StructField("_hash", T.LongType())]
+    fields += [T.StructField("first", T.IntegerType()), T.StructField("rolling", T.BinaryType())]
+
+    def roll(columns: dict[str, list]) -> dict[str, list]:
+        rows = [(key, h, *found) for key, h, text in zip(columns["_id"], columns["_hash"], columns["text"]) for found in rolling_hashes(text)]
+        return {field.name: [row[i] for row in rows] for i, field in enumerate(fields)}
+
+    places = map_pieces(keyed, roll, T.StructType(fields))
+    place = F.struct("_id", "_hash", "first")
+    repeated = places.groupBy("rolling").agg(F.min(place).alias("kept"), F.max(place).alias("last")).where("kept != last").select("rolling", "kept")
+    ambiguous = small_side(staged(_ambiguous_digests(keyed.select("text")), "ambiguous-lines"))
+    for start in (1, 1 + DIGEST_BYTES):
+        repeated = repeated.join(ambiguous, F.substring("rolling", start, DIGEST_BYTES) == ambiguous["digest"], "left_anti")
+    later = places.join(repeated, "rolling").where(~place.eqNullSafe(F.col("kept")))
+    later = later.groupBy("_id", "_hash").agg(F.collect_set("first").alias("_repeated"))
+
+    own = [f for f in documents.schema.fields if f.name.lower() not in ("n_lines", "n_removed_lines", "removed")]
     same = F.col(id_col).eqNullSafe(F.col("_id")) & (F.xxhash64(text_col) == F.col("_hash"))
-    joined = documents.select(*own).join(removals.hint("shuffle_hash"), same, "left")
-    lines = F.split(text_col, "\n")
-    inside = lambda i: F.exists("removed", lambda r: (r["first"] <= i) & (i < r["after"]))
-    kept = F.array_join(F.filter(lines, lambda line, i: ~inside(i)), "\n")
-    removed = F.coalesce("removed", F.array().cast("array<struct<first:int,after:int>>"))
-    return joined.select(
-        *(F.when(F.col("removed").isNull(), F.col(text_col)).otherwise(kept).alias(c) if c == text_col else F.col(c) for c in own),
-        F.coalesce(F.size(lines), F.lit(0)).cast("long").alias("n_lines"),
-        F.aggregate(removed, F.lit(0), lambda n, r: n + r["after"] - r["first"]).cast("long").alias("n_removed_lines"),
-        removed.alias("removed"),
-    )
+    joined = documents.select(*(f.name for f in own)).join(later.hint("shuffle_hash"), same, "left").drop("_id", "_hash")
+    lines = T.ArrayType(T.StructType([T.StructField("first", T.IntegerType()), T.StructField("after", T.IntegerType())]))
+    added = [T.StructField("n_lines", T.LongType()), T.StructField("n_removed_lines", T.LongType()), T.StructField("removed", lines)]
+
+    def cut(columns: dict[str, list]) -> dict[str, list]:
+        out = {f.name: columns[f.name] for f in own} | {text_col: [], "n_lines": [], "n_removed_lines": [], "removed": []}
+        for text, starts in zip(columns[text_col], columns["_repeated"]):
+            chunks = repeated_chunks(text, starts)
+            kept = text.split("\n") if text is not None else []
+            out["n_lines"].append(len(kept))
+            for first, after in reversed(chunks):
+                del kept[first:after]
+            out[text_col].append(None if text is None else "\n".join(kept))
+            out["n_removed_lines"].append(sum(after - first for first, after in chunks))
+            out["removed"].append([{"first": first, "after": after} for first, after in chunks])
+        return out
+
+    return map_pieces(joined, cut, T.StructType([*own, *added]))

@@ -2,41 +2,56 @@
 
 import random
 
-from guichet.llm.line_chunks import line_chunks, multi_line_chunks, without_repeated_chunks
+from guichet.llm import line_chunks
+from guichet.llm.line_chunks import repeated_chunks, without_repeated_chunks
 
 
 def _lines(rng, count):
     return [f"line {rng.randrange(10**9)} here" for _ in range(count)]
 
 
-def test_chunks_cover_all_lines_and_resist_shifts():
-    lines = _lines(random.Random(1), 200)
-    chunks = line_chunks("\n".join(lines))
-    assert [i for a, b in chunks for i in range(a, b)] == list(range(200))
-    shifted = line_chunks("\n".join(["new", "lines", "before", *lines]))
-    same = {(a + 3, b + 3) for a, b in chunks} & set(shifted)
-    assert len(same) >= len(chunks) - 5
+def _cut_by_hand(texts):
+    """Removed line numbers of each text: later occurrences of two neighbouring lines, blank ones skipped."""
+    seen, out = set(), []
+    for text in texts:
+        lines = [(i, line) for i, line in enumerate((text or "").split("\n")) if line.strip()]
+        gone = set()
+        for (i, a), (j, b) in zip(lines, lines[1:]):
+            if (a, b) in seen:
+                gone.update(range(i, j + 1))
+            seen.add((a, b))
+        out.append(gone)
+    return out
 
 
-def test_later_copies_are_cut(spark):
+def test_passages_are_cut_whole_wherever_they_stand(spark):
     rng = random.Random(2)
-    passage = _lines(rng, 30)
-    texts = ["\n".join(_lines(rng, 5) + passage * (i % 2) + _lines(rng, 5)) for i in range(20)] + [None, "", "one\ntwo", "one\ntwo"]
+    long, short = _lines(rng, 30), _lines(rng, 2)
+    texts = ["\n".join(_lines(rng, i % 5) + (long if i % 2 else short) + _lines(rng, i % 3)) for i in range(20)]
+    texts += [None, "", "one\ntwo", "one\n\ntwo", "again\n" * 8, "\n".join(long[10:20]), "\n".join(_lines(rng, 3000) + short)]
     docs = spark.createDataFrame([(i, t, "old") for i, t in enumerate(texts)], "doc_id long, text string, removed string")
     rows = {r["doc_id"]: r for r in without_repeated_chunks(docs).collect()}
-    seen = set()
-    for i, text in enumerate(texts):
-        cut = []
-        for first, after, _, chunk in multi_line_chunks(text):
-            if chunk in seen:
-                cut.append((first, after))
-            seen.add(chunk)
-        lines = (text or "").split("\n")
-        kept = [line for k, line in enumerate(lines) if not any(a <= k < b for a, b in cut)]
-        assert rows[i]["text"] == (None if text is None else "\n".join(kept))
-        assert [tuple(r) for r in rows[i]["removed"]] == cut
-        assert rows[i]["n_removed_lines"] == sum(b - a for a, b in cut)
-    assert rows[1]["n_removed_lines"] == 0 and all(rows[i]["n_removed_lines"] >= 20 for i in range(3, 20, 2))
+    for i, (text, gone) in enumerate(zip(texts, _cut_by_hand(texts))):
+        lines = text.split("\n") if text is not None else []
+        assert rows[i]["text"] == (None if text is None else "\n".join(line for k, line in enumerate(lines) if k not in gone))
+        assert {k for first, after in rows[i]["removed"] for k in range(first, after)} == gone
+        assert (rows[i]["n_lines"], rows[i]["n_removed_lines"]) == (len(lines), len(gone))
+    assert [rows[i]["n_removed_lines"] for i in range(6)] == [0, 0, 2, 30, 2, 30]
+    left = {line for r in rows.values() for line in (r["text"] or "").split("\n")}
+    assert left >= {line for text in texts for line in (text or "").split("\n") if line}
+
+
+def test_chunks_join_overlapping_pairs_only():
+    assert repeated_chunks("a\nb\n\nc\nd\ne\nf", [0, 1, 5]) == [(0, 4), (5, 7)]
+    assert repeated_chunks("a\nb\nc\nd", [0, 2]) == [(0, 2), (2, 4)]
+    assert repeated_chunks(None, None) == []
+
+
+def test_lines_that_only_share_a_digest_stay(spark, monkeypatch):
+    docs = spark.createDataFrame([(1, "a\nb"), (2, "a\nb"), (3, "c\nd"), (4, "c\nd")], "doc_id long, text string")
+    same = spark.createDataFrame([(bytearray(line_chunks.xxhash.xxh3_128_digest("b")),)], "digest binary")
+    monkeypatch.setattr(line_chunks, "_ambiguous_digests", lambda texts: same)
+    assert {r["doc_id"]: r["text"] for r in without_repeated_chunks(docs).collect()} == {1: "a\nb", 2: "a\nb", 3: "c\nd", 4: ""}
 
 
 def test_repeated_rows_and_empty_table(spark):
