@@ -1,12 +1,16 @@
 """Score documents by the difference of two language models' losses.
 
 A target model learns from chosen documents, a background model from the
-whole corpus. Both are n-gram models of the same order, smoothing and
-amount of training over one vocabulary of symbols: the most frequent UTF-8
-bytes of the corpus in lower case, with one symbol for all others. Each
-token's loss under the background is subtracted from its loss under the
-target; a low mean means that a document is more like the target than like
-the rest.
+whole corpus. Both predict a word from the one before it, over the vocabulary
+of all words of the corpus, with the same smoothing and as if trained on the
+same amount of text. Each word's loss under the background is subtracted from
+its loss under the target; a low mean means that a document is more like the
+target than like the rest.
+
+The counts of words and word pairs grow with the corpus, so no task holds
+them all. Documents are dealt into blocks of bounded size. Each block counts
+its own words and pairs and is sent the corpus-wide counts of those that other
+blocks have too.
 """
 
 from __future__ import annotations
@@ -15,128 +19,156 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+import xxhash
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from guichet.llm.arrow import map_pieces
-
-ORDER = 4
-SYMBOLS = 40
+# Bytes of text in a block on average.
+BLOCK_BYTES = 16 << 20
+# Longer texts are split into words in parts of about this many characters.
+PART_CHARS = 1 << 20
 SMOOTHING = 4.0
-# Bytes of text turned into n-gram codes at once.
-CODES_AT_ONCE = 1 << 20
-_PAD = bytes(ORDER - 1)
-_LOWER = np.array([b + 32 if 65 <= b <= 90 else b for b in range(256)], dtype=np.uint8)
-
-
-def vocabulary(byte_counts: np.ndarray) -> np.ndarray:
-    """Symbol of every byte: 0 the text start, 1 any rare byte, then the most frequent ones."""
-    order = sorted(range(1, 256), key=lambda b: (-byte_counts[b], b))
-    symbols = np.ones(256, dtype=np.int32)
-    symbols[order[: SYMBOLS - 2]] = np.arange(2, SYMBOLS)
-    symbols[0] = 0
-    return symbols[_LOWER]
-
-
-def codes(texts: list[bytes], symbols: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-    """N-gram codes of all texts, each behind its own start padding, as (position, codes)."""
-    data = _PAD + b"".join(text + _PAD for text in texts)
-    flat = np.frombuffer(data, dtype=np.uint8)
-    for start in range(ORDER - 1, len(flat), CODES_AT_ONCE):
-        part = symbols[flat[start - ORDER + 1 : start + CODES_AT_ONCE]]
-        size = len(part) - ORDER + 1
-        code = part[:size].copy()
-        for k in range(1, ORDER):
-            code *= SYMBOLS
-            code += part[k : k + size]
-        yield start - ORDER + 1, code
-
-
-def log_probabilities(counts: np.ndarray, scale: float = 1.0) -> np.ndarray:
-    """Bits per n-gram code: each order is smoothed by the next lower one, the lowest by a uniform share."""
-    grams = counts.astype(np.float64).reshape((SYMBOLS,) * ORDER) * scale
-    grams[..., 0] = 0
-    levels = [grams]
-    for _ in range(ORDER - 1):
-        levels.append(levels[-1].sum(axis=0))
-    chance = np.full(SYMBOLS, 1.0 / SYMBOLS)
-    for level in reversed(levels):
-        chance = (level + SMOOTHING * chance) / (level.sum(axis=-1, keepdims=True) + SMOOTHING)
-    return -np.log2(chance).astype(np.float32).ravel()
-
-
-def _sums(df: DataFrame, cells: int, codes_of) -> DataFrame:
-    """``model, code, n``: counts of ``codes_of(texts)`` in all texts (0) and in target texts (1)."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = np.zeros((2, cells), dtype=np.int64)
-        for batch in batches:
-            texts, chosen = batch.column(0).to_pylist(), batch.column(1).to_pylist()
-            for model in (0, 1):
-                for code in codes_of([t for t, c in zip(texts, chosen) if bool(c) == bool(model)]):
-                    np.add.at(totals[model], code, 1) if len(code) * 50 < cells else np.add(totals[model], np.bincount(code, minlength=cells), out=totals[model])
-        totals[0] += totals[1]
-        for model in (0, 1):
-            found = np.flatnonzero(totals[model])
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.full(len(found), model, dtype=np.int32)), pa.array(found.astype(np.int32)), pa.array(totals[model][found])], ["model", "code", "n"]
-            )
-
-    counted = df.mapInArrow(count, "model int, code int, n long")
-    return counted.groupBy("model", "code").agg(F.sum("n").alias("n"))
-
-
-def _collected(sums: DataFrame, cells: int) -> np.ndarray:
-    """The counts as an array; it has two rows of ``cells``, whatever the corpus."""
-    table = sums.toArrow()
-    out = np.zeros((2, cells), dtype=np.int64)
-    out[table["model"].to_numpy(), table["code"].to_numpy()] = table["n"].to_numpy()
-    return out
-
-
-def cross_entropy_difference(documents: DataFrame, targets: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+# The symbol that ends every text and stands before its first word.
+END = np.array([xxhash.xxh3_64_intdigest("")], dtype=np.uint64)
+_PAIR = np.uint64(0x9E3779B97F4A7C15)
+
+
+class _Hashes(dict):
+    """The hash of every word asked for."""
+
+    def __missing__(self, word: str) -> int:
+        self[word] = value = xxhash.xxh3_64_intdigest(word)
+        return value
+
+
+def words(text: str | None) -> Iterator[list[str]]:
+    """The lower-case words between white space, in lists of bounded length."""
+    start, text = 0, text or ""
+    while start < len(text):
+        end = text.find(" ", start + PART_CHARS)
+        end = len(text) if end < 0 else end
+        yield text[start:end].lower().split()
+        start = end
+
+
+class Block:
+    """Documents of one block as a row of symbols, each text followed by the end symbol.
+
+    ``sizes`` holds the words of every document. ``of``, ``before`` and
+    ``marked`` tell for each symbol its text, the place of the symbol before
+    it, and whether its text is a target. Texts without words have no symbols.
+    """
+
+    def __init__(self, rows: pa.Table):
+        is_target = pc.is_null(rows["is_document"])
+        documents, targets = rows.filter(pc.invert(is_target)), rows.filter(is_target)
+        self.ids = documents["id"]
+        chosen = pc.is_in(self.ids, value_set=targets["id"].combine_chunks()).to_numpy()
+        hashes, parts, sizes = _Hashes(), [np.zeros(0, dtype=np.uint64)], []
+        for text in documents["text"]:
+            own = [np.fromiter(map(hashes.__getitem__, w), dtype=np.uint64, count=len(w)) for w in words(text.as_py())]
+            sizes.append(sum(map(len, own)))
+            if sizes[-1]:
+                parts += [*own, END]
+        self.sizes = np.array(sizes, dtype=np.int64)
+        self.symbols = np.concatenate(parts)
+        lengths = self.sizes[self.sizes > 0] + 1
+        self.ends = np.cumsum(lengths) - 1
+        self.starts = self.ends - lengths + 1
+        self.of = np.repeat(np.arange(len(lengths)), lengths)
+        self.marked = np.repeat(chosen[self.sizes > 0].astype(np.int64), lengths)
+        self.before = np.arange(len(self.symbols)) - 1
+        self.before[self.starts] = self.ends
+
+    def grams(self) -> Iterator[np.ndarray]:
+        """For each symbol: 0, which counts all symbols; the symbol; and the pair with the one before it."""
+        yield np.zeros(len(self.symbols), dtype=np.uint64)
+        yield self.symbols
+        yield self.symbols[self.before] * _PAIR + self.symbols
+
+    def tallies(self) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """For each kind of gram: the distinct ones, their counts in all and in target texts, and each symbol's place among them."""
+        for grams in self.grams():
+            distinct, place = np.unique(grams, return_inverse=True)
+            counts = [np.bincount(p, minlength=len(distinct)) for p in (place, place[self.marked == 1])]
+            yield distinct, np.stack(counts), place
+
+
+def block_counts(rows: pa.Table) -> pa.Table:
+    """``block, gram, background, target``: the counts of one block."""
+    found = [(distinct, counts) for distinct, counts, _ in Block(rows).tallies()]
+    gram = np.concatenate([distinct for distinct, _ in found]).view(np.int64)
+    background, target = np.concatenate([counts for _, counts in found], axis=1).astype(np.int64)
+    block = np.full(len(gram), rows["block"][0].as_py(), dtype=np.int64)
+    return pa.table({"gram": gram, "block": block, "background": background, "target": target})
+
+
+def block_losses(rows: pa.Table, corpus: pa.Table) -> pa.Table:
+    """``id, n_tokens, target_loss, background_loss`` of one block's documents.
+
+    ``corpus`` has the corpus-wide counts of the grams that other blocks
+    have too. A document's own words are taken out of both models before it
+    is scored, so that target documents aren't recognised by heart.
+    """
+    block = Block(rows)
+    order = np.argsort(corpus["gram"].to_numpy().view(np.uint64))
+    shared = corpus["gram"].to_numpy().view(np.uint64)[order]
+    totals = np.stack([corpus[name].to_numpy()[order] for name in ("background", "target")])
+    chance = context = scale = None
+    for distinct, counts, place in block.tallies():
+        if len(shared) and len(distinct):
+            at = np.minimum(np.searchsorted(shared, distinct), len(shared) - 1)
+            counts = np.where(shared[at] == distinct, totals[:, at], counts)
+        _, again, times = np.unique(block.of * len(distinct) + place, return_inverse=True, return_counts=True)
+        own = times[again]
+        seen = counts[:, place] - np.stack([own, own * block.marked])
+        if chance is None:
+            background, target = counts[:, 0] if len(distinct) else (0, 0)
+            scale = np.array([[target / max(1, background)], [1.0]])
+            chance, context = np.full(seen.shape, 1 / (background + 1)), seen
+        else:
+            chance = (scale * seen + SMOOTHING * chance) / (scale * context + SMOOTHING)
+            context = seen[:, block.before]
+    bits = -np.log2(chance)
+    bits[:, block.ends] = 0
+    means = np.full((2, len(block.sizes)), np.nan)
+    if len(block.starts):
+        worded = block.sizes > 0
+        means[:, worded] = np.add.reduceat(bits, block.starts, axis=1) / block.sizes[worded]
+    background_loss, target_loss = (pa.array(m, from_pandas=True) for m in means)
+    return pa.table({"id": block.ids, "n_tokens": block.sizes, "target_loss": target_loss, "background_loss": background_loss})
+
+
+def cross_entropy_difference(
+    documents: DataFrame, targets: DataFrame, id_col: str = "doc_id", text_col: str = "text", block_bytes: int = BLOCK_BYTES
+) -> DataFrame:
     """``id_col, n_tokens, target_loss, background_loss, score`` for every document.
 
     ``targets`` holds the ids of target documents. Losses are mean bits per
-    token over the whole text, and ``score`` is their difference. The
-    background counts are scaled to the size of the target, so that both
-    models are smoothed alike. A null or empty text has no tokens and null
-    losses. Without target documents both models know nothing and every
-    score is 0.
+    word over the whole text, and ``score`` is their difference. A null or
+    empty text has no words and null losses. Without target documents both
+    models know nothing and every score is 0. Rows that repeat an id are
+    scored one by one, in the same block; null ids are never targets.
     """
-    spark = documents.sparkSession
-    text = F.coalesce(F.col(text_col), F.lit("")).cast("binary").alias("text")
-    chosen = targets.select(F.col(id_col).alias("_id")).distinct().withColumn("chosen", F.lit(True))
-    bytes_of = lambda texts: [np.frombuffer(t, dtype=np.uint8) for t in [b"".join(texts)]]
-    frequency = _collected(_sums(documents.select(text, F.lit(False)), 256, bytes_of), 256)[0]
-    folded = np.bincount(_LOWER, weights=frequency, minlength=256)
-    symbols = vocabulary(folded)
-
-    marked = documents.join(chosen.hint("shuffle_hash"), F.col(id_col) == F.col("_id"), "left").select(text, "chosen")
-    cells = SYMBOLS**ORDER
-    counts = _collected(_sums(marked, cells, lambda texts: (code for _, code in codes(texts, symbols))), cells)
-    background, target = counts.reshape((2, -1, SYMBOLS))[:, :, 1:].sum(axis=(1, 2))
-    models = spark.sparkContext.broadcast(
-        (log_probabilities(counts[1]), log_probabilities(counts[0], target / background if background else 0.0))
-    )
+    kind = documents.schema[id_col].dataType
+    size = documents.agg(F.sum(F.octet_length(text_col))).first()[0] or 0
+    blocks = F.lit(1 + size // block_bytes)
+    rows = documents.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.lit(True).alias("is_document"))
+    chosen = targets.select(F.col(id_col).cast(kind).alias("id"), F.lit(None).cast("string").alias("text"), F.lit(None).cast("boolean").alias("is_document"))
+    rows = rows.unionByName(chosen.where("id is not null").distinct())
+    rows = rows.withColumn("block", F.pmod(F.when(F.col("id").isNull(), F.xxhash64("text")).otherwise(F.xxhash64("id")), blocks))
+
+    counts = rows.groupBy("block").applyInArrow(block_counts, "gram long, block long, background long, target long")
+    # A gram has one row per block, however often it occurs.
+    everywhere = Window.partitionBy("gram")
+    corpus = counts.select(
+        "gram", "block", F.count("*").over(everywhere).alias("blocks"), *(F.sum(name).over(everywhere).alias(name) for name in ("background", "target"))
+    ).where("blocks > 1").drop("blocks")
     schema = T.StructType([
-        T.StructField(id_col, documents.schema[id_col].dataType), T.StructField("n_tokens", T.LongType()),
+        T.StructField("id", kind), T.StructField("n_tokens", T.LongType()),
         T.StructField("target_loss", T.DoubleType()), T.StructField("background_loss", T.DoubleType()),
     ])
-
-    def score(columns: dict[str, list]) -> dict[str, list]:
-        texts = columns["text"]
-        sizes = np.array([len(t) for t in texts], dtype=np.int64)
-        starts = np.cumsum(sizes + ORDER - 1) - sizes - ORDER + 1
-        losses = np.zeros((2, int((sizes + ORDER - 1).sum()) + 1), dtype=np.float32)
-        for at, code in codes(texts, symbols):
-            for row, model in zip(losses, models.value):
-                row[at : at + len(code)] = model[code]
-        spans = np.stack([starts, starts + sizes], axis=1).ravel()
-        sums = np.add.reduceat(losses, spans, axis=1, dtype=np.float64)[:, ::2]
-        means = [[float(s / n) if n else None for s, n in zip(row, sizes)] for row in sums]
-        return {id_col: columns[id_col], "n_tokens": sizes, "target_loss": means[0], "background_loss": means[1]}
-
-    scored = map_pieces(documents.select(id_col, text), score, schema)
-    return scored.withColumn("score", F.col("target_loss") - F.col("background_loss"))
+    scored = rows.groupBy("block").cogroup(corpus.groupBy("block")).applyInArrow(block_losses, schema)
+    return scored.withColumnRenamed("id", id_col).withColumn("score", F.col("target_loss") - F.col("background_loss"))

@@ -1,52 +1,78 @@
 """Loss differences of two language models."""
 
-import numpy as np
+import math
+from collections import Counter
+
 import pytest
 
 from guichet.llm import lm_scores
+from tests.llm.corpus import SCHEMA, documents
+
+
+def _grams(text):
+    said = ["", *(text or "").lower().split(), ""]
+    return [g for a, b in zip(said, said[1:]) for g in ((), (b,), (a, b))] if len(said) > 2 else []
 
 
-def _codes(text, symbols):
-    padded = bytes(lm_scores.ORDER - 1) + text
-    out = []
-    for i in range(len(text)):
-        code = 0
-        for b in padded[i : i + lm_scores.ORDER]:
-            code = code * lm_scores.SYMBOLS + int(symbols[b])
-        out.append(code)
-    return out
+def _loss(text, counts, scale, everything):
+    """Mean bits per word under a model without the text's own counts, word by word."""
+    said, bits = ["", *(text or "").lower().split()], 0.0
+    for a, b in zip(said, said[1:]):
+        chance = 1 / (everything + 1)
+        for gram, context in (((b,), ()), ((a, b), (a,))):
+            chance = (scale * counts[gram] + lm_scores.SMOOTHING * chance) / (scale * counts[context] + lm_scores.SMOOTHING)
+        bits -= math.log2(chance)
+    return bits / (len(said) - 1) if len(said) > 1 else None
 
 
-def test_codes_start_anew_for_every_text(monkeypatch):
-    monkeypatch.setattr(lm_scores, "CODES_AT_ONCE", 5)
-    texts = [b"Hello there", b"", b"a", "é".encode(), b"hello"]
-    symbols = lm_scores.vocabulary(np.bincount(np.frombuffer(b"".join(texts), np.uint8), minlength=256))
-    flat = np.concatenate([code for _, code in lm_scores.codes(texts, symbols)])
-    at = 0
-    for text in texts:
-        assert flat[at : at + len(text)].tolist() == _codes(text, symbols)
-        at += len(text) + lm_scores.ORDER - 1
+@pytest.mark.parametrize("block_bytes", [2000, 1 << 24])
+def test_losses_match_a_count_word_by_word(spark, block_bytes):
+    rows = documents()
+    targets = {row[0] for row in rows if row[0] % 3 == 0}
+    corpus, chosen = Counter(), Counter()
+    for row in rows:
+        corpus.update(_grams(row[1]))
+        if row[0] in targets:
+            chosen.update(_grams(row[1]))
+    ids = spark.createDataFrame([(i,) for i in [*targets, 0, None, 10**6]], "doc_id long")
+    found = lm_scores.cross_entropy_difference(spark.createDataFrame(rows, SCHEMA), ids, block_bytes=block_bytes).collect()
+    found = {r["doc_id"]: r for r in found}
+    assert len(found) == len(rows)
+    for doc_id, text, *_ in rows:
+        own = Counter(_grams(text))
+        rest, others = Counter(corpus), Counter(chosen)
+        rest.subtract(own)
+        if doc_id in targets:
+            others.subtract(own)
+        row = found[doc_id]
+        assert row["n_tokens"] == len((text or "").split())
+        assert row["background_loss"] == pytest.approx(_loss(text, rest, chosen[()] / corpus[()], corpus[()]))
+        assert row["target_loss"] == pytest.approx(_loss(text, others, 1.0, corpus[()]))
 
 
-def test_probabilities_sum_to_one():
-    counts = np.zeros(lm_scores.SYMBOLS**lm_scores.ORDER, dtype=np.int64)
-    counts[np.random.default_rng(0).integers(0, len(counts), 5000)] += 3
-    chances = 2.0 ** -lm_scores.log_probabilities(counts).astype(np.float64).reshape(-1, lm_scores.SYMBOLS)
-    assert np.allclose(chances.sum(axis=1), 1, atol=1e-3)
+def test_long_texts_are_cut_between_words(monkeypatch):
+    monkeypatch.setattr(lm_scores, "PART_CHARS", 7)
+    text = "Some words  of\tdifferent\nlength and averyveryverylongone at the end "
+    assert [w for part in lm_scores.words(text) for w in part] == text.lower().split()
 
 
 def test_held_out_documents_are_told_apart(spark):
-    first, second = "abab baba abba baab ", "cdcd dcdc cddc dccd "
-    texts = [(first if i % 2 else second) * (1 + i % 5) for i in range(80)] + [None, "", "x" * 3_000_00]
+    first, second = "red fox runs over green hills ", "cold rain falls on grey stone "
+    texts = [(first if i % 2 else second) * (1 + i % 5) for i in range(80)] + [None, "", "x" * 300_000]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     targets = spark.createDataFrame([(i,) for i in range(1, 60, 2)], "doc_id long")
-    rows = {r["doc_id"]: r for r in lm_scores.cross_entropy_difference(docs, targets).collect()}
+    rows = {r["doc_id"]: r for r in lm_scores.cross_entropy_difference(docs, targets, block_bytes=1000).collect()}
     assert len(rows) == len(texts)
-    assert all(rows[i]["n_tokens"] == len(texts[i] or "") for i in rows)
     assert max(rows[i]["score"] for i in range(61, 80, 2)) < min(rows[i]["score"] for i in range(60, 80, 2))
     assert rows[80]["score"] is None and rows[81]["n_tokens"] == 0
 
 
+def test_repeated_rows_and_null_ids_are_scored_one_by_one(spark):
+    docs = spark.createDataFrame([(1, "a b c"), (1, "a b c"), (None, "a b"), (None, None), (2, "c")], "doc_id long, text string")
+    rows = lm_scores.cross_entropy_difference(docs, docs.select("doc_id"), block_bytes=2).collect()
+    assert sorted((r["doc_id"] or 0, r["n_tokens"]) for r in rows) == [(0, 0), (0, 2), (1, 3), (1, 3), (2, 1)]
+
+
 def test_no_targets_and_no_documents(spark):
     docs = spark.createDataFrame([(1, "some text")], "doc_id long, text string")
     assert lm_scores.cross_entropy_difference(docs, docs.limit(0).select("doc_id")).first()["score"] == pytest.approx(0)
