@@ -9,8 +9,8 @@ target than like the rest.
 
 The counts of words and word pairs grow with the corpus, so no task holds
 them all. Documents are dealt into blocks of bounded size. Each block counts
-its own words and pairs and is sent the corpus-wide counts of those that other
-blocks have too.
+its own words and pairs, by their hashes. The counts meet by ranges of hashes,
+and each block gets the corpus-wide counts of what it has.
 """
 
 from __future__ import annotations
@@ -21,12 +21,12 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # Bytes of text in a block on average.
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 8 << 20
 # Longer texts are split into words in parts of about this many characters.
 PART_CHARS = 1 << 20
 SMOOTHING = 4.0
@@ -82,52 +82,78 @@ class Block:
         self.before = np.arange(len(self.symbols)) - 1
         self.before[self.starts] = self.ends
 
-    def grams(self) -> Iterator[np.ndarray]:
-        """For each symbol: 0, which counts all symbols; the symbol; and the pair with the one before it."""
-        yield np.zeros(len(self.symbols), dtype=np.uint64)
-        yield self.symbols
-        yield self.symbols[self.before] * _PAIR + self.symbols
-
-    def tallies(self) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """For each kind of gram: the distinct ones, their counts in all and in target texts, and each symbol's place among them."""
-        for grams in self.grams():
-            distinct, place = np.unique(grams, return_inverse=True)
-            counts = [np.bincount(p, minlength=len(distinct)) for p in (place, place[self.marked == 1])]
-            yield distinct, np.stack(counts), place
-
-
-def block_counts(rows: pa.Table) -> pa.Table:
-    """``block, gram, background, target``: the counts of one block."""
-    found = [(distinct, counts) for distinct, counts, _ in Block(rows).tallies()]
-    gram = np.concatenate([distinct for distinct, _ in found]).view(np.int64)
-    background, target = np.concatenate([counts for _, counts in found], axis=1).astype(np.int64)
-    block = np.full(len(gram), rows["block"][0].as_py(), dtype=np.int64)
-    return pa.table({"gram": gram, "block": block, "background": background, "target": target})
-
-
-def block_losses(rows: pa.Table, corpus: pa.Table) -> pa.Table:
+    def tally(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The distinct grams in order, their counts in all and in target texts, and the places of each symbol's grams.
+
+        A symbol has three: 0, which counts all symbols; the symbol itself;
+        and its pair with the symbol before it.
+        """
+        grams = np.concatenate([self.symbols, self.symbols[self.before] * _PAIR + self.symbols])
+        distinct, place = np.unique(grams, return_inverse=True)
+        places = np.zeros((3, len(self.symbols)), dtype=np.int32)
+        places[1:] = place.reshape(2, -1) + 1
+        if len(distinct):
+            distinct = np.concatenate([np.zeros(1, dtype=np.uint64), distinct])
+        counts = [np.bincount(p.ravel(), minlength=len(distinct)) for p in (places, places[:, self.marked == 1])]
+        return distinct, np.stack(counts), places
+
+
+def packed(numbers: np.ndarray) -> bytes:
+    """64-bit numbers with their first bytes together, then their second ones, and so on: small numbers compress well."""
+    return numbers.view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def unpacked(column: pa.ChunkedArray, kind: type = np.int64) -> list[np.ndarray]:
+    """The numbers in each row of a column of ``packed`` values."""
+    return [np.frombuffer(data, dtype=np.uint8).reshape(8, -1).T.copy().view(kind).ravel() for data in column.to_pylist()]
+
+
+def block_counts(rows: pa.Table, ranges: int) -> pa.Table:
+    """``range, block, grams, background, target``: the counts of one block, a row for each range of grams that it has."""
+    distinct, counts, _ = Block(rows).tally()
+    firsts = np.arange(ranges, dtype=np.uint64) * np.uint64((2**64 - 1) // ranges)
+    cuts = [*np.searchsorted(distinct, firsts), len(distinct)]
+    held = [(i, slice(a, b)) for i, (a, b) in enumerate(zip(cuts, cuts[1:])) if a < b]
+    columns = {"grams": distinct, "background": counts[0], "target": counts[1]}
+    return pa.table({
+        "range": pa.array([i for i, _ in held], pa.int64()),
+        "block": pa.array([rows["block"][0].as_py()] * len(held), pa.int64()),
+        **{name: pa.array([packed(values[part]) for _, part in held], pa.binary()) for name, values in columns.items()},
+    })
+
+
+def range_totals(parts: pa.Table) -> pa.Table:
+    """The counts of all blocks in one range of grams, with each count replaced by its sum over the blocks."""
+    grams = unpacked(parts["grams"], np.uint64)
+    distinct, place = np.unique(np.concatenate(grams), return_inverse=True)
+    ends = np.cumsum([len(g) for g in grams])[:-1]
+    out = {"range": parts["range"], "block": parts["block"]}
+    for name in ("background", "target"):
+        sums = np.zeros(len(distinct), dtype=np.int64)
+        np.add.at(sums, place, np.concatenate(unpacked(parts[name])))
+        out[name] = pa.array([packed(own) for own in np.split(sums[place], ends)], pa.binary())
+    return pa.table(out)
+
+
+def block_losses(rows: pa.Table, totals: pa.Table) -> pa.Table:
     """``id, n_tokens, target_loss, background_loss`` of one block's documents.
 
-    ``corpus`` has the corpus-wide counts of the grams that other blocks
-    have too. A document's own words are taken out of both models before it
-    is scored, so that target documents aren't recognised by heart.
+    ``totals`` has the corpus-wide counts of the block's grams, in their
+    order. A document's own words are taken out of both models before it is
+    scored, so that target documents aren't recognised by heart.
     """
     block = Block(rows)
-    order = np.argsort(corpus["gram"].to_numpy().view(np.uint64))
-    shared = corpus["gram"].to_numpy().view(np.uint64)[order]
-    totals = np.stack([corpus[name].to_numpy()[order] for name in ("background", "target")])
-    chance = context = scale = None
-    for distinct, counts, place in block.tallies():
-        if len(shared) and len(distinct):
-            at = np.minimum(np.searchsorted(shared, distinct), len(shared) - 1)
-            counts = np.where(shared[at] == distinct, totals[:, at], counts)
+    distinct, _, places = block.tally()
+    totals = totals.sort_by("range")
+    counts = np.stack([np.concatenate([np.zeros(0, dtype=np.int64), *unpacked(totals[name])]) for name in ("background", "target")])
+    background, target = counts[:, 0] if len(distinct) else (0, 0)
+    scale = np.array([[target / max(1, background)], [1.0]])
+    chance, context = 1 / (background + 1), None
+    for place in places:
         _, again, times = np.unique(block.of * len(distinct) + place, return_inverse=True, return_counts=True)
-        own = times[again]
-        seen = counts[:, place] - np.stack([own, own * block.marked])
-        if chance is None:
-            background, target = counts[:, 0] if len(distinct) else (0, 0)
-            scale = np.array([[target / max(1, background)], [1.0]])
-            chance, context = np.full(seen.shape, 1 / (background + 1)), seen
+        seen = counts[:, place] - times[again] * np.stack([np.ones_like(block.marked), block.marked])
+        if context is None:
+            context = seen
         else:
             chance = (scale * seen + SMOOTHING * chance) / (scale * context + SMOOTHING)
             context = seen[:, block.before]
@@ -154,21 +180,18 @@ def cross_entropy_difference(
     """
     kind = documents.schema[id_col].dataType
     size = documents.agg(F.sum(F.octet_length(text_col))).first()[0] or 0
-    blocks = F.lit(1 + size // block_bytes)
+    blocks = 1 + size // block_bytes
     rows = documents.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.lit(True).alias("is_document"))
     chosen = targets.select(F.col(id_col).cast(kind).alias("id"), F.lit(None).cast("string").alias("text"), F.lit(None).cast("boolean").alias("is_document"))
     rows = rows.unionByName(chosen.where("id is not null").distinct())
-    rows = rows.withColumn("block", F.pmod(F.when(F.col("id").isNull(), F.xxhash64("text")).otherwise(F.xxhash64("id")), blocks))
-
-    counts = rows.groupBy("block").applyInArrow(block_counts, "gram long, block long, background long, target long")
-    # A gram has one row per block, however often it occurs.
-    everywhere = Window.partitionBy("gram")
-    corpus = counts.select(
-        "gram", "block", F.count("*").over(everywhere).alias("blocks"), *(F.sum(name).over(everywhere).alias(name) for name in ("background", "target"))
-    ).where("blocks > 1").drop("blocks")
+    rows = rows.withColumn("block", F.pmod(F.when(F.col("id").isNull(), F.xxhash64("text")).otherwise(F.xxhash64("id")), F.lit(blocks)))
+
+    counts = rows.groupBy("block").applyInArrow(lambda part: block_counts(part, blocks), "range long, block long, grams binary, background binary, target binary")
+    # A gram is in a range once for each block, however often it occurs.
+    totals = counts.groupBy("range").applyInArrow(range_totals, "range long, block long, background binary, target binary")
     schema = T.StructType([
         T.StructField("id", kind), T.StructField("n_tokens", T.LongType()),
         T.StructField("target_loss", T.DoubleType()), T.StructField("background_loss", T.DoubleType()),
     ])
-    scored = rows.groupBy("block").cogroup(corpus.groupBy("block")).applyInArrow(block_losses, schema)
+    scored = rows.groupBy("block").cogroup(totals.groupBy("block")).applyInArrow(block_losses, schema)
     return scored.withColumnRenamed("id", id_col).withColumn("score", F.col("target_loss") - F.col("background_loss"))
