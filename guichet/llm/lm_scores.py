@@ -111,14 +111,12 @@ def unpacked(column: pa.ChunkedArray, kind: type = np.int64) -> list[np.ndarray]
 def block_counts(rows: pa.Table, ranges: int) -> pa.Table:
     """``range, block, grams, background, target``: the counts of one block, a row for each range of grams that it has."""
     distinct, counts, _ = Block(rows).tally()
-    firsts = np.arange(ranges, dtype=np.uint64) * np.uint64((2**64 - 1) // ranges)
-    cuts = [*np.searchsorted(distinct, firsts), len(distinct)]
-    held = [(i, slice(a, b)) for i, (a, b) in enumerate(zip(cuts, cuts[1:])) if a < b]
+    held, firsts = np.unique(distinct // np.uint64((2**64 - 1) // ranges), return_index=True)
     columns = {"grams": distinct, "background": counts[0], "target": counts[1]}
     return pa.table({
-        "range": pa.array([i for i, _ in held], pa.int64()),
-        "block": pa.array([rows["block"][0].as_py()] * len(held), pa.int64()),
-        **{name: pa.array([packed(values[part]) for _, part in held], pa.binary()) for name, values in columns.items()},
+        "range": held.astype(np.int64),
+        "block": np.full(len(held), rows["block"][0].as_py(), dtype=np.int64),
+        **{name: pa.array([packed(part) for part in np.split(values, firsts)[1:]], pa.binary()) for name, values in columns.items()},
     })
 
 

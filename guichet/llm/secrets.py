@@ -14,6 +14,7 @@ import math
 import re
 import string
 from collections import Counter
+from collections.abc import Iterable
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -136,12 +137,12 @@ class ChainModel:
     def __init__(self, weights: dict[str, np.ndarray], moves: np.ndarray):
         self.weights, self.moves = weights, moves
 
-    def scores(self, features: list[list[str]]) -> np.ndarray:
+    def scores(self, features: Iterable[list[str]]) -> np.ndarray:
         """Score of each tag for each token; unknown features count nothing."""
         none = np.zeros(3)
         return np.array([sum((self.weights.get(f, none) for f in token), none) for token in features])
 
-    def decode(self, features: list[list[str]]) -> list[int]:
+    def decode(self, features: Iterable[list[str]]) -> list[int]:
         """The best tags (Viterbi), starting and ending outside."""
         scores = self.scores(features)
         best, back = self.moves[OUTSIDE] + scores[0], []
@@ -215,7 +216,7 @@ def find_spans(text: str | None, model: ChainModel) -> list[Span]:
     found = chains(text)
     whole = document_features(text) if found else []
     for chain in found:
-        tags = model.decode([token_features(text, *token) + whole for token in chain])
+        tags = model.decode(token_features(text, *token) + whole for token in chain)
         for (start, end), tag in zip(chain, tags):
             if tag == BEGIN:
                 added.append(["crf", start, end])
