@@ -1,15 +1,19 @@
 """Quality rules whose cutoffs keep the loss of good documents under control.
 
 Each rule compares one text statistic with a cutoff. Cutoffs are chosen per
-stratum from labelled documents: a cutoff is admissible only if an exact
-binomial test shows that it rejects at most a given share of good documents,
-with the error probability divided over all tests made.
+stratum from labelled documents, for all rules together. One part of the good
+documents sets the order in which cutoffs are tightened. On the other part, an
+exact binomial test shows for each joint setting, from loose to strict,
+whether it rejects at most a given share of good documents. The first setting
+that fails ends the search, so the error probability is divided over the
+strata only, and a stratum needs few labels.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from guichet.llm.tables import small_side, staged
 
@@ -21,6 +25,8 @@ RULES: dict[str, tuple[tuple[str, str], tuple[float, ...]]] = {
     "repeated_lines": (("n_dup_lines", "n_lines"), (0.1, 0.2, 0.3, 0.5, 0.7)),
     "long_words": (("word_chars", "n_words"), (8.0, 10.0, 12.0, 16.0, 24.0)),
 }
+# One in so many good documents helps to order the settings, the others test them.
+ORDERING_SHARE = 4
 
 
 def text_statistics(documents: DataFrame, text_col: str = "text") -> DataFrame:
@@ -87,35 +93,65 @@ def binomial_tail(failures: Column, trials: Column, rate: float) -> Column:
     return F.when(failures < trials * rate, F.exp(F.aggregate(terms, start, add, lambda acc: acc["sum"]))).otherwise(F.lit(1.0))
 
 
+def tightened_settings(groups: list[dict[str, int]]) -> list[tuple[dict[str, int], int]]:
+    """Joint settings from loose to strict, each with the good test documents it rejects.
+
+    A group holds documents that exceed equally many cutoffs of each rule, and
+    how many of them are ``ordering`` and ``testing`` good ones and ``poor``
+    ones. A setting has the place of each rule's cutoff, or their number where
+    the rule is off. Each one tightens one rule of the setting before it, where
+    that costs the fewest ordering documents for each further poor one.
+    """
+
+    def rejected(setting: dict[str, int], kind: str) -> int:
+        return sum(g[kind] for g in groups if any(g[rule] > place for rule, place in setting.items()))
+
+    setting, settings = {rule: len(cutoffs) for rule, (_, cutoffs) in RULES.items()}, []
+    while True:
+        lost, caught, steps = rejected(setting, "ordering"), rejected(setting, "poor"), []
+        for rule in RULES:
+            tighter = [setting | {rule: place} for place in reversed(range(setting[rule]))]
+            gains = [(rejected(s, "poor") - caught, s) for s in tighter]
+            prices = [((rejected(s, "ordering") - lost) / gain, -gain, s) for gain, s in gains if gain]
+            steps += [min(prices, key=lambda step: step[0])] if prices else []
+        if not steps:
+            return settings
+        setting = min(steps, key=lambda step: step[:2])[2]
+        settings.append((setting, rejected(setting, "testing")))
+
+
 def controlled_cutoffs(
     measured: DataFrame, labels: DataFrame, stratum: str = "lang", id_col: str = "doc_id", max_false_rejection: float = 0.04, error: float = 0.05
 ) -> DataFrame:
-    """One row per stratum with the cutoff chosen for each rule, null where none is admissible.
+    """One row per stratum with the cutoff chosen for each rule, null where the rule is off.
 
     ``labels`` has ``id_col, quality`` (1 good, 0 poor); a document labelled
     more than once is good only if all labels say so, and null labels are
     left out. With probability ``1 - error`` all rules together reject at
     most ``max_false_rejection`` of the good documents of every stratum.
-    Among admissible cutoffs the one that rejects most poor documents wins,
-    the loosest on a tie; a rule that finds no poor document stays off.
+    The strictest setting that passes its test wins; a rule that finds no
+    further poor document stays off. The driver holds one row for each
+    combination of exceeded cutoffs in a stratum, however many labels there are.
     """
     good = labels.where("quality is not null").groupBy(id_col).agg(F.min("quality").alias("_good"))
-    tries = F.array(*(
-        F.struct(F.lit(rule).alias("rule"), F.lit(cutoff).alias("cutoff"), F.coalesce(_value(rule) > cutoff, F.lit(False)).alias("fails"))
-        for rule, (_, cutoffs) in RULES.items() for cutoff in cutoffs
-    ))
-    held_out = measured.join(good, id_col).select(F.col(stratum).alias("stratum"), "_good", F.inline(tries))
-    counts = held_out.groupBy("stratum", "rule", "cutoff").agg(
-        F.count(F.when(F.col("_good") == 1, 1)).alias("good"),
-        F.count(F.when((F.col("_good") == 1) & F.col("fails"), 1)).alias("lost"),
-        F.count(F.when((F.col("_good") != 1) & F.col("fails"), 1)).alias("caught"),
+    exceeded = [sum((F.coalesce(_value(rule) > cutoff, F.lit(False)).cast("int") for cutoff in cutoffs), F.lit(0)).alias(rule) for rule, (_, cutoffs) in RULES.items()]
+    is_good, orders = F.col("_good") == 1, F.pmod(F.xxhash64(id_col), F.lit(ORDERING_SHARE)) == 0
+    labelled = measured.join(good, id_col).select(F.col(stratum).alias("stratum"), *exceeded, is_good.alias("_good"), orders.alias("_orders"))
+    counts = labelled.groupBy("stratum", *RULES).agg(
+        F.count_if(F.expr("_good and _orders")).alias("ordering"), F.count_if(F.expr("_good and not _orders")).alias("testing"), F.count_if(F.expr("not _good")).alias("poor")
     )
-    counts = staged(counts, "rule-counts")
-    tests = max(1, counts.count())
-    risk = binomial_tail(F.col("lost"), F.col("good"), max_false_rejection / len(RULES))
-    admissible = (risk <= error / tests) & (F.col("caught") > 0)
-    best = counts.where(admissible).groupBy("stratum", "rule").agg(F.max(F.struct("caught", "cutoff"))["cutoff"].alias("cutoff"))
-    return best.groupBy("stratum").agg(*(F.max(F.when(F.col("rule") == rule, F.col("cutoff"))).alias(rule) for rule in RULES))
+    groups: dict[object, list[dict[str, int]]] = {}
+    for row in counts.collect():
+        groups.setdefault(row["stratum"], []).append(row.asDict())
+    tests = [
+        (name, step, sum(g["testing"] for g in found), lost, *(dict(enumerate(RULES[rule][1])).get(place) for rule, place in setting.items()))
+        for name, found in groups.items() for step, (setting, lost) in enumerate(tightened_settings(found))
+    ]
+    fields = [T.StructField("stratum", measured.schema[stratum].dataType), *(T.StructField(c, T.LongType()) for c in ("step", "good", "lost"))]
+    tested = measured.sparkSession.createDataFrame(tests, T.StructType([*fields, *(T.StructField(rule, T.DoubleType()) for rule in RULES)]))
+    # A stricter setting never loses fewer documents, so all settings before one that passes pass too.
+    passed = tested.where(binomial_tail(F.col("lost"), F.col("good"), max_false_rejection) <= error / max(1, len(groups)))
+    return passed.groupBy("stratum").agg(F.max(F.struct("step", *RULES)).alias("best")).select("stratum", *(f"best.{rule}" for rule in RULES))
 
 
 def _value(rule: str) -> Column:

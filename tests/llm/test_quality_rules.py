@@ -7,7 +7,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from guichet.llm.quality_rules import binomial_tail, judged, text_statistics, too_short_or_repetitive
+from guichet.llm.quality_rules import RULES, binomial_tail, judged, text_statistics, tightened_settings, too_short_or_repetitive
 from tests.llm.corpus import SCHEMA, documents
 
 
@@ -48,6 +48,24 @@ def test_cutoffs_reject_poor_and_keep_good(spark):
     assert not rows[6000]["kept"] and rows[6001]["kept"]  # no words; a stratum without labels
 
 
+def test_small_languages_have_rules(spark):
+    good = " ".join(f"word{i}" for i in range(60))
+    poor = " ".join(f"word{i}###" for i in range(60))
+    rows = [(i, poor if i % 19 == 0 else good, f"language {i % 4}") for i in range(800)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    labels = spark.createDataFrame([(i, int(i % 19 != 0)) for i in range(800)], "doc_id long, quality int")
+    kept = {r["doc_id"] for r in judged(docs, labels, too_short_or_repetitive()).where("kept").collect()}
+    assert kept == {i for i in range(800) if i % 19}
+
+
+def test_settings_tighten_the_cheapest_rule_first():
+    none = dict.fromkeys(RULES, 0) | {"ordering": 0, "testing": 0, "poor": 0}
+    groups = [none | {"ordering": 50, "testing": 150}, none | {"symbols": 2, "poor": 9}, none | {"long_words": 1, "ordering": 5, "testing": 14, "poor": 30}, none | {"symbols": 5, "long_words": 3, "poor": 1}]
+    off = {rule: len(cutoffs) for rule, (_, cutoffs) in RULES.items()}
+    assert tightened_settings(groups) == [(off | {"symbols": 4}, 0), (off | {"symbols": 1}, 0), (off | {"symbols": 1, "long_words": 0}, 14)]
+    assert tightened_settings([none | {"ordering": 9, "testing": 9}]) == []
+
+
 def test_few_labels_admit_no_rule(spark):
     docs = spark.createDataFrame([(i, "#### " * 3 + " ".join(f"w{j}" for j in range(60)), "en") for i in range(30)], "doc_id long, text string, lang string")
     labels = spark.createDataFrame([(i, i % 2) for i in range(30)], "doc_id long, quality int")
