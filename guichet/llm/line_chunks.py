@@ -1,10 +1,11 @@
-"""Remove multi-line passages that repeat across the corpus.
+"""Remove passages of several lines, or of one long line, that repeat across the corpus.
 
 A hash rolls over every two neighbouring lines. Where it already stood earlier
 in the corpus a chunk goes on, and where it didn't the chunk ends. Chunk
 boundaries therefore depend on the lines alone: a passage copied into another
 document is one chunk there, from its first line to its last, wherever it
-stands and whatever surrounds it.
+stands and whatever surrounds it. A line of over 50 words is a passage by
+itself and is also compared alone.
 """
 
 from __future__ import annotations
@@ -18,6 +19,8 @@ from guichet.llm.arrow import map_pieces
 from guichet.llm.tables import small_side, staged
 
 DIGEST_BYTES = 16
+# A line with more words than this is compared alone too.
+SHORT_LINE_WORDS = 50
 
 
 def worded_lines(text: str | None) -> list[tuple[int, str]]:
@@ -32,16 +35,22 @@ def rolling_hashes(text: str | None) -> list[tuple[int, bytes]]:
     return [(i, a + b) for (i, _), a, b in zip(lines, digests, digests[1:])]
 
 
-def repeated_chunks(text: str | None, repeated: list[int] | None) -> list[tuple[int, int]]:
-    """Chunks (first line, line after the last) made of the lines in ``repeated`` and, for each, the next one with a word."""
-    starts, chunks = set(repeated or ()), []
-    numbers = [i for i, _ in worded_lines(text)] if starts else []
-    for first, second in zip(numbers, numbers[1:]):
-        if first in starts:
+def long_lines(text: str | None) -> list[tuple[int, bytes]]:
+    """The number and digest of every line of over ``SHORT_LINE_WORDS`` words."""
+    return [(i, xxhash.xxh3_128_digest(line)) for i, line in worded_lines(text) if len(line) > 2 * SHORT_LINE_WORDS and len(line.split()) > SHORT_LINE_WORDS]
+
+
+def repeated_chunks(text: str | None, repeated: list[int] | None, alone: list[int] | None = None) -> list[tuple[int, int]]:
+    """Chunks (first line, line after the last) made of the lines in ``repeated``, each with the next one that has a word, and of those in ``alone``."""
+    starts, single, chunks = set(repeated or ()), set(alone or ()), []
+    numbers = [i for i, _ in worded_lines(text)] if starts or single else []
+    for first, second in zip(numbers, [*numbers[1:], None]):
+        if first in starts or first in single:
+            after = (second if first in starts else first) + 1
             if chunks and first < chunks[-1][1]:
-                chunks[-1] = (chunks[-1][0], second + 1)
+                chunks[-1] = (chunks[-1][0], max(chunks[-1][1], after))
             else:
-                chunks.append((first, second + 1))
+                chunks.append((first, after))
     return chunks
 
 
@@ -60,7 +69,8 @@ def without_repeated_chunks(documents: DataFrame, id_col: str = "doc_id", text_c
     """Every document with the repeated chunks cut from its text.
 
     Two neighbouring lines stay where they first occur together, by document
-    id and then by line, and belong to a repeated chunk everywhere else.
+    id and then by line, and belong to a repeated chunk everywhere else. So
+    does a single line of over ``SHORT_LINE_WORDS`` words.
     Lines without a word are skipped, and cut where they lie inside a chunk.
     Lines are the same only if they are equal byte for byte; those that
     merely share a digest with another line are never cut. Every distinct
@@ -74,7 +84,7 @@ def without_repeated_chunks(documents: DataFrame, id_col: str = "doc_id", text_c
     fields += [T.StructField("first", T.IntegerType()), T.StructField("rolling", T.BinaryType())]
 
     def roll(columns: dict[str, list]) -> dict[str, list]:
-        rows = [(key, h, *found) for key, h, text in zip(columns["_id"], columns["_hash"], columns["text"]) for found in rolling_hashes(text)]
+        rows = [(key, h, *found) for key, h, text in zip(columns["_id"], columns["_hash"], columns["text"]) for found in rolling_hashes(text) + long_lines(text)]
         return {field.name: [row[i] for row in rows] for i, field in enumerate(fields)}
 
     places = map_pieces(keyed, roll, T.StructType(fields))
@@ -84,7 +94,10 @@ def without_repeated_chunks(documents: DataFrame, id_col: str = "doc_id", text_c
     for start in (1, 1 + DIGEST_BYTES):
         repeated = repeated.join(ambiguous, F.substring("rolling", start, DIGEST_BYTES) == ambiguous["digest"], "left_anti")
     later = places.join(repeated, "rolling").where(~place.eqNullSafe(F.col("kept")))
-    later = later.groupBy("_id", "_hash").agg(F.collect_set("first").alias("_repeated"))
+    is_alone = F.octet_length("rolling") == DIGEST_BYTES
+    later = later.groupBy("_id", "_hash").agg(
+        F.collect_set(F.when(~is_alone, F.col("first"))).alias("_repeated"), F.collect_set(F.when(is_alone, F.col("first"))).alias("_alone")
+    )
 
     own = [f for f in documents.schema.fields if f.name.lower() not in ("n_lines", "n_removed_lines", "removed")]
     same = F.col(id_col).eqNullSafe(F.col("_id")) & (F.xxhash64(text_col) == F.col("_hash"))
@@ -94,8 +107,8 @@ def without_repeated_chunks(documents: DataFrame, id_col: str = "doc_id", text_c
 
     def cut(columns: dict[str, list]) -> dict[str, list]:
         out = {f.name: columns[f.name] for f in own} | {text_col: [], "n_lines": [], "n_removed_lines": [], "removed": []}
-        for text, starts in zip(columns[text_col], columns["_repeated"]):
-            chunks = repeated_chunks(text, starts)
+        for text, starts, alone in zip(columns[text_col], columns["_repeated"], columns["_alone"]):
+            chunks = repeated_chunks(text, starts, alone)
             kept = text.split("\n") if text is not None else []
             out["n_lines"].append(len(kept))
             for first, after in reversed(chunks):

@@ -82,7 +82,7 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document without the multi-line passages that stand in an earlier one."""
+    """Every document without the passages of several lines, or of one long line, that stand in an earlier one."""
     return without_repeated_chunks(_table(spark, folder, "documents").select("doc_id", "text"))
 
 

@@ -47,6 +47,15 @@ def test_chunks_join_overlapping_pairs_only():
     assert repeated_chunks(None, None) == []
 
 
+def test_a_long_line_is_a_passage_by_itself(spark):
+    long, short = (" ".join(f"word{i}" for i in range(n)) for n in (51, 50))
+    texts = [f"a\n{long}\nb", long, f"c\n\n{long}\nd", short, short, f"e\n{long}\n{long}", f"a\n{long}\nf"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = {r["doc_id"]: r for r in without_repeated_chunks(docs).collect()}
+    assert [rows[i]["text"] for i in range(7)] == [texts[0], "", "c\n\nd", short, short, "e", "f"]
+    assert [[tuple(c) for c in rows[i]["removed"]] for i in (1, 2, 6)] == [[(0, 1)], [(2, 3)], [(0, 2)]]
+
+
 def test_lines_that_only_share_a_digest_stay(spark, monkeypatch):
     docs = spark.createDataFrame([(1, "a\nb"), (2, "a\nb"), (3, "c\nd"), (4, "c\nd")], "doc_id long, text string")
     same = spark.createDataFrame([(bytearray(line_chunks.xxhash.xxh3_128_digest("b")),)], "digest binary")
