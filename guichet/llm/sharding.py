@@ -64,34 +64,34 @@ def _moved(asked: DataFrame, quotas: dict[tuple[int, int], int]) -> DataFrame:
     return after.groupBy("link", "shard").agg(F.sum("members").alias("members")).where("members > 0")
 
 
-def propagate(blocks: DataFrame, capacity: list[int], max_rounds: int) -> tuple[DataFrame, list[int]]:
+def propagate(blocks: DataFrame, capacity: list[int]) -> tuple[DataFrame, list[int]]:
     """``link, shard, members`` after the rounds, and the free rows of each shard.
 
     A full shard that nobody leaves is closed to further requests, so that a
-    link larger than a shard gathers in as few shards as it needs. Rounds
-    end when no request can be met.
+    link larger than a shard goes on to gather in the next one. Rounds end
+    when no request can be met. They do end: every move takes rows of a link
+    to where more of them are, and closed shards stay closed.
     """
     load = {r["shard"]: r["n"] for r in blocks.groupBy("shard").agg(F.sum("members").alias("n")).collect()}
     room = [most - load.get(shard, 0) for shard, most in enumerate(capacity)]
     closed: set[int] = set()
-    for _ in range(max_rounds):
+    while True:
         asked = _requests(blocks, closed)
         wanted = asked.where("target is not null").groupBy("shard", "target").agg(F.sum("members").alias("n")).collect()
         quotas = move_quotas({(r["shard"], r["target"]): r["n"] for r in wanted}, room)
         quotas = {pair: n for pair, n in quotas.items() if n}
-        shut = closed | {s for s, free in enumerate(room) if not free} - {s for pair in quotas for s in pair}
-        if not quotas and shut == closed:
-            break
         if quotas:
             blocks = staged(_moved(asked, quotas), "shard-blocks")
             for (source, target), n in quotas.items():
                 room[source] += n
                 room[target] -= n
+        shut = closed | {s for s, free in enumerate(room) if not free} - {source for source, _ in quotas}
+        if not quotas and shut == closed:
+            return blocks, room
         closed = shut
-    return blocks, room
 
 
-def balanced_shards(documents: DataFrame, link: Column, shards: int = 24, max_rounds: int = 8) -> DataFrame:
+def balanced_shards(documents: DataFrame, link: Column, shards: int = 24) -> DataFrame:
     """Every row of ``documents`` with its ``shard`` (from 0) and ``slot`` (gapless from 0 in the shard).
 
     Row counts of shards differ by at most one. Rows with equal ``link``
@@ -110,7 +110,7 @@ def balanced_shards(documents: DataFrame, link: Column, shards: int = 24, max_ro
 
     start = numbered(linked, [], ["_row"], "n").withColumn("shard", F.pmod("n", F.lit(shards)).cast("int"))
     blocks = staged(start.groupBy("link", "shard").agg(F.count("*").alias("members")), "shard-blocks")
-    blocks, room = propagate(blocks, capacity, max_rounds)
+    blocks, room = propagate(blocks, capacity)
     ends = list(accumulate(room))
     end_of = F.sum("members").over(Window.partitionBy("link").orderBy("shard"))
     intervals = blocks.withColumn("end", end_of).groupBy("link").agg(F.sort_array(F.collect_list(F.struct("end", "shard"))).alias("parts"))

@@ -36,6 +36,12 @@ def test_link_larger_than_a_shard_fills_few_shards(spark):
     assert len({r["shard"] for r in rows if r["link"] == "hot"}) <= 3
 
 
+def test_link_that_fills_many_shards_leaves_the_others(spark):
+    rows = _sharded(spark, ["hot"] * 80 + [f"single{i}" for i in range(160)], 24)
+    _check_even(rows, 24)
+    assert len({r["shard"] for r in rows if r["link"] == "hot"}) == 8
+
+
 def test_only_linked_rows(spark):
     rows = _sharded(spark, [f"group{i % 6}" for i in range(30)])
     _check_even(rows, 4)
