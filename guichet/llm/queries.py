@@ -12,8 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from guichet.llm.decontaminate import contamination
+from guichet.llm.infilling import verified
 from guichet.llm.line_chunks import without_repeated_chunks
 from guichet.llm.lm_scores import cross_entropy_difference
+from guichet.llm.merkle import leaf_digest, proof_digest, proven
+from guichet.llm.minhash import similar_groups
 from guichet.llm.mixing import copy_plan, cycled_weights, word_count
 from guichet.llm.quality_rules import judged, too_short_or_repetitive
 from guichet.llm.secrets import KINDS, secret_spans
@@ -25,6 +28,8 @@ from guichet.sources.paths import scratch_dir
 SHARDS = 24
 MAX_TOKENS = 512
 TOKENIZER = "byte_bpe_50k.json"
+# One in this many documents is presented with a changed length, to show that its proof then fails.
+TAMPERED = 7
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -100,3 +105,30 @@ def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
     counted = token_counts(_table(spark, folder, "documents"), tokenizer, scratch_dir(spark, "token-cache"))
     return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > MAX_TOKENS).alias("over_limit"))
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents grouped where they share at least 80% of their four-word shingles."""
+    return similar_groups(_table(spark, folder, "documents"), 4)
+
+
+def document_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's place in the manifest of the table, by language, and whether its proof holds.
+
+    One document in seven is presented with a changed length and fails,
+    unless it has none.
+    """
+    leaf = lambda n_chars: leaf_digest(F.col("doc_id"), F.col("source"), F.col("lang"), n_chars, F.col("text"))
+    longer = F.col("n_chars").cast("decimal(20,0)") + 1
+    tampered = F.crc32(F.col("doc_id").cast("string").cast("binary")) % TAMPERED == 0
+    presented = F.when(tampered, leaf(longer)).otherwise(leaf(F.col("n_chars")))
+    found = proven(_table(spark, folder, "documents"), leaf(F.col("n_chars")), F.col("lang"), presented)
+    holds = (F.col("folded_root") == F.col("root")).alias("verified")
+    return found.select("doc_id", "leaf", "subroot", "root", proof_digest(F.col("path")).alias("proof_sha256"), "folded_root", holds)
+
+
+def infilling_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of every document's fill-in-the-middle text and of the text restored from it."""
+    found = verified(_table(spark, folder, "documents"))
+    middle = (F.col("end") - F.col("start")).alias("middle_chars")
+    return found.select("doc_id", "n", "form", F.col("start").alias("prefix_chars"), middle, "output_sha256", "restored_sha256")

@@ -50,3 +50,21 @@ def running_total(df: DataFrame, within: list[str], order: list[str], amount: Co
 def numbered(df: DataFrame, within: list[str], order: list[str], name: str) -> DataFrame:
     """Add ``name``: gapless numbers from 0 within each ``within`` key."""
     return running_total(df, within, order, F.lit(1), name)
+
+
+def ranked(df: DataFrame, within: list[str], order: list[str], rank: str, size: str) -> DataFrame:
+    """Add ``rank``, gapless from 0 in the order of ``order`` within each ``within`` key, and ``size``, the key's rows.
+
+    Rows are sorted by range, so a key that holds most rows is spread over
+    many tasks. ``df`` is read twice and should be a stored table. ``within``
+    columns must not be null.
+    """
+    by = [*within, *order]
+    laid = staged(df.repartitionByRange(*by).sortWithinPartitions(*by).withColumn("_at", F.monotonically_increasing_id()), "ranked")
+    laid = laid.withColumn("_part", F.shiftright("_at", 33))
+    earlier = Window.partitionBy(*within).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    runs = laid.groupBy(*within, "_part").agg(F.min("_at").alias("_first"), F.count("*").alias("_rows"))
+    before = F.coalesce(F.sum("_rows").over(earlier), F.lit(0)) - F.col("_first")
+    runs = runs.select(*within, "_part", before.alias("_shift"), F.sum("_rows").over(Window.partitionBy(*within)).alias(size))
+    placed = laid.join(small_side(staged(runs, "ranked-runs")), [*within, "_part"])
+    return placed.withColumn(rank, F.col("_at") + F.col("_shift")).drop("_at", "_part", "_shift")
