@@ -96,7 +96,7 @@ def _fits(a: Column, b: Column, percent: int) -> Column:
     return F.lit(100) * F.least(a, b) >= F.lit(percent) * F.greatest(a, b)
 
 
-def confirmed(pairs: DataFrame, sets: DataFrame, size: int, percent: int) -> DataFrame:
+def confirmed(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
     """The pairs ``a, b`` of rows whose full shingle sets are similar enough.
 
     The text of a row that stands in very many pairs is joined in lots, so that no task gets them all.
@@ -105,10 +105,11 @@ def confirmed(pairs: DataFrame, sets: DataFrame, size: int, percent: int) -> Dat
 
     def with_text(found: DataFrame, side: str) -> DataFrame:
         lots = found.groupBy(side).agg(F.floor(F.count("*") / PAIRS_AT_ONCE).alias("lots"))
-        texts = sets.select(F.col("row").alias(side), "text").join(lots, side).select(side, F.explode(F.sequence(F.lit(0).cast("long"), "lots")).alias("lot"), F.col("text").alias(f"text_{side}"))
+        lot = F.explode(F.sequence(F.lit(0).cast("long"), "lots")).alias("lot")
+        own = texts.select(F.col("row").alias(side), "text").join(lots, side).select(side, lot, F.col("text").alias(f"text_{side}"))
         other = "b" if side == "a" else "a"
         dealt = found.join(lots, side).withColumn("lot", F.pmod(F.xxhash64(other), F.col("lots") + 1))
-        return dealt.drop("lots").join(texts, [side, "lot"]).drop("lot")
+        return dealt.drop("lots").join(own, [side, "lot"]).drop("lot")
 
     def compare(columns: dict[str, list]) -> dict[str, list]:
         known = {text: shingles(text, size) for text in {*columns["text_a"], *columns["text_b"]}}
@@ -182,17 +183,19 @@ def similar_groups(documents: DataFrame, size: int = 5, percent: int = SIMILAR_P
     """
     signed = staged(with_signatures(documents, size, id_col, text_col), "signatures")
     classes = staged(signed.where("set is not null").groupBy("set").agg(F.min("row").alias("row"), F.min("key").alias("least")), "shingle-sets")
-    sets = staged(signed.select("row", "n_shingles", "bands", "text").join(classes.select("row"), "row"), "distinct-sets")
+    sets = staged(signed.select("row", "n_shingles", "bands").join(classes.select("row"), "row"), "distinct-sets")
     entries = sets.select("row", F.col("n_shingles").alias("n"), F.explode("bands").alias("band"))
     shared = staged(entries.groupBy("band").agg(F.count("*").alias("members")).where("members > 1"), "shared-bands")
     entries = staged(entries.join(shared, "band"), "band-entries")
+    met = staged(entries.select("row").distinct(), "sets-with-candidates")
+    texts = staged(signed.select("row", "text").join(met, "row"), "candidate-texts")
 
     pairs, crowded = band_pairs(entries, percent)
-    links = staged(confirmed(pairs, sets, size, percent), "similar-pairs")
+    links = staged(confirmed(pairs, texts, size, percent), "similar-pairs")
     found = components(links)
     if not crowded.isEmpty():
-        labelled = sets.join(crowded, "row").join(found, F.col("row") == F.col("node"), "left").select("row", "text", F.coalesce("root", "row").alias("component"))
-        more = staged(confirmed(rare_pairs(labelled, size, percent), sets, size, percent), "similar-pairs")
+        labelled = texts.join(crowded, "row").join(found, F.col("row") == F.col("node"), "left").select("row", "text", F.coalesce("root", "row").alias("component"))
+        more = staged(confirmed(rare_pairs(labelled, size, percent), texts, size, percent), "similar-pairs")
         if not more.isEmpty():
             found = components(links.unionByName(more))
 
