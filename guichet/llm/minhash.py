@@ -145,7 +145,8 @@ def rare_pairs(sets: DataFrame, size: int, percent: int) -> DataFrame:
     """Pairs ``a, b`` of ``sets`` from different components that share one of their rarest shingles.
 
     ``sets`` holds ``row, text, component``. Two sets with ``percent`` in common share that much of the larger one.
-    If each set's shingles stand in one order, rarest first, the sets meet before the last ``percent`` of either begin.
+    If each set's shingles stand in one order, rarest first, the sets meet before the last ``percent`` of either begin,
+    and from where they first meet, both still have as many shingles as the two must share.
     """
     schema = T.StructType([T.StructField(name, T.LongType()) for name in ("row", "component", "n", "shingle")])
 
@@ -161,13 +162,15 @@ def rare_pairs(sets: DataFrame, size: int, percent: int) -> DataFrame:
     known = staged(found.groupBy("shingle").agg(F.count("*").alias("sets")), "shingle-counts")
     place = F.row_number().over(Window.partitionBy("row").orderBy("sets", "shingle"))
     first = found.join(known, "shingle").withColumn("place", place).where(F.col("place") <= F.col("n") - F.ceil(F.col("n") * percent / 100) + 1)
-    first = staged(first.where("sets > 1").select("shingle", "row", "component", "n"), "rare-shingles")
+    first = staged(first.where("sets > 1").select("shingle", "row", "component", "n", "place"), "rare-shingles")
     # The largest component of a shingle is only looked up, never looking: its own sets need no comparison.
     parts = first.groupBy("shingle", "component").agg(F.count("*").alias("sets"))
     largest = staged(parts.groupBy("shingle").agg(F.max_by("component", F.struct("sets", "component")).alias("largest"), F.count("*").alias("parts")).where("parts > 1"), "shingle-components")
     mixed = staged(first.join(largest, "shingle"), "mixed-shingles")
-    other = mixed.select("shingle", F.col("row").alias("b"), F.col("component").alias("component_b"), F.col("n").alias("n_b"))
-    met = mixed.where("component != largest").join(other, "shingle").where("component != component_b").where(_fits(F.col("n"), F.col("n_b"), percent))
+    other = mixed.select("shingle", F.col("row").alias("b"), F.col("component").alias("component_b"), F.col("n").alias("n_b"), F.col("place").alias("place_b"))
+    left = F.least(F.col("n") - F.col("place"), F.col("n_b") - F.col("place_b")) + 1
+    enough = (100 + percent) * left >= percent * (F.col("n") + F.col("n_b"))
+    met = mixed.where("component != largest").join(other, "shingle").where("component != component_b").where(enough)
     return met.select(*_ordered(F.col("row"), F.col("b")))
 
 
