@@ -1,19 +1,20 @@
 """From message payload bytes to ticket columns.
 
 All three steps are plain Catalyst expressions, so they run unchanged on batch
-and streaming DataFrames and stay inside the JVM. When a later step needs only
-some ticket fields, Catalyst prunes the JSON schema down to those fields.
+and streaming DataFrames and stay inside the JVM.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from guichet.functions.schema import TICKET_FIELDS, TICKET_SCHEMA
 
-# How the text of a JSON object begins and ends.
-_OBJECT_START, _OBJECT_END = r'^\s*\{\s*["}]', r"\}\s*\z"
+# Payloads are read as the only element of an array that ends in null.
+_ONE_TICKET = T.ArrayType(TICKET_SCHEMA)
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def payload_text(value: Column) -> Column:
@@ -25,15 +26,15 @@ def ticket_struct(text: Column) -> Column:
     """Decode JSON text against the six-field ticket schema.
 
     Field names match exactly (case counts) and extra fields are ignored. A
-    number or object in a text field keeps its JSON text. Input that is not a
-    JSON object gives a struct of six nulls; null or blank text gives null.
-    The default PERMISSIVE mode never raises: a field of the wrong type
-    becomes null while its siblings are kept. No options are passed, so
-    Catalyst can narrow the parse to the fields a query actually uses; the
-    parser alone would accept single-quoted names and text after the object.
+    number or object in a text field keeps its JSON text. Text that is not
+    exactly one JSON object gives null. Spark's parser stops after the first
+    value, so the text is parsed inside an array: anything after the object
+    makes the array invalid, longer or shorter. The default PERMISSIVE mode
+    never raises: a field of the wrong type becomes null while its siblings
+    are kept.
     """
-    is_object = text.rlike(_OBJECT_START) & text.rlike(_OBJECT_END)
-    return F.from_json(F.when(text.rlike(r"^\s*\{") & ~is_object, F.lit("{}")).otherwise(text), TICKET_SCHEMA)
+    tickets = F.from_json(F.concat(F.lit("["), text, F.lit(",null]")), _ONE_TICKET, _STRICT_JSON)
+    return F.when((F.size(tickets) == 2) & tickets[1].isNull(), tickets[0])
 
 
 def payload_to_text(df: DataFrame, value: str = "value") -> DataFrame:

@@ -3,7 +3,9 @@
 Kafka assigns partitions, offsets and send times itself. In a file-backed
 topic, each task of a publish (or of a stream's micro-batch) fills a new topic
 partition with consecutive offsets from 0, and each publish writes its own
-subfolder, which the topic readers pick up.
+subfolder, which the topic readers pick up. Partition numbers are claimed in
+blocks, one for each publish, by creating a file beside the messages. Two
+publishers can't create the same file, so no position repeats.
 """
 
 from __future__ import annotations
@@ -18,9 +20,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from guichet.functions.encode import ticket_payload
 from guichet.functions.schema import ENVELOPE_SCHEMA
-from guichet.sources.paths import path_exists
+from guichet.sources.paths import create_file, file_names, path_exists
 from guichet.sources.topic import Topic, topic_snapshot
 
+# Partitions, and so tasks, of one publish to a file-backed topic. Numbers last for two million publishes.
+BLOCK_PARTITIONS = 1024
+# Folder of the claimed blocks; readers skip names that start with an underscore.
+_CLAIMS = "_partitions"
+
 
 def kafka_sink_options(topic: Topic) -> dict[str, str]:
     """Options of Spark's Kafka sink: the caller's connection and the target topic."""
@@ -32,18 +39,27 @@ def topic_records(tickets: DataFrame) -> DataFrame:
     return tickets.select(F.lit(None).cast("binary").alias("key"), ticket_payload().cast("binary").alias("value"))
 
 
-def _next_partition(spark: SparkSession, topic: Topic) -> int:
-    """The first partition number that a file-backed topic does not use yet."""
-    if not path_exists(spark, topic.path):
-        return 0
-    last = topic_snapshot(spark, topic).agg(F.max("partition").alias("last")).first()["last"]
-    return 0 if last is None else last + 1
+def _claimed_partitions(spark: SparkSession, topic: Topic) -> int:
+    """The first number of a block of partitions that no other publish uses.
+
+    Only the first claim reads the topic, to start above the partitions it has.
+    """
+    claims = f"{topic.path}/{_CLAIMS}"
+    taken = [int(name) for name in file_names(spark, claims)]
+    if taken:
+        block = max(taken) + 1
+    else:
+        last = topic_snapshot(spark, topic).agg(F.max("partition").alias("last")).first()["last"] if path_exists(spark, topic.path) else None
+        block = 0 if last is None else last // BLOCK_PARTITIONS + 1
+    while not create_file(spark, f"{claims}/{block}"):
+        block += 1
+    return block * BLOCK_PARTITIONS
 
 
 def _envelope(records: DataFrame, topic: Topic) -> DataFrame:
-    first = _next_partition(records.sparkSession, topic)
+    first = _claimed_partitions(records.sparkSession, topic)
     types = {f.name: f.dataType for f in ENVELOPE_SCHEMA.fields}
-    return records.select(
+    return records.coalesce(BLOCK_PARTITIONS).select(
         F.col("key"),
         F.col("value"),
         F.lit(topic.name).alias("topic"),

@@ -7,11 +7,15 @@ shared folder that the cluster names in ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
+import threading
 import time
 import uuid
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
+_CREATING = threading.Lock()
+
 
 def _hadoop_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -26,6 +30,29 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hadoop_path))
 
 
+def file_names(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the visible files in ``folder``; none if it doesn't exist."""
+    fs, root = _hadoop_path(spark, folder)
+    names = [status.getPath().getName() for status in fs.listStatus(root) if status.isFile()] if fs.exists(root) else []
+    return [name for name in names if not name.startswith((".", "_"))]
+
+
+def create_file(spark: SparkSession, path: str) -> bool:
+    """Create an empty file; false if it is there already, whoever made it.
+
+    One of several callers at once succeeds: threads take turns, and shared
+    file systems such as HDFS create files atomically.
+    """
+    fs, target = _hadoop_path(spark, path)
+    with _CREATING:
+        try:
+            return bool(fs.createNewFile(target))
+        except Py4JJavaError:
+            if fs.exists(target):
+                return False
+            raise
+
+
 def finished_table(spark: SparkSession, folder: str) -> bool:
     """Whether a Spark write to ``folder`` completed.
 

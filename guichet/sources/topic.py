@@ -227,12 +227,20 @@ def only_new_messages(messages: DataFrame, positions: DataFrame, max_broadcast_r
     return joined.where(keep).select(*ENVELOPE_COLUMNS)
 
 
-def require_all_offsets(messages: DataFrame) -> None:
-    """Raise if offsets are missing between the messages of a partition.
+def require_all_offsets(messages: DataFrame, positions: DataFrame | None = None) -> None:
+    """Raise if messages are missing from a partition, in between or at the start.
 
-    Reads two envelope columns and brings one row to the driver.
+    With ``positions`` (``topic, partition, start_offset``), the first
+    message of a partition must stand at its position; one without a
+    position may start anywhere. Reads two envelope columns and brings one
+    row to the driver.
     """
-    gap = offset_gaps(messages).where("missing > 0").orderBy("partition").first()
+    found = offset_gaps(messages)
+    if positions is not None:
+        found = found.join(positions.select("topic", "partition", "start_offset"), ["topic", "partition"], "left")
+        found = found.withColumn("missing", F.col("missing") + F.coalesce(F.col("first_offset") - F.col("start_offset"), F.lit(0)))
+        found = found.withColumn("first_offset", F.coalesce("start_offset", "first_offset"))
+    gap = found.where("missing > 0").orderBy("partition").first()
     if gap is not None:
         raise RuntimeError(
             f"{gap['missing']} messages are missing from partition {gap['partition']} of {gap['topic']} between offsets "
@@ -240,6 +248,25 @@ def require_all_offsets(messages: DataFrame) -> None:
         )
 
 
+def check_new_offsets(spark: SparkSession, topic: Topic, positions: DataFrame, checked_dir: str) -> None:
+    """Raise if unread messages of a file-backed topic are missing; look only at those not checked before.
+
+    The offsets checked so far are kept in ``checked_dir``, one row per
+    partition and start. Files checked before are skipped by their offset
+    statistics; a partition added since has a higher number than the others.
+    """
+    messages = topic_snapshot(spark, topic)
+    if finished_table(spark, checked_dir):
+        checked = spark.read.schema(POSITIONS_SCHEMA).parquet(checked_dir)
+        positions = positions.unionByName(checked).groupBy("topic", "partition").agg(F.max("start_offset").alias("start_offset"))
+        known = positions.where(F.col("topic") == topic.name).agg(F.min("start_offset").alias("least"), F.max("partition").alias("last")).first()
+        if known["least"] is not None:
+            messages = messages.where((F.col("offset") >= known["least"]) | (F.col("partition") > known["last"]))
+    messages = only_new_messages(messages, positions)
+    require_all_offsets(messages, positions)
+    latest_offsets(messages).write.mode("append").parquet(checked_dir)
+
+
 def kafka_start_json(topic: Topic, start_offsets: DataFrame, partitions: Iterable[int]) -> str:
     """``startingOffsets`` JSON that names every partition of the topic.
 
@@ -268,7 +295,9 @@ def topic_stream(
     ``positions_dir`` to keep its first-start positions (see
     ``saved_start_offsets``). By default lost data stops the query: offsets
     deleted from Kafka, files listed but gone, or, at each start of a
-    file-backed stream, a gap between the offsets to read. With
+    file-backed stream, offsets missing after those checked at the start
+    before, the oldest ones included. So keep a file until the stream has
+    been started again after reading it. With
     ``fail_on_data_loss=False`` the missing messages are simply absent.
 
     ``min_partitions`` works as in ``topic_snapshot``, for each micro-batch.
@@ -282,7 +311,7 @@ def topic_stream(
         raise ValueError("a file-backed topic stream needs positions_dir beside its checkpoint")
     positions = saved_start_offsets(spark, topic, positions_dir, start_offsets)
     if fail_on_data_loss:
-        require_all_offsets(only_new_messages(topic_snapshot(spark, topic), positions))
+        check_new_offsets(spark, topic, positions, f"{positions_dir.rstrip('/')}-checked")
     messages = only_new_messages(_file_stream(spark, topic, fail_on_data_loss, max_files_per_trigger), positions)
     return _spread(messages, min_partitions)
 

@@ -49,10 +49,9 @@ def test_enrich_keeps_one_row_per_message(spark):
     assert compact.columns[-2:] == ["created_ts", "support_team"]
 
 
-def test_objects_must_be_json_to_their_end(spark):
-    from guichet.functions.decode import flatten_ticket
-
+def test_payloads_that_are_not_exactly_one_json_object(spark):
     # Deliberately malformed payloads.
-    cases = ["{'ticket_id': 7}", '{"ticket_id": 7} trailing', ' {"ticket_id": 7}\n']
-    rows = spark.createDataFrame([(i, c.encode()) for i, c in enumerate(cases)], "i int, value binary")
-    assert [r["ticket_id"] for r in flatten_ticket(rows.orderBy("i")).collect()] == [None, None, 7]
+    cases = ["{'ticket_id': 7}", '{"ticket_id": 7} trailing', '{"ticket_id":1} {"ticket_id":2}', '{"ticket_id":1} junk}', """{"ticket_id":7,'client_id':5}"""]
+    cases += ['{"ticket_id":1},{"ticket_id":2}', '{"ticket_id":1}]', '{"ticket_id":1}],[{"ticket_id":2}', '{"ticket_id":1},', '{"ticket_id":1,"priorite":NaN}', "null"]
+    rows = spark.createDataFrame([(c.encode(),) for c in [*cases, ' {"ticket_id": 7}\n']], "value binary").coalesce(1)
+    assert [tuple(r) for r in decode.flatten_ticket(rows).collect()] == [(None,) * 6] * len(cases) + [(7, *[None] * 5)]

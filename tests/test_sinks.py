@@ -4,13 +4,18 @@ from __future__ import annotations
 
 import datetime
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from guichet.functions.schema import ARCHIVE_SCHEMA, report_schema
+from guichet.functions.schema import ARCHIVE_SCHEMA, TICKET_SCHEMA, report_schema
+from guichet.operators.reports import offset_gaps
 from guichet.sinks import files as sinks
+from guichet.sinks import topic as topic_sink
 from guichet.sinks.jdbc import JdbcConnection, jdbc_append, jdbc_overwrite
+from guichet.sinks.topic import publish_batch
 from guichet.sources import files as sources
+from guichet.sources.topic import Topic, topic_snapshot
 
 # Text values made up for the tests: separators, quotes, line breaks, spaces.
 AWKWARD_TEXTS = [
@@ -122,3 +127,24 @@ def test_jdbc_write_without_a_driver_raises(spark):
 def test_jdbc_options_carry_caller_credentials():
     conn = JdbcConnection(url="jdbc:example://db/support", user="u", password="p", driver="org.example.Driver", properties={"ssl": "true"})
     assert conn.options() == {"url": "jdbc:example://db/support", "user": "u", "password": "p", "driver": "org.example.Driver", "ssl": "true"}
+
+
+def test_publishers_at_once_never_repeat_a_position(spark, workdir):
+    target = Topic.files("tickets", f"{workdir}/topic")
+    tickets = spark.range(0, 60, 1, 3).selectExpr(
+        "int(id) as ticket_id", "1 as client_id", "'' as created_at", "'' as demande", "'' as type_demande", "'' as priorite"
+    )
+    with ThreadPoolExecutor(4) as pool:
+        list(pool.map(lambda _: publish_batch(spark, tickets, target).count(), range(6)))
+    sent = topic_snapshot(spark, target)
+    assert sent.count() == sent.select("partition", "offset").distinct().count() == 360
+    assert offset_gaps(sent).where("missing > 0 or first_offset > 0").isEmpty()
+
+
+def test_publishing_reads_the_topic_at_most_once(spark, workdir, monkeypatch):
+    target = Topic.files("tickets", f"{workdir}/topic")
+    tickets = spark.createDataFrame([(1, 2, "a", "b", "c", "d")], TICKET_SCHEMA)
+    publish_batch(spark, tickets, target)
+    monkeypatch.setattr(topic_sink, "topic_snapshot", None)
+    publish_batch(spark, tickets, target)
+    assert topic_snapshot(spark, target).count() == 2

@@ -305,3 +305,26 @@ def topic_snapshot_of(spark, topic):
     from guichet.sources.topic import topic_snapshot
 
     return topic_snapshot(spark, topic)
+
+
+def test_losing_the_oldest_unread_messages_stops_the_stream(spark, workdir):
+    topic_dir, base = f"{workdir}/topic", f"{workdir}/run"
+    write_topic_part(spark, _part(0, 10, first_offset=0), f"{topic_dir}/a")
+    positions = spark.createDataFrame([(TOPIC, 0, 4)], "topic string, partition int, start_offset bigint")
+
+    def run(topic, **options):
+        messages = topic_stream(spark, topic, positions_dir=f"{base}/start", start_offsets=positions, **options)
+        streams.await_queries([streams.start_append(messages, f"{base}/cp", f"{base}/out", trigger=AVAILABLE_NOW)])
+        return sorted(r["offset"] for r in spark.read.parquet(f"{base}/out").collect())
+
+    # Messages from offset 4 on are unread; those before 6 are gone.
+    write_topic_part(spark, _part(6, 4, first_offset=6), f"{workdir}/late/a")
+    with pytest.raises(RuntimeError, match="2 messages are missing"):
+        run(Topic.files(TOPIC, f"{workdir}/late"))
+    assert run(Topic.files(TOPIC, topic_dir)) == list(range(4, 10))
+
+    # After a stop, the next message is 12 instead of 10.
+    write_topic_part(spark, _part(12, 3, first_offset=12), f"{topic_dir}/b")
+    with pytest.raises(RuntimeError, match="2 messages are missing"):
+        run(Topic.files(TOPIC, topic_dir))
+    assert run(Topic.files(TOPIC, topic_dir), fail_on_data_loss=False) == [*range(4, 10), 12, 13, 14]
