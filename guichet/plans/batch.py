@@ -67,7 +67,7 @@ POST_ANALYSIS_OUTPUTS = {
 _CSV_REPORTS = ("tickets_by_day", "top_clients")
 
 
-def _write_reports(reports: dict[str, DataFrame], out: str, outputs: dict[str, str]) -> None:
+def write_reports(reports: dict[str, DataFrame], out: str, outputs: dict[str, str]) -> None:
     """Write the reports as concurrent Spark jobs; the first failure is raised."""
 
     def write(name: str) -> None:
@@ -109,7 +109,7 @@ def batch_report(snapshot: DataFrame, out: str, k: int = DEFAULT_TOP_K, show: bo
     if show:
         by_type = reports["tickets_by_type"]
         by_type.show(by_type.count(), truncate=False)
-    _write_reports(reports, out, BATCH_OUTPUTS)
+    write_reports(reports, out, BATCH_OUTPUTS)
     return stack_reports(reports)
 
 
@@ -167,7 +167,7 @@ def report_from_parquet(spark: SparkSession, path: str, out: str, k: int = DEFAU
     reports = reports_from_export(stored, k)
     with ThreadPoolExecutor(max_workers=1) as pool:
         conversion = pool.submit(export_csv, stored, f"{out}/{POST_ANALYSIS_OUTPUTS['tickets_csv']}")
-        _write_reports(reports, out, POST_ANALYSIS_OUTPUTS)
+        write_reports(reports, out, POST_ANALYSIS_OUTPUTS)
         conversion.result()
     return stack_reports(reports)
 
@@ -181,7 +181,7 @@ def report_from_enriched_export(snapshot: DataFrame, out: str, k: int = DEFAULT_
     enriched_path = f"{out}/{BATCH_OUTPUTS['tickets_enriched']}"
     export_parquet(enrich_tickets(snapshot), enriched_path)
     reports = reports_from_export(parquet_scan(spark, enriched_path), k)
-    _write_reports(reports, out, POST_ANALYSIS_OUTPUTS)
+    write_reports(reports, out, POST_ANALYSIS_OUTPUTS)
     return stack_reports(reports)
 
 

@@ -349,3 +349,14 @@ SELECT CAST(date_trunc('month', created_at_ts) AS DATE) AS mois, equipe_support,
        CAST(count(earlier) AS BIGINT) AS nb_repeats, count(earlier) / count(*) AS repeat_share
 FROM tickets GROUP BY ALL
 """
+
+# Producer retries left out: the same payload sent at most 30 seconds after its previous copy.
+STREAM_CLEAN_INGEST_SQL = f"""
+SELECT {_TICKET_COLUMNS}, {_CREATED_AT_TS} AS created_at_ts, {_TEAM} AS equipe_support
+FROM (
+  SELECT *, lag("timestamp") OVER (PARTITION BY value ORDER BY "timestamp", "partition", "offset") AS previous
+  FROM ({_DECODED}) d
+) d
+WHERE COALESCE("timestamp" - previous > INTERVAL 30 SECOND, TRUE)
+  AND COALESCE(CAST(ticket_id AS VARCHAR), CAST(client_id AS VARCHAR), created_at, demande, type_demande, priorite) IS NOT NULL
+"""

@@ -31,6 +31,7 @@ from guichet.sources import files as file_sources
 from guichet.sources import topic as topic_sources
 from guichet.sources.paths import scratch_dir
 from guichet.sources.topic import Topic
+from guichet.streaming import clean_ingest
 from guichet.streaming import queries as streams
 
 TOPIC_NAME = "client_tickets"
@@ -412,3 +413,11 @@ def stream_batch_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     query = streams.start_batch_appender(compact, f"{work}/checkpoints/appender", append_rows, log_path=f"{work}/batch_log", trigger=AVAILABLE_NOW)
     streams.await_queries([query])
     return spark.read.schema(streams.batch_log_schema()).parquet(f"{work}/batch_log").select("batch_id", "nb_rows")
+
+
+def stream_clean_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every ticket of the topic once, from a stream that leaves out producer retries and undecodable messages."""
+    work = scratch_dir(spark, "stream_clean_ingest")
+    query = clean_ingest.stream_clean_ingest(topic_sources.topic_replay(spark, TicketTables(spark, tables_dir).topic), work, AVAILABLE_NOW)
+    streams.await_queries([query])
+    return clean_ingest.clean_tickets(spark, work)

@@ -37,6 +37,12 @@ def file_names(spark: SparkSession, folder: str) -> list[str]:
     return [name for name in names if not name.startswith((".", "_"))]
 
 
+def folder_names(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the folders in ``folder``; none if it doesn't exist."""
+    fs, root = _hadoop_path(spark, folder)
+    return [status.getPath().getName() for status in fs.listStatus(root) if status.isDirectory()] if fs.exists(root) else []
+
+
 def create_file(spark: SparkSession, path: str) -> bool:
     """Create an empty file; false if it is there already, whoever made it.
 

@@ -1,5 +1,6 @@
 """Structured Streaming queries over the ticket topic."""
 
+from guichet.streaming.clean_ingest import clean_tickets, quarantined, stream_clean_ingest
 from guichet.streaming.queries import (
     await_queries,
     batch_log_schema,
@@ -23,7 +24,9 @@ from guichet.streaming.queries import (
 __all__ = [
     "await_queries",
     "batch_log_schema",
+    "clean_tickets",
     "monitor_counts",
+    "quarantined",
     "raw_text",
     "read_complete_table",
     "running_count_by_type",
@@ -32,6 +35,7 @@ __all__ = [
     "start_batch_appender",
     "start_complete",
     "start_ticket_monitor",
+    "stream_clean_ingest",
     "stream_count_by_type",
     "stream_decode_quality",
     "stream_enriched",
