@@ -23,7 +23,7 @@ from guichet.llm.secrets import KINDS, secret_spans
 from guichet.llm.sharding import balanced_shards
 from guichet.llm.simhash import hex_fingerprint, near_duplicates
 from guichet.llm.token_counts import token_counts
-from guichet.sources.paths import scratch_dir
+from guichet.sources.paths import shared_dir
 
 SHARDS = 24
 MAX_TOKENS = 512
@@ -101,9 +101,10 @@ def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Bytes and tokens of every document, and whether it exceeds a context of 512 tokens.
 
     The tokenizer file is looked up in the folder that ``TOKENIZER_DIR`` names.
+    Counts are kept for later runs in ``guichet/token-counts`` under the shared folder.
     """
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
-    counted = token_counts(_table(spark, folder, "documents"), tokenizer, scratch_dir(spark, "token-cache"))
+    counted = token_counts(_table(spark, folder, "documents"), tokenizer, f"{shared_dir(spark)}/guichet/token-counts")
     return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > MAX_TOKENS).alias("over_limit"))
 
 

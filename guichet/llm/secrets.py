@@ -2,21 +2,27 @@
 
 The patterns catch assignments, access keys and long hexadecimal runs. A
 linear-chain conditional random field (CRF) adds secrets that no pattern
-describes. It tags tokens as outside, begin or inside of a secret from their
-shape, the words and signs around them and the look of the whole document.
-It is trained on the tokens of a bounded sample of documents, with the
-patterns' matches as labels.
+describes, codes of several blocks among them. It tags every token of a text
+as outside, begin or inside of a secret, from its shape, the words around it and the
+look of the whole document.
+
+No labels for secrets exist. The field is trained on short pieces of a bounded sample
+of documents into which made-up secrets of several kinds are put, and harmless things
+that look like secrets. Where the patterns match in those pieces, that is labelled too.
 """
 
 from __future__ import annotations
 
 import math
+import random
 import re
 import string
+import uuid
 from collections import Counter
 from collections.abc import Iterable
 
 import numpy as np
+from pyspark.core.broadcast import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -34,16 +40,27 @@ _LONG = {"access": re.compile(r"AKIA[A-Z0-9]{14,}"), "hex": re.compile(r"[0-9a-f
 KINDS = (*PATTERNS, "crf")
 
 OUTSIDE, BEGIN, INSIDE = range(3)
-_DIGITS = re.compile(r"[0-9]+")
-_TOKEN = re.compile(r"[A-Za-z0-9+/_.=-]+")
-_TOKEN_CHARS = frozenset(string.ascii_letters + string.digits + "+/_.=-")
-_WORD = re.compile(r"[^\W\d_]+")
-MIN_TOKEN = 8
-# Tokens at most so far apart, with no word between them, are neighbours in a chain.
-MAX_GAP = 3
-# Documents in the training sample, and passes over it.
-TRAINING_DOCUMENTS = 4000
+# Runs without white space, quotes, brackets or separators, with dots only inside and equals signs only at the end; and the signs.
+_SIGNS = "\\s\"'`,;:()<>{}=.\\[\\]"
+_TOKEN = re.compile(f"[^{_SIGNS}]+(?:\\.+[^{_SIGNS}]+)*=*|[^\\s]")
+_HARD = re.compile("[b-df-hj-np-tv-xz]{5}")
+_VOWELS = frozenset("aeiouyäöüàâéèêëîïôûùáíóúAEIOUY")
+# Documents in the training sample, characters taken from each, and passes over it.
+TRAINING_DOCUMENTS, TRAINING_CHARS = 1000, 80
 PASSES = 6
+# Taken off the score of every begin: secrets are rarer in texts than in training.
+CAUTION = 0.8
+
+# Made-up sentences for training: what stands around a secret, and the same words without one.
+CARRIERS = (
+    "password is {}", "pwd {}", "the secret key {} works", "auth key {}", "log in as admin with {}", "passphrase {}", "the pass phrase is {}",
+    "credentials root {}", "use key {} here", "mot de passe {}", "clé secrète {}", "das Passwort lautet {}", "la contraseña es {}", "Bearer {}",
+    "private key = {}", "api token {}", "pin code {}", "unlock it with {}", "{}",
+)
+HARMLESS = (
+    "forgot the password again", "the key point is this", "a token of thanks", "the secret garden", "use the key to open the door", "password policy",
+    "mot de passe oublié", "das Passwort ändern", "see {}", "file {} was saved", "on {}", "order {} was sent", "write to {}", "the key {} is missing", "version {}",
+)
 
 Span = tuple[str, int, int]
 
@@ -63,71 +80,116 @@ def in_order(spans: list[Span]) -> list[Span]:
     return sorted(spans, key=lambda s: (s[1], KINDS.index(s[0]), s[2]))
 
 
-def chains(text: str) -> list[list[tuple[int, int]]]:
-    """Tokens that may be secrets, in chains of neighbours.
-
-    Only tokens of ``MIN_TOKEN`` characters with a digit may be secrets. All
-    others are outside by definition, so the best tagging of a whole text is
-    that of its chains, each between two outside tokens.
-    """
-    found: list[list[tuple[int, int]]] = []
-    last = 0
-    for digit in _DIGITS.finditer(text):
-        start = digit.start()
-        if start < last:
-            continue
-        while start > last and text[start - 1] in _TOKEN_CHARS:
-            start -= 1
-        before, last = last, _TOKEN.match(text, start).end()
-        if last - start < MIN_TOKEN:
-            continue
-        near = found and found[-1][-1][1] == before and start - before <= MAX_GAP and not _WORD.search(text, before, start)
-        found[-1].append((start, last)) if near else found.append([(start, last)])
-    return found
-
-
-def document_features(text: str) -> list[str]:
+def made_up_secret(rng: random.Random) -> str:
+    """A secret for training: letters, letters and digits, with signs, base 64, or a recovery code in blocks."""
+    draw = lambda alphabet, low, high: "".join(rng.choices(alphabet, k=rng.randint(low, high)))
+    blocks = lambda alphabet, size: " ".join("".join(rng.choices(alphabet, k=size)) for _ in range(rng.randint(3, 6)))
+    mixed = string.ascii_letters + string.digits
+    kinds = (
+        lambda: draw(string.ascii_letters, 10, 32),
+        lambda: draw(rng.choice((string.ascii_lowercase, string.ascii_uppercase)) + rng.choice(("", string.digits)), 14, 32),
+        lambda: draw(mixed, 8, 40),
+        lambda: draw(mixed + "!@#$%&*-_", 8, 20),
+        lambda: draw(mixed + "+/", 20, 44) + "=" * rng.randrange(3),
+        lambda: blocks(string.ascii_uppercase + string.digits, rng.randint(4, 6)),
+    )
+    return rng.choice(kinds)()
+
+
+def made_up_lookalike(rng: random.Random, words: list[str]) -> str:
+    """Something harmless that looks like a secret: a date, file, number, address, version or name in code."""
+    word, number = lambda: rng.choice(words).lower(), lambda digits: str(rng.randrange(10 ** (digits - 1), 10**digits))
+    kinds = (
+        lambda: f"20{number(2)}-{rng.randint(1, 12):02}-{rng.randint(1, 28):02}",
+        lambda: f"{word()}_{word()}_{rng.choice(('v2', 'final', number(4)))}.{rng.choice(('pdf', 'txt', 'csv', 'py', 'png'))}",
+        lambda: f"/{word()}/{word()}{number(1)}/{word()}.{rng.choice(('html', 'conf', 'log'))}",
+        lambda: f"{rng.choice(('ORD', 'INV', 'ID', 'REF'))}-{number(rng.randint(4, 8))}",
+        lambda: f"{word()}.{word()}{number(2)}@{word()}.com",
+        lambda: f"{number(1)}.{number(2)}.{number(1)}",
+        lambda: f"+{number(2)}-{number(3)}-{number(7)}",
+        lambda: word() + rng.choice(words).title() + rng.choice(words).title(),
+        lambda: number(rng.randint(3, 12)),
+        word,
+    )
+    return rng.choice(kinds)()
+
+
+def document_feature(text: str) -> str:
     """The look of the whole document: how much of it is code-like."""
     signs = sum(map(text.count, "={};"))
-    return [f"file={min(5, int(math.log2(1 + 1000 * signs / (len(text) + 1))))}"]
+    return f"file={min(5, int(math.log2(1 + 1000 * signs / (len(text) + 1))))}"
 
 
-def token_features(text: str, start: int, end: int) -> list[str]:
-    """Shape of a token, and the word and sign on either side."""
-    token = text[start:end]
+def shape_features(token: str) -> list[str]:
+    """What a token looks like by itself."""
     kinds = ["0" if c.isdigit() else "a" if c.islower() else "A" if c.isupper() else "-" for c in token]
     changes = sum(a != b for a, b in zip(kinds, kinds[1:]))
-    counts = Counter(token)
-    spread = -sum(n / len(token) * math.log2(n / len(token)) for n in counts.values())
-    left, right = text[max(0, start - 40) : start], text[end : end + 40]
-    before, after = _WORD.findall(left), _WORD.search(right)
+    size, letters = len(token), sum(kind in "aA" for kind in kinds)
+    spread = -sum(n / size * math.log2(n / size) for n in Counter(token).values())
+    hard = max((len(run) for run in re.split("[^b-df-hj-np-tv-xzB-DF-HJ-NP-TV-XZ]", token)), default=0)
+    vowels = sum(c in _VOWELS for c in token)
+    length, classes = min(12, size // 3), "".join(sorted(set(kinds)))
     return [
         "bias",
-        f"length={min(12, len(token) // 4)}",
-        f"classes={''.join(sorted(set(kinds)))}",
-        f"changes={min(6, 10 * changes // len(token))}",
-        f"digits={10 * kinds.count('0') // len(token)}",
+        f"length={length}",
+        f"classes={classes},{length}",
+        f"changes={min(6, 10 * changes // size)},{kinds[0]}",
+        f"digits={10 * kinds.count('0') // size}",
         f"spread={int(2 * spread)}",
-        f"word-1={before[-1].lower() if before else ''}",
-        f"word+1={after[0].lower() if after else ''}",
-        f"sign-1={left.rstrip()[-1:]}",
-        f"sign+1={right[:1]}",
+        f"consonants={min(hard, 7)},{length}",
+        f"vowels={8 * vowels // letters if letters else -1},{length}",
     ]
 
 
-def training_chains(text: str | None) -> list[tuple[list[list[str]], list[int]]]:
-    """Features and labels of every chain; a token is labelled by the pattern match that it touches."""
-    found, text = chains(text or ""), text or ""
-    if not found:
-        return []
-    spans, whole, out = pattern_spans(text), document_features(text), []
-    for chain in found:
-        labels, previous = [], None
-        for start, end in chain:
-            hit = next((s for s in spans if s[1] < end and start < s[2]), None)
-            labels.append(OUTSIDE if hit is None else INSIDE if hit == previous else BEGIN)
-            previous = hit
-        out.append(([token_features(text, *token) + whole for token in chain], labels))
+def word_features(token: str, place: str) -> list[str]:
+    """What a token says about the one beside it."""
+    return [f"{place}={token.rstrip('=').lower()[:20]}", f"{place} plain={token[1:].isalpha() and token[1:].islower() and not _HARD.search(token)}"]
+
+
+# Where a neighbour stands, seen from the token.
+PLACES = {-3: "word-3", -2: "word-2", -1: "word-1", 1: "word+1"}
+
+
+def all_features(tokens: list[str], whole: str) -> list[list[str]]:
+    """Features of every token of a text."""
+    at = lambda i: tokens[i] if 0 <= i < len(tokens) else ""
+    return [shape_features(token) + [f for step, place in PLACES.items() for f in word_features(at(i + step), place)] + [whole] for i, token in enumerate(tokens)]
+
+
+def labelled(text: str, secrets: list[tuple[int, int]]) -> tuple[list[str], list[int]]:
+    """Tokens of a text and their tags, given the ranges of its secrets."""
+    tokens, tags, previous = [], [], None
+    for match in _TOKEN.finditer(text):
+        hit = next((s for s in secrets if s[0] < match.end() and match.start() < s[1]), None)
+        tokens.append(match[0])
+        tags.append(OUTSIDE if hit is None else INSIDE if hit == previous else BEGIN)
+        previous = hit
+    return tokens, tags
+
+
+def training_examples(pieces: list[tuple[str, str]]) -> list[tuple[list[list[str]], list[int]]]:
+    """Features and tags of pieces of text, each with a secret, a look-alike or nothing put in.
+
+    ``pieces`` holds the document's look and a part of its text. Their order decides what is made up.
+    """
+    rng, out = random.Random(0), []
+    for whole, text in pieces:
+        words = [word for word in re.findall(r"[^\W\d_]{3,12}", text)] or ["word"]
+        gaps = [match.end() for match in re.finditer(r"\s", text)] or [len(text)]
+        at, secrets = rng.choice(gaps), []
+        if rng.random() < 0.6:
+            secret = made_up_secret(rng)
+            before, after = rng.choice(CARRIERS).split("{}")
+            if rng.random() < 0.3:
+                before += rng.choice((": ", '"', "= "))
+            added = f"{before}{secret}{after}{rng.choice(('. ', chr(10), ', ', ' ; '))}"
+            secrets = [(at + len(before), at + len(before) + len(secret))]
+        else:
+            added = rng.choice(HARMLESS).format(made_up_lookalike(rng, words)) + rng.choice((". ", "\n", ", "))
+        text = text[:at] + added + text[at:]
+        tokens, tags = labelled(text, secrets + [span[1:] for span in pattern_spans(text)])
+        if tokens:
+            out.append((all_features(tokens, whole), tags))
     return out
 
 
@@ -209,35 +271,119 @@ def train(examples: list[tuple[list[list[str]], list[int]]], passes: int = PASSE
     return model
 
 
-def find_spans(text: str | None, model: ChainModel) -> list[Span]:
-    """Pattern spans, and CRF spans that do not overlap them."""
-    text = text or ""
-    fixed, added = pattern_spans(text), []
-    found = chains(text)
-    whole = document_features(text) if found else []
-    for chain in found:
-        tags = model.decode(token_features(text, *token) + whole for token in chain)
-        for (start, end), tag in zip(chain, tags):
-            if tag == BEGIN:
-                added.append(["crf", start, end])
-            elif tag == INSIDE:
-                added[-1][2] = end
-    free = [tuple(a) for a in added if not any(s[1] < a[2] and a[1] < s[2] for s in fixed)]
-    return in_order(fixed + free)
-
-
-def training_sample(documents: DataFrame, id_col: str, text_col: str, size: int) -> list[tuple[list[list[str]], list[int]]]:
-    """Training chains of about ``size`` documents (never over twice that), chosen by a hash of their id."""
+class Tagger:
+    """Tags all tokens of many texts at once; remembers what the model says about each distinct token."""
+
+    def __init__(self, model: ChainModel):
+        self.model = ChainModel(model.weights, model.moves - CAUTION * np.array([[0, 1, 0]] * 3))
+        self.known: dict[str, int] = {}
+        self.rows = np.zeros((1024, 1 + len(PLACES), 3))
+        self._index("")
+
+    def _index(self, token: str) -> int:
+        number = self.known[token] = len(self.known)
+        if number == len(self.rows):
+            self.rows = np.concatenate([self.rows, np.zeros_like(self.rows)])
+        row, weights = self.rows[number], self.model.weights
+        row[:] = 0
+        if token:
+            row[0] = np.array([weights[f] for f in shape_features(token) if f in weights]).sum(axis=0)
+        for i, place in enumerate(PLACES.values(), 1):
+            for f in word_features(token, place):
+                if f in weights:
+                    row[i] += weights[f]
+        return number
+
+    def scores(self, text: str) -> np.ndarray:
+        """Score of each tag for every token of a text."""
+        tokens = _TOKEN.findall(text)
+        if len(self.known) + len(tokens) > MAX_KNOWN:
+            self.known.clear()
+            self._index("")
+        known = self.known
+        found = self.rows_of([known[token] if token in known else self._index(token) for token in tokens])
+        return found + self.model.scores([[document_feature(text)]])[0] if tokens else found
+
+    def rows_of(self, numbers: list[int]) -> np.ndarray:
+        """Scores of tokens by number, each with what its neighbours say."""
+        first, size = -min(PLACES), len(numbers)
+        padded = self.rows[[0] * first + numbers + [0] * max(PLACES)]
+        return padded[first : first + size, 0] + sum(padded[first + step : first + step + size, i] for i, step in enumerate(PLACES, 1))
+
+    def tags(self, texts: list[str]) -> list[np.ndarray]:
+        """The best tags of every text (Viterbi), all texts advancing together."""
+        scores = [self.scores(text) for text in texts]
+        order = sorted(range(len(texts)), key=lambda i: -len(scores[i]))
+        lengths = np.array([len(scores[i]) for i in order])
+        starts = np.concatenate([[0], np.cumsum(lengths)])[:-1]
+        flat = np.concatenate([scores[i] for i in order]) if len(texts) else np.zeros((0, 3))
+        back, moves = np.zeros((len(flat), 3), dtype=np.int8), self.model.moves
+        best = np.repeat(moves[OUTSIDE][None], len(texts), axis=0)
+        longest = int(lengths.max(initial=0))
+        active = np.searchsorted(-lengths, -np.arange(longest), side="left")
+        for step in range(longest):
+            at, n = starts[: active[step]] + step, active[step]
+            if step:
+                reach = best[:n, :, None] + moves
+                back[at] = reach.argmax(axis=1)
+                best[:n] = reach.max(axis=1)
+            best[:n] += flat[at]
+        last = (best + moves[:, OUTSIDE]).argmax(axis=1)
+        tags = np.zeros(len(flat), dtype=np.int8)
+        for step in range(longest - 1, -1, -1):
+            at, n = starts[: active[step]] + step, active[step]
+            tags[at] = last[:n]
+            last[:n] = back[at, last[:n]]
+        out = [tags[:0]] * len(texts)
+        for place, i in enumerate(order):
+            out[i] = tags[starts[place] : starts[place] + lengths[place]]
+        return out
+
+
+# Distinct tokens that a worker remembers; beyond that it starts again.
+MAX_KNOWN = 1_000_000
+
+
+def find_spans(texts: list[str | None], tagger: Tagger) -> list[list[Span]]:
+    """Pattern spans of each text, and CRF spans that do not overlap them."""
+    texts, out = [text or "" for text in texts], []
+    for text, tags in zip(texts, tagger.tags(texts)):
+        fixed, added = pattern_spans(text), []
+        if tags.any():
+            for match, tag in zip(_TOKEN.finditer(text), tags.tolist()):
+                if tag == BEGIN:
+                    added.append(["crf", *match.span()])
+                elif tag == INSIDE:
+                    added[-1][2] = match.end()
+        out.append(in_order(fixed + [tuple(a) for a in added if not any(s[1] < a[2] and a[1] < s[2] for s in fixed)]))
+    return out
+
+
+def training_sample(documents: DataFrame, id_col: str, text_col: str, size: int) -> list[tuple[str, str]]:
+    """The look and ``TRAINING_CHARS`` characters of about ``size`` documents (never over twice that).
+
+    Documents, and the place in them, are chosen by a hash of their id.
+    """
     share = min(1.0, size / max(1, documents.count()))
-    chosen = documents.where(F.pmod(F.xxhash64(id_col), F.lit(1 << 30)) < int(share * (1 << 30))).select(F.col(text_col).alias("text"))
-    schema = T.StructType([T.StructField("features", T.ArrayType(T.ArrayType(T.ArrayType(T.StringType())))), T.StructField("labels", T.ArrayType(T.ArrayType(T.IntegerType())))])
+    chosen = documents.where(F.pmod(F.xxhash64(id_col), F.lit(1 << 30)) < int(share * (1 << 30))).select(F.xxhash64(id_col).alias("place"), F.coalesce(text_col, F.lit("")).alias("text"))
+    schema = T.StructType([T.StructField("whole", T.StringType()), T.StructField("text", T.StringType())])
 
     def extract(columns: dict[str, list]) -> dict[str, list]:
-        found = [training_chains(text) for text in columns["text"]]
-        return {"features": [[f for f, _ in chains] for chains in found], "labels": [[y for _, y in chains] for chains in found]}
+        starts = [(place >> 30) % max(1, len(text) - TRAINING_CHARS) for place, text in zip(columns["place"], columns["text"])]
+        return {"whole": list(map(document_feature, columns["text"])), "text": [text[start : start + TRAINING_CHARS] for start, text in zip(starts, columns["text"])]}
+
+    return sorted(tuple(row) for row in map_pieces(chosen, extract, schema).limit(2 * size).collect())
+
+
+_TAGGERS: dict[str, Tagger] = {}
+
 
-    rows = map_pieces(chosen, extract, schema).where(F.size("labels") > 0).limit(2 * size).collect()
-    return sorted(pair for row in rows for pair in zip(row["features"], row["labels"]))
+def _tagger(name: str, model: Broadcast[ChainModel]) -> Tagger:
+    """A worker's tagger for the model of that name, kept between pieces of a table."""
+    if name not in _TAGGERS:
+        _TAGGERS.clear()
+        _TAGGERS[name] = Tagger(model.value)
+    return _TAGGERS[name]
 
 
 def secret_spans(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", sample: int = TRAINING_DOCUMENTS) -> DataFrame:
@@ -247,12 +393,14 @@ def secret_spans(documents: DataFrame, id_col: str = "doc_id", text_col: str = "
     start. Null and empty texts have no spans. Repeated rows stay rows of
     their own. Texts are read where they lie and never shuffled.
     """
-    model = documents.sparkSession.sparkContext.broadcast(train(training_sample(documents, id_col, text_col, sample)))
+    examples = training_examples(training_sample(documents, id_col, text_col, sample))
+    model = documents.sparkSession.sparkContext.broadcast(train(examples))
+    name = uuid.uuid4().hex
     span = T.StructType([T.StructField("kind", T.StringType()), T.StructField("start", T.LongType()), T.StructField("end", T.LongType())])
     schema = T.StructType([T.StructField(id_col, documents.schema[id_col].dataType), T.StructField("spans", T.ArrayType(span))])
 
     def apply(columns: dict[str, list]) -> dict[str, list]:
-        found = [find_spans(text, model.value) for text in columns["text"]]
+        found = find_spans(columns["text"], _tagger(name, model))
         return {id_col: columns[id_col], "spans": [[dict(zip(("kind", "start", "end"), s)) for s in spans] for spans in found]}
 
     return map_pieces(documents.select(id_col, F.col(text_col).alias("text")), apply, schema)

@@ -7,10 +7,9 @@ import json
 import os
 import re
 from collections.abc import Iterator
-from functools import lru_cache
 from importlib.metadata import version
 
-from pyspark import SparkFiles
+from pyspark.core.broadcast import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -38,19 +37,22 @@ class TokenCounter:
     is encoded once. Other tokenizers encode whole texts.
     """
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, content: bytes | None = None):
+        if content is None:
+            with open(path, "rb") as file:
+                content = file.read()
         self._known: dict[str, int] = {}
         if path.endswith(".model"):
             import sentencepiece
 
-            pieces = sentencepiece.SentencePieceProcessor(model_file=path)
+            pieces = sentencepiece.SentencePieceProcessor(model_proto=content)
             self._encode = lambda texts: [len(ids) for ids in pieces.encode(texts, num_threads=1)]
             self._by_piece = False
         else:
             os.environ["TOKENIZERS_PARALLELISM"] = "false"
             from tokenizers import Tokenizer
 
-            tokenizer = Tokenizer.from_file(path)
+            tokenizer = Tokenizer.from_buffer(content)
             tokenizer.no_truncation()
             tokenizer.no_padding()
             self._encode = lambda texts: [len(e) for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
@@ -89,16 +91,21 @@ def _splits_at_space(spec: dict) -> bool:
     )
 
 
-@lru_cache(maxsize=2)
-def _counter(name: str) -> TokenCounter:
-    return TokenCounter(SparkFiles.get(name))
+# Tokenizers that a worker has loaded, by version.
+_COUNTERS: dict[str, TokenCounter] = {}
 
 
-def tokenizer_version(path: str) -> str:
-    """Digest of the vocabulary file and the version of the library that reads it."""
+def _counter(version: str, path: str, content: Broadcast[bytes]) -> TokenCounter:
+    if version not in _COUNTERS:
+        _COUNTERS.clear()
+        _COUNTERS[version] = TokenCounter(path, content.value)
+    return _COUNTERS[version]
+
+
+def tokenizer_version(path: str, content: bytes) -> str:
+    """Digest of a vocabulary file and the version of the library that reads it."""
     library = "sentencepiece" if path.endswith(".model") else "tokenizers"
-    with open(path, "rb") as file:
-        return f"{library}-{version(library)}-{hashlib.sha256(file.read()).hexdigest()}"
+    return f"{library}-{version(library)}-{hashlib.sha256(content).hexdigest()}"
 
 
 def content_digest(text: Column) -> Column:
@@ -112,12 +119,15 @@ def token_counts(documents: DataFrame, tokenizer_path: str, cache_dir: str, id_c
     ``cache_dir`` holds counts by tokenizer version and content digest.
     Only digests that it lacks are encoded, once each, and appended to it.
     Whole texts are counted; null counts as empty. Repeated rows stay rows
-    of their own. ``tokenizer_path`` is a file on the driver, sent to the
-    executors by Spark.
+    of their own. ``tokenizer_path`` is a file of a few megabytes on the
+    driver. Its content is sent to the executors and names the version, so
+    files of one name, or one changed in place, are told apart.
     """
     spark = documents.sparkSession
-    tokenizer = tokenizer_version(tokenizer_path)
-    spark.sparkContext.addFile(tokenizer_path)
+    with open(tokenizer_path, "rb") as file:
+        content = file.read()
+    tokenizer = tokenizer_version(tokenizer_path, content)
+    sent = spark.sparkContext.broadcast(content)
     text = F.coalesce(F.col(text_col), F.lit(""))
     keyed = documents.select(F.col(id_col).alias("_id"), text.alias("_text"), content_digest(F.col(text_col)).alias("digest"))
     sizes = staged(keyed.select("_id", "digest", F.octet_length("_text").cast("long").alias("n_bytes")), "text-digests")
@@ -129,8 +139,7 @@ def token_counts(documents: DataFrame, tokenizer_path: str, cache_dir: str, id_c
     same = (keyed["digest"] == wanted["digest"]) & keyed["_id"].eqNullSafe(wanted["_id"])
     missing = keyed.join(wanted, same, "left_semi").select("digest", "_text")
     schema = T.StructType([T.StructField("digest", T.BinaryType()), T.StructField("n_tokens", T.LongType())])
-    name = os.path.basename(tokenizer_path)
-    counted = map_pieces(missing, lambda c: {"digest": c["digest"], "n_tokens": _counter(name).counts(c["_text"])}, schema)
+    counted = map_pieces(missing, lambda c: {"digest": c["digest"], "n_tokens": _counter(tokenizer, tokenizer_path, sent).counts(c["_text"])}, schema)
     counted = counted.groupBy("digest").agg(F.max("n_tokens").alias("n_tokens"))
     counted.select(F.lit(tokenizer).alias("tokenizer"), "digest", "n_tokens").write.mode("append").parquet(cache_dir)
     return sizes.join(_cached(spark, cache_dir, tokenizer), "digest").select(F.col("_id").alias(id_col), "n_bytes", "n_tokens")

@@ -1,6 +1,7 @@
 """Token counts and their cache, against whole-text encoding."""
 
 import os
+import shutil
 
 import pytest
 from tokenizers import Tokenizer
@@ -43,3 +44,15 @@ def test_cache_holds_each_text_once(spark, folder, workdir):
         found = {r["doc_id"]: (r["n_bytes"], r["n_tokens"]) for r in token_counts.token_counts(part, path, cache).collect()}
         assert found == {i: expected[i] for i in found} and len(found) == part.count()
     assert spark.read.parquet(cache).count() == len({r[1] or "" for r in rows})
+
+
+def test_files_of_one_name_and_changed_files_are_told_apart(spark, folder, workdir):
+    docs = spark.createDataFrame([(1, "Unverständlichkeiten naïvement 1234567 !!")], "doc_id long, text string")
+    path = f"{workdir}/tokenizer.json"
+    found = []
+    for name in ("byte_bpe_50k.json", "word_bpe_49k.json", "byte_bpe_50k.json"):
+        shutil.copy(os.path.join(folder, name), path)
+        found.append(token_counts.token_counts(docs, path, f"{workdir}/cache").first()["n_tokens"])
+        assert found[-1] == token_counts.TokenCounter(os.path.join(folder, name)).counts(["Unverständlichkeiten naïvement 1234567 !!"])[0]
+    assert found[0] != found[1]
+    assert spark.read.parquet(f"{workdir}/cache").count() == 2
