@@ -67,8 +67,9 @@ def test_watch_quality_writes_complete_tables(spark, workdir, topic_dir):
 
 
 def _positions_table(spark, workdir):
+    # The first offset of the topic: a lower one would mean that messages are lost.
     path = os.path.join(workdir, "start")
-    spark.createDataFrame([("client_tickets", 0, 0)], "topic string, partition int, start_offset bigint").write.parquet(path)
+    spark.createDataFrame([("client_tickets", 0, 100)], "topic string, partition int, start_offset bigint").write.parquet(path)
     return path
 
 
