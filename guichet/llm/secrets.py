@@ -19,7 +19,7 @@ import re
 import string
 import uuid
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 import numpy as np
 from pyspark.core.broadcast import Broadcast
@@ -45,6 +45,7 @@ _SIGNS = "\\s\"'`,;:()<>{}=.\\[\\]"
 _TOKEN = re.compile(f"[^{_SIGNS}]+(?:\\.+[^{_SIGNS}]+)*=*|[^\\s]")
 _HARD = re.compile("[b-df-hj-np-tv-xz]{5}")
 _VOWELS = frozenset("aeiouyäöüàâéèêëîïôûùáíóúAEIOUY")
+_CONSONANTS = frozenset(string.ascii_letters) - _VOWELS
 # Documents in the training sample, characters taken from each, and passes over it.
 TRAINING_DOCUMENTS, TRAINING_CHARS = 1000, 80
 PASSES = 6
@@ -120,30 +121,61 @@ def document_feature(text: str) -> str:
     return f"file={min(5, int(math.log2(1 + 1000 * signs / (len(text) + 1))))}"
 
 
+class _Classes(dict):
+    """The class of every character asked for, as ``str.translate`` wants it."""
+
+    def __init__(self, classify: Callable[[str], str]):
+        self.classify = classify
+
+    def __missing__(self, code: int) -> str:
+        self[code] = found = self.classify(chr(code))
+        return found
+
+
+_KINDS = _Classes(lambda c: "0" if c.isdigit() else "a" if c.islower() else "A" if c.isupper() else "-")
+_SOUNDS = _Classes(lambda c: "v" if c in _VOWELS else "c" if c in _CONSONANTS else "l" if c.islower() or c.isupper() else "-")
+
+
+def shape_views(token: str) -> tuple[str, tuple[int, ...], tuple[int, int, int]]:
+    """All that shape features depend on: kinds of characters, how often each occurs, and (consonants in a row, share of vowels, length)."""
+    sounds, hard = token.translate(_SOUNDS), 0
+    while hard < 7 and "c" * (hard + 1) in sounds:
+        hard += 1
+    letters = len(token) - sounds.count("-")
+    counts = map(token.count, set(token)) if len(token) < 100 else Counter(token).values()
+    return token.translate(_KINDS), tuple(sorted(counts)), (hard, 8 * sounds.count("v") // letters if letters else -1, min(12, len(token) // 3))
+
+
+def kind_features(kinds: str) -> list[str]:
+    size, changes = len(kinds), sum(a != b for a, b in zip(kinds, kinds[1:]))
+    length, classes = min(12, size // 3), "".join(sorted(set(kinds)))
+    return ["bias", f"length={length}", f"classes={classes},{length}", f"changes={min(6, 10 * changes // size)},{kinds[0]}", f"digits={10 * kinds.count('0') // size}"]
+
+
+def count_features(counts: tuple[int, ...]) -> list[str]:
+    size = sum(counts)
+    return [f"spread={int(-2 * sum(n / size * math.log2(n / size) for n in counts))}"]
+
+
+def sound_features(sounds: tuple[int, int, int]) -> list[str]:
+    hard, vowels, length = sounds
+    return [f"consonants={hard},{length}", f"vowels={vowels},{length}"]
+
+
 def shape_features(token: str) -> list[str]:
     """What a token looks like by itself."""
-    kinds = ["0" if c.isdigit() else "a" if c.islower() else "A" if c.isupper() else "-" for c in token]
-    changes = sum(a != b for a, b in zip(kinds, kinds[1:]))
-    size, letters = len(token), sum(kind in "aA" for kind in kinds)
-    spread = -sum(n / size * math.log2(n / size) for n in Counter(token).values())
-    hard = max((len(run) for run in re.split("[^b-df-hj-np-tv-xzB-DF-HJ-NP-TV-XZ]", token)), default=0)
-    vowels = sum(c in _VOWELS for c in token)
-    length, classes = min(12, size // 3), "".join(sorted(set(kinds)))
-    return [
-        "bias",
-        f"length={length}",
-        f"classes={classes},{length}",
-        f"changes={min(6, 10 * changes // size)},{kinds[0]}",
-        f"digits={10 * kinds.count('0') // size}",
-        f"spread={int(2 * spread)}",
-        f"consonants={min(hard, 7)},{length}",
-        f"vowels={8 * vowels // letters if letters else -1},{length}",
-    ]
+    kinds, counts, sounds = shape_views(token)
+    return kind_features(kinds) + count_features(counts) + sound_features(sounds)
+
 
+def word_view(token: str) -> tuple[str, bool]:
+    """What a token says about those beside it: its start in lower case, and whether it looks like a plain word."""
+    rest = token[1:]
+    return token.rstrip("=").lower()[:20], rest.isalpha() and rest.islower() and not _HARD.search(token)
 
-def word_features(token: str, place: str) -> list[str]:
-    """What a token says about the one beside it."""
-    return [f"{place}={token.rstrip('=').lower()[:20]}", f"{place} plain={token[1:].isalpha() and token[1:].islower() and not _HARD.search(token)}"]
+
+def word_features(view: tuple[str, bool], place: str) -> list[str]:
+    return [f"{place}={view[0]}", f"{place} plain={view[1]}"]
 
 
 # Where a neighbour stands, seen from the token.
@@ -153,7 +185,7 @@ PLACES = {-3: "word-3", -2: "word-2", -1: "word-1", 1: "word+1"}
 def all_features(tokens: list[str], whole: str) -> list[list[str]]:
     """Features of every token of a text."""
     at = lambda i: tokens[i] if 0 <= i < len(tokens) else ""
-    return [shape_features(token) + [f for step, place in PLACES.items() for f in word_features(at(i + step), place)] + [whole] for i, token in enumerate(tokens)]
+    return [shape_features(token) + [f for step, place in PLACES.items() for f in word_features(word_view(at(i + step)), place)] + [whole] for i, token in enumerate(tokens)]
 
 
 def labelled(text: str, secrets: list[tuple[int, int]]) -> tuple[list[str], list[int]]:
@@ -234,41 +266,58 @@ def train(examples: list[tuple[list[list[str]], list[int]]], passes: int = PASSE
     model tags every token as outside.
     """
     seen = Counter(f for features, _ in examples for token in features for f in token)
-    weights = {f: np.zeros(3) for f, n in seen.items() if n >= 3}
-    squares = {f: np.full(3, 1e-6) for f in weights}
+    names = {f: i for i, f in enumerate(f for f, n in seen.items() if n >= 3)}
+    # The last row stands for all features left out and stays zero.
+    weights, squares = np.zeros((len(names) + 1, 3)), np.full((len(names) + 1, 3), 1e-6)
     moves, move_squares = _ALLOWED.copy(), np.full((3, 3), 1e-6)
-    model = ChainModel(weights, moves)
+    coded = [(np.array([[names.get(f, len(names)) for f in token] for token in features]), np.array(labels)) for features, labels in examples]
     for _ in range(passes):
-        for features, labels in examples:
-            scores = model.scores(features)
+        for features, labels in coded:
+            scores = weights[features].sum(axis=1)
             ahead, behind = [moves[OUTSIDE] + scores[0]], [moves[:, OUTSIDE]]
             for row in scores[1:]:
                 ahead.append(_log_sum(ahead[-1][:, None] + moves, 0) + row)
             for row in scores[:0:-1]:
                 behind.append(_log_sum(moves + row + behind[-1], 1))
-            behind.reverse()
+            ahead, behind = np.array(ahead), np.array(behind[::-1])
             total = _log_sum(ahead[-1] + moves[:, OUTSIDE], 0)
             move_slope = np.zeros((3, 3))
-            path = [OUTSIDE, *labels, OUTSIDE]
-            for a, b in zip(path, path[1:]):
-                move_slope[a, b] += 1
+            path = np.concatenate([[OUTSIDE], labels, [OUTSIDE]])
+            np.add.at(move_slope, (path[:-1], path[1:]), 1)
             move_slope[OUTSIDE] -= np.exp(ahead[0] + behind[0] - total)
-            move_slope[:, OUTSIDE] -= np.exp(ahead[-1] + behind[-1] - total)
-            for i in range(1, len(labels)):
-                move_slope -= np.exp(ahead[i - 1][:, None] + moves + scores[i] + behind[i] - total)
-            for token, label, a, b in zip(features, labels, ahead, behind):
-                slope = -np.exp(a + b - total)
-                slope[label] += 1
-                for f in token:
-                    if f in weights:
-                        step = slope - decay * weights[f]
-                        squares[f] += step * step
-                        weights[f] += rate * step / np.sqrt(squares[f])
+            move_slope[:, OUTSIDE] -= np.exp(ahead[-1] + moves[:, OUTSIDE] - total)
+            move_slope -= np.exp(ahead[:-1, :, None] + moves + (scores + behind)[1:, None, :] - total).sum(axis=0)
+            slope = np.eye(3)[labels] - np.exp(ahead + behind - total)
+            used, at = np.unique(features, return_inverse=True)
+            steps = np.zeros((len(used), 3))
+            np.add.at(steps, at.reshape(features.shape), slope[:, None, :])
+            steps -= decay * weights[used]
+            squares[used] += steps**2
+            weights[used] += rate * steps / np.sqrt(squares[used])
+            weights[-1] = 0
             move_squares += move_slope**2
             moves += np.where(_ALLOWED < 0, 0, rate * move_slope / np.sqrt(move_squares))
     if not examples:
         moves[OUTSIDE, BEGIN] = -1e9
-    return model
+    return ChainModel({f: weights[i] for f, i in names.items()}, moves)
+
+
+class _Sums(dict):
+    """Number of the row that holds the summed weights of a view's features, for every view asked for."""
+
+    def __init__(self, weights: dict[str, np.ndarray], features: Callable[..., list[list[str]]]):
+        self.weights, self.features, self.rows = weights, features, []
+
+    def __missing__(self, view) -> int:
+        self[view] = number = len(self.rows)
+        none = np.zeros(3)
+        self.rows.append([sum((self.weights.get(f, none) for f in group), none) for group in self.features(view)])
+        return number
+
+    def of(self, views: Iterable) -> np.ndarray:
+        """Rows of many views: one (view, group, tag) array."""
+        numbers = [self[view] for view in views]
+        return np.array(self.rows)[numbers]
 
 
 class Tagger:
@@ -276,49 +325,78 @@ class Tagger:
 
     def __init__(self, model: ChainModel):
         self.model = ChainModel(model.weights, model.moves - CAUTION * np.array([[0, 1, 0]] * 3))
-        self.known: dict[str, int] = {}
-        self.rows = np.zeros((1024, 1 + len(PLACES), 3))
-        self._index("")
+        self.stems = {f.partition("=")[2] for f in model.weights if f.startswith("word")}
+        self._forget()
 
-    def _index(self, token: str) -> int:
-        number = self.known[token] = len(self.known)
-        if number == len(self.rows):
+    def _forget(self) -> None:
+        self.known = {"": 0}
+        # Scores of the token itself, then what it says about the token at each of PLACES.
+        self.rows = np.zeros((1024, 1 + len(PLACES), 3))
+        self.shapes = [_Sums(self.model.weights, lambda view, make=make: [make(view)]) for make in (kind_features, count_features, sound_features)]
+        self.words = _Sums(self.model.weights, lambda view: [word_features(view, place) for place in PLACES.values()])
+        self._add([""])
+
+    def _add(self, tokens: list[str]) -> None:
+        """Remember tokens that are not known yet; the empty one stands for places outside a text."""
+        start = 0 if tokens == [""] else len(self.known)
+        while len(self.rows) < start + len(tokens):
             self.rows = np.concatenate([self.rows, np.zeros_like(self.rows)])
-        row, weights = self.rows[number], self.model.weights
-        row[:] = 0
-        if token:
-            row[0] = np.array([weights[f] for f in shape_features(token) if f in weights]).sum(axis=0)
-        for i, place in enumerate(PLACES.values(), 1):
-            for f in word_features(token, place):
-                if f in weights:
-                    row[i] += weights[f]
-        return number
-
-    def scores(self, text: str) -> np.ndarray:
-        """Score of each tag for every token of a text."""
-        tokens = _TOKEN.findall(text)
-        if len(self.known) + len(tokens) > MAX_KNOWN:
-            self.known.clear()
-            self._index("")
-        known = self.known
-        found = self.rows_of([known[token] if token in known else self._index(token) for token in tokens])
-        return found + self.model.scores([[document_feature(text)]])[0] if tokens else found
-
-    def rows_of(self, numbers: list[int]) -> np.ndarray:
-        """Scores of tokens by number, each with what its neighbours say."""
-        first, size = -min(PLACES), len(numbers)
-        padded = self.rows[[0] * first + numbers + [0] * max(PLACES)]
-        return padded[first : first + size, 0] + sum(padded[first + step : first + step + size, i] for i, step in enumerate(PLACES, 1))
+        rows = self.rows[start : start + len(tokens)]
+        if start:
+            for sums, views in zip(self.shapes, zip(*map(shape_views, tokens))):
+                rows[:, 0] += sums.of(views)[:, 0]
+        # Words that the model has not learnt are all the same to it.
+        rows[:, 1:] = self.words.of((stem if stem in self.stems else None, plain) for stem, plain in map(word_view, tokens))
+        self.known |= zip(tokens, range(start, start + len(tokens)))
+
+    def scores(self, texts: list[str]) -> tuple[np.ndarray, list[slice]]:
+        """Score of each tag for every token of all texts, one text after another with a gap between, and where each lies."""
+        tokens = [_TOKEN.findall(text) for text in texts]
+        new = list(set().union(*tokens).difference(self.known))
+        if len(self.known) + len(new) > MAX_KNOWN:
+            self._forget()
+            new = list(set().union(*tokens))
+        if new:
+            self._add(new)
+        gap = [0] * max(map(abs, PLACES))
+        numbers, places = [*gap], []
+        for found in tokens:
+            places.append(slice(len(numbers), len(numbers) + len(found)))
+            numbers += map(self.known.__getitem__, found)
+            numbers += gap
+        numbers = np.array(numbers)
+        scores, inner = self.rows[numbers, 0], slice(len(gap), len(numbers) - len(gap))
+        for i, step in enumerate(PLACES, 1):
+            scores[inner] += self.rows[numbers[inner.start + step : inner.stop + step], i]
+        for text, place in zip(texts, places):
+            scores[place] += self.model.weights.get(document_feature(text), 0.0)
+        return scores, places
+
+    def _doubtful(self, scores: np.ndarray, places: list[slice]) -> tuple[np.ndarray, np.ndarray]:
+        """Starts and lengths of the runs of tokens that may be in a secret; all other tokens surely are outside.
+
+        ``most`` bounds what a token can add to the score of a path by being in a secret. So a secret can only lie
+        where some run of tokens adds up to more than nothing.
+        """
+        moves = self.model.moves - self.model.moves[OUTSIDE, OUTSIDE]
+        most = (scores[:, 1:] - scores[:, :1] + moves[:, 1:].max(axis=0)).max(axis=1) + max(0.0, moves[1:, OUTSIDE].max())
+        inside = np.zeros(len(scores), dtype=bool)
+        for place in places:
+            inside[place] = True
+        most[~inside] = -1 - most.clip(0).sum()
+        sums = np.concatenate([[0.0], np.cumsum(most)])
+        best = np.maximum.accumulate(sums[:0:-1])[::-1] - np.minimum.accumulate(sums[:-1])
+        edges = np.flatnonzero(np.diff(np.concatenate([[False], (best > -1e-3) & inside, [False]])))
+        return edges[::2], edges[1::2] - edges[::2]
 
     def tags(self, texts: list[str]) -> list[np.ndarray]:
-        """The best tags of every text (Viterbi), all texts advancing together."""
-        scores = [self.scores(text) for text in texts]
-        order = sorted(range(len(texts)), key=lambda i: -len(scores[i]))
-        lengths = np.array([len(scores[i]) for i in order])
-        starts = np.concatenate([[0], np.cumsum(lengths)])[:-1]
-        flat = np.concatenate([scores[i] for i in order]) if len(texts) else np.zeros((0, 3))
-        back, moves = np.zeros((len(flat), 3), dtype=np.int8), self.model.moves
-        best = np.repeat(moves[OUTSIDE][None], len(texts), axis=0)
+        """The best tags of every text (Viterbi), all doubtful runs advancing together."""
+        scores, places = self.scores(texts)
+        starts, lengths = self._doubtful(scores, places)
+        order = np.argsort(-lengths, kind="stable")
+        starts, lengths = starts[order], lengths[order]
+        back, moves = np.zeros((len(scores), 3), dtype=np.int8), self.model.moves
+        best = np.repeat(moves[OUTSIDE][None], len(starts), axis=0)
         longest = int(lengths.max(initial=0))
         active = np.searchsorted(-lengths, -np.arange(longest), side="left")
         for step in range(longest):
@@ -327,17 +405,14 @@ class Tagger:
                 reach = best[:n, :, None] + moves
                 back[at] = reach.argmax(axis=1)
                 best[:n] = reach.max(axis=1)
-            best[:n] += flat[at]
+            best[:n] += scores[at]
         last = (best + moves[:, OUTSIDE]).argmax(axis=1)
-        tags = np.zeros(len(flat), dtype=np.int8)
+        tags = np.zeros(len(scores), dtype=np.int8)
         for step in range(longest - 1, -1, -1):
             at, n = starts[: active[step]] + step, active[step]
             tags[at] = last[:n]
             last[:n] = back[at, last[:n]]
-        out = [tags[:0]] * len(texts)
-        for place, i in enumerate(order):
-            out[i] = tags[starts[place] : starts[place] + lengths[place]]
-        return out
+        return [tags[place] for place in places]
 
 
 # Distinct tokens that a worker remembers; beyond that it starts again.
