@@ -314,11 +314,6 @@ class _Sums(dict):
         self.rows.append([sum((self.weights.get(f, none) for f in group), none) for group in self.features(view)])
         return number
 
-    def of(self, views: Iterable) -> np.ndarray:
-        """Rows of many views: one (view, group, tag) array."""
-        numbers = [self[view] for view in views]
-        return np.array(self.rows)[numbers]
-
 
 class Tagger:
     """Tags all tokens of many texts at once; remembers what the model says about each distinct token."""
@@ -330,8 +325,8 @@ class Tagger:
 
     def _forget(self) -> None:
         self.known = {"": 0}
-        # Scores of the token itself, then what it says about the token at each of PLACES.
-        self.rows = np.zeros((1024, 1 + len(PLACES), 3))
+        # By token: scores of its shape, and the row of what it says about the tokens at PLACES.
+        self.rows, self.word_rows = np.zeros((1024, 3)), np.zeros(1024, dtype=np.int64)
         self.shapes = [_Sums(self.model.weights, lambda view, make=make: [make(view)]) for make in (kind_features, count_features, sound_features)]
         self.words = _Sums(self.model.weights, lambda view: [word_features(view, place) for place in PLACES.values()])
         self._add([""])
@@ -341,12 +336,14 @@ class Tagger:
         start = 0 if tokens == [""] else len(self.known)
         while len(self.rows) < start + len(tokens):
             self.rows = np.concatenate([self.rows, np.zeros_like(self.rows)])
-        rows = self.rows[start : start + len(tokens)]
+            self.word_rows = np.concatenate([self.word_rows, np.zeros_like(self.word_rows)])
+        added, stems, words = slice(start, start + len(tokens)), self.stems, self.words
         if start:
-            for sums, views in zip(self.shapes, zip(*map(shape_views, tokens))):
-                rows[:, 0] += sums.of(views)[:, 0]
+            kinds, counts, sounds = self.shapes
+            numbers = np.array([(kinds[a], counts[b], sounds[c]) for a, b, c in map(shape_views, tokens)])
+            self.rows[added] = sum(np.array(sums.rows)[numbers[:, i], 0] for i, sums in enumerate(self.shapes))
         # Words that the model has not learnt are all the same to it.
-        rows[:, 1:] = self.words.of((stem if stem in self.stems else None, plain) for stem, plain in map(word_view, tokens))
+        self.word_rows[added] = [words[stem if stem in stems else None, plain] for stem, plain in map(word_view, tokens)]
         self.known |= zip(tokens, range(start, start + len(tokens)))
 
     def scores(self, texts: list[str]) -> tuple[np.ndarray, list[slice]]:
@@ -365,9 +362,10 @@ class Tagger:
             numbers += map(self.known.__getitem__, found)
             numbers += gap
         numbers = np.array(numbers)
-        scores, inner = self.rows[numbers, 0], slice(len(gap), len(numbers) - len(gap))
-        for i, step in enumerate(PLACES, 1):
-            scores[inner] += self.rows[numbers[inner.start + step : inner.stop + step], i]
+        scores, words, said = self.rows.take(numbers, axis=0), self.word_rows.take(numbers), np.array(self.words.rows)
+        first, last = len(gap), len(numbers) - len(gap)
+        for i, step in enumerate(PLACES):
+            scores[first:last] += said[:, i].take(words[first + step : last + step], axis=0)
         for text, place in zip(texts, places):
             scores[place] += self.model.weights.get(document_feature(text), 0.0)
         return scores, places
