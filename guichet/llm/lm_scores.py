@@ -29,6 +29,8 @@ from pyspark.sql import types as T
 BLOCK_BYTES = 8 << 20
 # Longer texts are split into words in parts of about this many characters.
 PART_CHARS = 1 << 20
+# Texts are scored in lots of about this many symbols.
+SYMBOLS_AT_ONCE = 1 << 16
 SMOOTHING = 4.0
 # The symbol that ends every text and stands before its first word.
 END = np.array([xxhash.xxh3_64_intdigest("")], dtype=np.uint64)
@@ -82,20 +84,31 @@ class Block:
         self.before = np.arange(len(self.symbols)) - 1
         self.before[self.starts] = self.ends
 
-    def tally(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The distinct grams in order, their counts in all and in target texts, and the places of each symbol's grams.
-
-        A symbol has three: 0, which counts all symbols; the symbol itself;
-        and its pair with the symbol before it.
-        """
-        grams = np.concatenate([self.symbols, self.symbols[self.before] * _PAIR + self.symbols])
-        distinct, place = np.unique(grams, return_inverse=True)
-        places = np.zeros((3, len(self.symbols)), dtype=np.int32)
-        places[1:] = place.reshape(2, -1) + 1
+    def grams(self, span: slice = slice(None)) -> np.ndarray:
+        """The symbols of a span, and each one's pair with the symbol before it."""
+        symbols = self.symbols[span]
+        return np.stack([symbols, self.symbols[self.before[span]] * _PAIR + symbols])
+
+    def tally(self) -> tuple[np.ndarray, np.ndarray]:
+        """The distinct grams in order, and their counts in all and in target texts. The first gram, 0, counts all symbols."""
+        grams = self.grams()
+        distinct, times = np.unique(grams, return_counts=True)
+        counts = np.zeros((2, len(distinct)), dtype=np.int64)
+        counts[0] = times
+        chosen, times = np.unique(grams[:, self.marked == 1], return_counts=True)
+        counts[1, np.searchsorted(distinct, chosen)] = times
         if len(distinct):
             distinct = np.concatenate([np.zeros(1, dtype=np.uint64), distinct])
-        counts = [np.bincount(p.ravel(), minlength=len(distinct)) for p in (places, places[:, self.marked == 1])]
-        return distinct, np.stack(counts), places
+            counts = np.concatenate([[[len(self.symbols)], [self.marked.sum()]], counts], axis=1)
+        return distinct, counts
+
+    def lots(self) -> Iterator[tuple[slice, slice]]:
+        """Neighbouring texts with at most ``SYMBOLS_AT_ONCE`` symbols, or a single longer text, and the span of their symbols."""
+        first = 0
+        while first < len(self.starts):
+            last = max(first + 1, int(np.searchsorted(self.ends, self.starts[first] + SYMBOLS_AT_ONCE)))
+            yield slice(first, last), slice(self.starts[first], self.ends[last - 1] + 1)
+            first = last
 
 
 def packed(numbers: np.ndarray) -> bytes:
@@ -110,7 +123,7 @@ def unpacked(column: pa.ChunkedArray, kind: type = np.int64) -> list[np.ndarray]
 
 def block_counts(rows: pa.Table, ranges: int) -> pa.Table:
     """``range, block, grams, background, target``: the counts of one block, a row for each range of grams that it has."""
-    distinct, counts, _ = Block(rows).tally()
+    distinct, counts = Block(rows).tally()
     held, firsts = np.unique(distinct // np.uint64((2**64 - 1) // ranges), return_index=True)
     columns = {"grams": distinct, "background": counts[0], "target": counts[1]}
     return pa.table({
@@ -133,6 +146,26 @@ def range_totals(parts: pa.Table) -> pa.Table:
     return pa.table(out)
 
 
+def _bits(counts: np.ndarray, places: np.ndarray, of: np.ndarray, marked: np.ndarray, before: np.ndarray) -> np.ndarray:
+    """The bits of each symbol under both models, without the counts of its own text.
+
+    ``places`` tells where in ``counts`` a symbol's three grams stand: the one
+    of all symbols, the symbol, and its pair with the symbol before it.
+    """
+    background, target = counts[:, 0]
+    scale = np.array([[target / max(1, background)], [1.0]])
+    chance, context = 1 / (background + 1), None
+    for place in places:
+        _, again, times = np.unique(of * counts.shape[1] + place, return_inverse=True, return_counts=True)
+        seen = counts[:, place] - times[again] * np.stack([np.ones_like(marked), marked])
+        if context is None:
+            context = seen
+        else:
+            chance = (scale * seen + SMOOTHING * chance) / (scale * context + SMOOTHING)
+            context = seen[:, before]
+    return -np.log2(chance)
+
+
 def block_losses(rows: pa.Table, totals: pa.Table) -> pa.Table:
     """``id, n_tokens, target_loss, background_loss`` of one block's documents.
 
@@ -141,26 +174,20 @@ def block_losses(rows: pa.Table, totals: pa.Table) -> pa.Table:
     scored, so that target documents aren't recognised by heart.
     """
     block = Block(rows)
-    distinct, _, places = block.tally()
+    distinct = np.unique(block.grams())
     totals = totals.sort_by("range")
     counts = np.stack([np.concatenate([np.zeros(0, dtype=np.int64), *unpacked(totals[name])]) for name in ("background", "target")])
-    background, target = counts[:, 0] if len(distinct) else (0, 0)
-    scale = np.array([[target / max(1, background)], [1.0]])
-    chance, context = 1 / (background + 1), None
-    for place in places:
-        _, again, times = np.unique(block.of * len(distinct) + place, return_inverse=True, return_counts=True)
-        seen = counts[:, place] - times[again] * np.stack([np.ones_like(block.marked), block.marked])
-        if context is None:
-            context = seen
-        else:
-            chance = (scale * seen + SMOOTHING * chance) / (scale * context + SMOOTHING)
-            context = seen[:, block.before]
-    bits = -np.log2(chance)
-    bits[:, block.ends] = 0
+    losses = np.zeros((2, len(block.starts)))
+    for texts, span in block.lots():
+        own, again = np.unique(block.grams(span), return_inverse=True)
+        places = np.zeros((3, span.stop - span.start), dtype=np.int64)
+        places[1:] = (np.searchsorted(distinct, own) + 1)[again].reshape(2, -1)
+        bits = _bits(counts, places, block.of[span], block.marked[span], block.before[span] - span.start)
+        bits[:, block.ends[texts] - span.start] = 0
+        losses[:, texts] = np.add.reduceat(bits, block.starts[texts] - span.start, axis=1)
     means = np.full((2, len(block.sizes)), np.nan)
-    if len(block.starts):
-        worded = block.sizes > 0
-        means[:, worded] = np.add.reduceat(bits, block.starts, axis=1) / block.sizes[worded]
+    worded = block.sizes > 0
+    means[:, worded] = losses / block.sizes[worded]
     background_loss, target_loss = (pa.array(m, from_pandas=True) for m in means)
     return pa.table({"id": block.ids, "n_tokens": block.sizes, "target_loss": target_loss, "background_loss": background_loss})
 

@@ -1,12 +1,15 @@
 """Loss differences of two language models."""
 
 import math
+import random
+import tracemalloc
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 
 from guichet.llm import lm_scores
-from tests.llm.corpus import SCHEMA, documents
+from tests.llm.corpus import SCHEMA, documents, sentence
 
 
 def _grams(text):
@@ -77,3 +80,21 @@ def test_no_targets_and_no_documents(spark):
     docs = spark.createDataFrame([(1, "some text")], "doc_id long, text string")
     assert lm_scores.cross_entropy_difference(docs, docs.limit(0).select("doc_id")).first()["score"] == pytest.approx(0)
     assert lm_scores.cross_entropy_difference(docs.limit(0), docs.select("doc_id")).count() == 0
+
+
+def test_scoring_a_block_takes_bounded_memory(monkeypatch):
+    rng = random.Random(2)
+    texts = [sentence(rng, rng.randrange(400)) for _ in range(1000)]
+    kinds = pa.schema({"id": pa.int64(), "text": pa.string(), "is_document": pa.bool_(), "block": pa.int64()})
+    rows = [{"id": i, "text": text, "is_document": True, "block": 0} for i, text in enumerate(texts)]
+    block = pa.Table.from_pylist(rows + [{"id": i, "block": 0} for i in range(0, 1000, 3)], schema=kinds)
+    totals = lm_scores.range_totals(lm_scores.block_counts(block, 4))
+    whole = lm_scores.block_losses(block, totals)
+    monkeypatch.setattr(lm_scores, "SYMBOLS_AT_ONCE", 5000, raising=False)
+    tracemalloc.start()
+    scored = lm_scores.block_losses(block, totals)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert scored.equals(whole)
+    # A symbol, its place, text and mark, and its two grams while they are sorted.
+    assert peak < 120 * sum(len(text.split()) + 1 for text in texts)
