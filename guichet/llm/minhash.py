@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 
 from guichet.llm.arrow import map_pieces
 from guichet.llm.simhash import components
-from guichet.llm.tables import staged
+from guichet.llm.tables import small_side, staged
 
 # Sets with a similarity of 0.8 share a band with a probability of 0.99995.
 BANDS, BAND_ROWS = 25, 5
@@ -73,18 +73,31 @@ def bands(found: set[bytes]) -> list[int]:
     return np.array(keys, dtype=np.uint64).view(np.int64).tolist()
 
 
+def keyed(documents: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """``key, text, text_hash`` of each document."""
+    return documents.select(F.col(id_col).alias("key"), F.col(text_col).alias("text"), F.xxhash64(text_col).alias("text_hash"))
+
+
 def with_signatures(documents: DataFrame, size: int, id_col: str, text_col: str) -> DataFrame:
-    """``key, text, set, n_shingles, bands, row``: the digest of each document's set, null if it is empty, and its bands."""
+    """``key, text_hash, set, n_shingles, bands, row``: the digest of each document's set, null if it is empty, and its bands."""
     added = [T.StructField("set", T.BinaryType()), T.StructField("n_shingles", T.LongType()), T.StructField("bands", T.ArrayType(T.LongType()))]
-    schema = T.StructType([T.StructField("key", documents.schema[id_col].dataType), T.StructField("text", T.StringType()), *added])
+    schema = T.StructType([T.StructField("key", documents.schema[id_col].dataType), T.StructField("text_hash", T.LongType()), *added])
 
     def sign(columns: dict[str, list]) -> dict[str, list]:
         sets = [shingles(text, size) for text in columns["text"]]
         digests = [xxhash.xxh3_128_digest(b"\n".join(sorted(found))) if found else None for found in sets]
         return columns | {"set": digests, "n_shingles": [len(found) for found in sets], "bands": [bands(found) if found else None for found in sets]}
 
-    signed = map_pieces(documents.select(F.col(id_col).alias("key"), F.col(text_col).alias("text")), sign, schema)
-    return signed.withColumn("row", F.monotonically_increasing_id())
+    return map_pieces(keyed(documents, id_col, text_col), sign, schema).withColumn("row", F.monotonically_increasing_id())
+
+
+def candidate_texts(documents: DataFrame, met: DataFrame) -> DataFrame:
+    """``row, text`` for the rows of ``met``, found again among ``keyed`` documents by ``key`` and ``text_hash``."""
+    wanted = small_side(met.withColumnRenamed("key", "wanted").withColumnRenamed("text_hash", "wanted_hash"))
+    same = F.col("key").eqNullSafe(F.col("wanted")) & (F.col("text_hash") == F.col("wanted_hash"))
+    texts = staged(documents.join(wanted, same).select("row", "text"), "candidate-texts")
+    # Only rows that repeat both id and text are found more than once.
+    return texts if texts.count() == met.count() else staged(texts.dropDuplicates(["row"]), "candidate-texts")
 
 
 def _similar(a: set, b: set, percent: int) -> bool:
@@ -182,16 +195,17 @@ def similar_groups(documents: DataFrame, size: int = 5, percent: int = SIMILAR_P
     smallest id reachable over links, and ``kept`` marks the document that
     bears it. A text without words, or null, is linked with nothing. Null ids
     take part but name a component only if it has no other. Repeated rows
-    are rows of their own.
+    are rows of their own. ``documents`` is read twice, so that only texts
+    of sets with a candidate are written to the working folder.
     """
     signed = staged(with_signatures(documents, size, id_col, text_col), "signatures")
     classes = staged(signed.where("set is not null").groupBy("set").agg(F.min("row").alias("row"), F.min("key").alias("least")), "shingle-sets")
-    sets = staged(signed.select("row", "n_shingles", "bands").join(classes.select("row"), "row"), "distinct-sets")
+    sets = staged(signed.select("row", "key", "text_hash", "n_shingles", "bands").join(classes.select("row"), "row"), "distinct-sets")
     entries = sets.select("row", F.col("n_shingles").alias("n"), F.explode("bands").alias("band"))
     shared = staged(entries.groupBy("band").agg(F.count("*").alias("members")).where("members > 1"), "shared-bands")
     entries = staged(entries.join(shared, "band"), "band-entries")
-    met = staged(entries.select("row").distinct(), "sets-with-candidates")
-    texts = staged(signed.select("row", "text").join(met, "row"), "candidate-texts")
+    met = staged(sets.select("row", "key", "text_hash").join(entries.select("row").distinct(), "row"), "sets-with-candidates")
+    texts = candidate_texts(keyed(documents, id_col, text_col), met)
 
     pairs, crowded = band_pairs(entries, percent)
     links = staged(confirmed(pairs, texts, size, percent), "similar-pairs")
